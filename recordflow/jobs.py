@@ -13,9 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow import vocabulary
+from recordflow.operators import acks
+from recordflow.operators import ledger as lg
 from recordflow.operators import mapping as mp
+from recordflow.operators import progress as pg
 from recordflow.operators import records as rc
+from recordflow.operators import registry
+from recordflow.operators import reports as rp
+from recordflow.plans import bootstrap
 from recordflow.session import fresh_path
+from recordflow.sources import catalog, feed
 from recordflow.sources.tables import read_table
 
 RECORD_COLUMNS = ["source_key", "record_offset", "fetched_at", "attrs"]
@@ -114,3 +122,295 @@ def sample_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     discovered = rc.discover_columns(_records(spark, tables_dir))
     return mp.mapping_coverage(discovered, _mappings(spark, tables_dir))
+
+
+# -- catalog and feed -----------------------------------------------------------
+
+def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "catalog_listings")
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "feed_pages")
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.refresh_catalog(_listings(spark, tables_dir))
+
+
+def extract_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.extract_catalog(_listings(spark, tables_dir))
+
+
+def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the source catalog and store it under a new path."""
+    out = fresh_path(spark, "catalog")
+    _catalog(spark, tables_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def ingest_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split stored page bodies; records and rejects are stored side by side.
+
+    Valid objects land in ``valid=true`` and rejects (kept with their
+    offsets) in ``valid=false``, partitioned by source, so a rerun overwrites
+    the same keyed rows.
+    """
+    out = fresh_path(spark, "feed_records")
+    (feed.ingest_feed_pages(_pages(spark, tables_dir))
+     .write.mode("overwrite").partitionBy("valid", "source_key").parquet(out))
+    return spark.read.parquet(out).select("source_key", "page_offset", "record_offset",
+                                          F.col("valid").cast("boolean").alias("valid"), "attrs")
+
+
+def feed_page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_page_status(_pages(spark, tables_dir))
+
+
+def stringify_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.stringify_values(_pages(spark, tables_dir))
+
+
+# -- registry ---------------------------------------------------------------------
+
+def _seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.with_file_order(read_table(spark, tables_dir, "mapping_seed"))
+
+
+def deduce_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    discovered = rc.discover_columns(_records(spark, tables_dir))
+    return registry.deduce_mappings(discovered, vocabulary.rules_frame(spark))
+
+
+def normalize_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.normalize_seed(_seed(spark, tables_dir))
+
+
+def merge_new_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    proposed = registry.normalize_seed(_seed(spark, tables_dir))
+    return registry.merge_new_mappings(_mappings(spark, tables_dir), proposed)
+
+
+def override_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply admin edits and store the edited registry under a new path."""
+    edits = read_table(spark, tables_dir, "mapping_edits")
+    edited = registry.override_mappings(_mappings(spark, tables_dir), edits)
+    out = fresh_path(spark, "mappings")
+    edited.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("id", "source_key", "source_column",
+                                          "destination_field", "transform", "origin",
+                                          "updated_at")
+
+
+def select_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.select_mappings(_mappings(spark, tables_dir), source_key="BR").select(
+        "rank", "id", "source_table", "source_column", "destination_field", "additional_info_key")
+
+
+def bootstrap_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = bootstrap.run_bootstrap(
+        spark, _listings(spark, tables_dir), _records(spark, tables_dir),
+        _mappings(spark, tables_dir), _pages(spark, tables_dir),
+        out_dir=fresh_path(spark, "bootstrap"))
+    return result.registry
+
+
+def bootstrap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = bootstrap.plan_bootstrap(
+        spark, _listings(spark, tables_dir), _records(spark, tables_dir),
+        _mappings(spark, tables_dir), _pages(spark, tables_dir))
+    return result.summary
+
+
+def migratable_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.migratable_sources(_catalog(spark, tables_dir), _mappings(spark, tables_dir),
+                                 _records(spark, tables_dir))
+
+
+# -- checkpoints, outcomes, parents -------------------------------------------------
+
+def _checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "run_checkpoints")
+
+
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "delivery_outcomes")
+
+
+def _errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "import_errors")
+
+
+def _parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "search_parents")
+
+
+def latest_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.latest_checkpoints(_checkpoints(spark, tables_dir)).select(
+        "source_key", "id", "run_id", "parent_id", "last_offset", "status", "updated_at")
+
+
+NEW_RUN_ID = 13
+
+
+def seed_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed the checkpoints of a new run and append them to a new checkpoint table."""
+    cps = _checkpoints(spark, tables_dir)
+    seeded = pg.seed_checkpoints(cps, _catalog(spark, tables_dir), NEW_RUN_ID)
+    out = fresh_path(spark, "checkpoints")
+    seeded.write.mode("overwrite").parquet(out + "/seeded")
+    stored = spark.read.parquet(out + "/seeded")
+    appended = pg.append_checkpoints(cps, stored.filter(F.col("is_new")))
+    appended.write.mode("overwrite").parquet(out + "/table")
+    return stored.select("run_id", "source_key", "parent_id", "last_offset", "status")
+
+
+def resume_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = rc.current_records(_records(spark, tables_dir))
+    return pg.resume_records(current, _checkpoints(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.run_summary(_outcomes(spark, tables_dir))
+
+
+def saved_record_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.saved_record_index(_outcomes(spark, tables_dir))
+
+
+def unsaved_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.unsaved_records(_records(spark, tables_dir), _outcomes(spark, tables_dir))
+
+
+def parent_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.parent_progress(_outcomes(spark, tables_dir), _parents(spark, tables_dir))
+
+
+def reconcile_parent_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.reconcile_parent_totals(_parents(spark, tables_dir), _outcomes(spark, tables_dir))
+
+
+def attach_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find or create each source's parent; new parents join a new parent table."""
+    parents = _parents(spark, tables_dir)
+    attached = pg.attach_parents(_records(spark, tables_dir), parents)
+    out = fresh_path(spark, "parents")
+    attached.write.mode("overwrite").parquet(out + "/attached")
+    stored = spark.read.parquet(out + "/attached")
+    new = stored.filter(F.col("created")).select("parent_id", "source_key", "label", "status",
+                                                 "results_count")
+    parents.unionByName(new).write.mode("overwrite").parquet(out + "/table")
+    return stored.select("source_key", "parent_id", "created", "status", "results_count")
+
+
+def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.status_report(read_table(spark, tables_dir, "migration_runs"),
+                            _checkpoints(spark, tables_dir), _errors(spark, tables_dir))
+
+
+def source_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pg.source_progress(_records(spark, tables_dir), _checkpoints(spark, tables_dir),
+                              _outcomes(spark, tables_dir), _errors(spark, tables_dir))
+
+
+def advance_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = feed.feed_pages_for_progress(_pages(spark, tables_dir))
+    return pg.advance_checkpoints(_checkpoints(spark, tables_dir), _outcomes(spark, tables_dir),
+                                  pages, _parents(spark, tables_dir))
+
+
+# -- acknowledgements and ledger ------------------------------------------------------
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sink_responses")
+
+
+def classify_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acks.classify_acks(_responses(spark, tables_dir))
+
+
+def classify_parent_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acks.classify_parent_acks(_responses(spark, tables_dir))
+
+
+def dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-letter failed outcomes into a ledger partitioned by day."""
+    rows = lg.dead_letter(_outcomes(spark, tables_dir))
+    out = fresh_path(spark, "ledger")
+    (rows.withColumn("day", rp.utc_day("created_at"))
+     .write.mode("overwrite").partitionBy("day").parquet(out))
+    return spark.read.parquet(out).select(*lg.LEDGER_COLUMNS)
+
+
+def filter_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lg.filter_errors(_errors(spark, tables_dir), run_id=3, source_key="BR", resolved=False)
+
+
+def page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lg.page_errors(_errors(spark, tables_dir), limit=50, offset=100,
+                          source_key="BR").select(
+        "position", "id", "run_id", "record_offset", "error_reason", "resolved", "created_at",
+        "total")
+
+
+def settle_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle the ledger against later outcomes and store it under a new path."""
+    settled = lg.settle_errors(_errors(spark, tables_dir), _outcomes(spark, tables_dir))
+    out = fresh_path(spark, "ledger")
+    settled.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("id", "error_reason", "resolved", "created_at")
+
+
+def identifier_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    errors = _errors(spark, tables_dir)
+    pointed = errors.filter(F.col("record_offset").isNotNull()).select(
+        "source_key", "record_offset").distinct()
+    records = _records(spark, tables_dir).join(pointed, ["source_key", "record_offset"],
+                                               "left_semi")
+    return lg.identifier_drift(errors, rc.current_records(records))
+
+
+def select_replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lg.select_replay_batch(_errors(spark, tables_dir), cap=200, block_size=20)
+
+
+# -- reports -------------------------------------------------------------------------
+
+def hourly_error_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.hourly_error_share(_errors(spark, tables_dir))
+
+
+def hourly_error_share_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.hourly_error_share(_errors(spark, tables_dir), day="2025-12-23")
+
+
+def daily_saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily saves, stored as a daily totals table."""
+    out = fresh_path(spark, "daily_saves")
+    rp.daily_saved_counts(_outcomes(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).orderBy("day")
+
+
+def daily_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.daily_error_counts(_errors(spark, tables_dir))
+
+
+def _saved_vs_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.saved_vs_error(rp.daily_saved_counts(_outcomes(spark, tables_dir)),
+                             rp.daily_error_counts(_errors(spark, tables_dir)))
+
+
+def saved_vs_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _saved_vs_error(spark, tables_dir)
+
+
+def weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.weekly_rollup(_saved_vs_error(spark, tables_dir))
+
+
+def recent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.recent_buckets(_saved_vs_error(spark, tables_dir), 14)
+
+
+def recent_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.recent_buckets(rp.weekly_rollup(_saved_vs_error(spark, tables_dir)), 8)

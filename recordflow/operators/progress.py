@@ -321,7 +321,7 @@ def status_report(runs: DataFrame, checkpoints: DataFrame, errors: DataFrame) ->
     newest = runs.agg(F.max_by(F.struct("id", "status"), "id").alias("r")).filter(
         F.col("r").isNotNull()).select(F.col("r.id").alias("run_id"),
                                        F.col("r.status").alias("run_status"))
-    latest = latest_checkpoints(checkpoints)
+    latest = latest_checkpoints(checkpoints).select("source_key", "status", "last_offset")
     unresolved = errors.filter(~F.col("resolved"))
     per_src = unresolved.groupBy("source_key").agg(F.count(F.lit(1)).alias("unresolved_errors"))
     total = unresolved.agg(F.count(F.lit(1)).alias("total_unresolved"))
@@ -332,3 +332,19 @@ def status_report(runs: DataFrame, checkpoints: DataFrame, errors: DataFrame) ->
                     F.coalesce(F.col("unresolved_errors"), F.lit(0)).cast("long")
                     .alias("unresolved_errors"),
                     "total_unresolved"))
+
+
+def append_checkpoints(existing: DataFrame, new_rows: DataFrame, now=None) -> DataFrame:
+    """The checkpoint table with ``new_rows`` appended under fresh ids.
+
+    New ids continue above the highest existing id, numbered by source; runs
+    and checkpoints are few, so this numbering window is small.
+    """
+    top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__top"))
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    w = Window.orderBy("run_id", "source_key")
+    added = (new_rows.crossJoin(top)
+             .select((F.col("__top") + F.row_number().over(w)).cast("long").alias("id"),
+                     "run_id", "source_key", "parent_id", "last_offset", "status",
+                     stamp.alias("created_at"), stamp.alias("updated_at")))
+    return existing.select(*added.columns).unionByName(added)
