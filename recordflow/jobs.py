@@ -25,6 +25,7 @@ from recordflow.plans import bootstrap
 from recordflow.session import fresh_path
 from recordflow.sources import catalog, feed
 from recordflow.sources.tables import read_table
+from recordflow.streaming import jobs as streams
 
 RECORD_COLUMNS = ["source_key", "record_offset", "fetched_at", "attrs"]
 
@@ -414,3 +415,54 @@ def recent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.recent_buckets(rp.weekly_rollup(_saved_vs_error(spark, tables_dir)), 8)
+
+
+# -- streams -------------------------------------------------------------------------
+
+def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily saved and error counts kept by a stream over outcomes and the ledger."""
+    out = fresh_path(spark, "stream_daily_counts")
+    streams.daily_counts(streams.stream_table(spark, tables_dir, "delivery_outcomes"),
+                         streams.stream_table(spark, tables_dir, "import_errors"),
+                         out + "/result", out + "/checkpoint")
+    return spark.read.parquet(out + "/result").orderBy("period")
+
+
+def stream_hourly_error_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_path(spark, "stream_hourly_error_share")
+    streams.hourly_error_share(streams.stream_table(spark, tables_dir, "import_errors"),
+                               out + "/result", out + "/checkpoint")
+    return spark.read.parquet(out + "/result").orderBy(F.desc("day"), F.desc("hour"))
+
+
+def stream_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_path(spark, "stream_dead_letter")
+    streams.dead_letter(streams.stream_table(spark, tables_dir, "delivery_outcomes"),
+                        out + "/ledger", out + "/checkpoint")
+    return spark.read.parquet(out + "/ledger").select(*lg.LEDGER_COLUMNS)
+
+
+def stream_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_path(spark, "stream_run_summary")
+    streams.run_summary(streams.stream_table(spark, tables_dir, "delivery_outcomes"),
+                        out + "/result", out + "/checkpoint")
+    return spark.read.parquet(out + "/result")
+
+
+def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed pages split into records by a stream; rejects are the ``valid=false`` part."""
+    out = fresh_path(spark, "stream_ingest_feed")
+    streams.ingest_feed(streams.stream_table(spark, tables_dir, "feed_pages"),
+                        out + "/records", out + "/checkpoint")
+    return streams.current_feed_records(spark, out + "/records")
+
+
+def stream_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental migration of arriving records; returns the delivered targets."""
+    out = fresh_path(spark, "stream_migrate")
+    runs = read_table(spark, tables_dir, "migration_runs")
+    run_id = runs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+    streams.migrate(streams.stream_table(spark, tables_dir, "lead_records"),
+                    _mappings(spark, tables_dir), _parents(spark, tables_dir),
+                    out + "/data", out + "/checkpoint", run_id)
+    return streams.current_targets(spark, out + "/data")
