@@ -22,6 +22,9 @@ from recordflow.operators import records as rc
 from recordflow.operators import registry
 from recordflow.operators import reports as rp
 from recordflow.plans import bootstrap
+from recordflow.plans import deliver as delivery
+from recordflow.plans import migrate as migration
+from recordflow.plans import replay
 from recordflow.session import fresh_path
 from recordflow.sources import catalog, feed
 from recordflow.sources.tables import read_table
@@ -466,3 +469,62 @@ def stream_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
                     _mappings(spark, tables_dir), _parents(spark, tables_dir),
                     out + "/data", out + "/checkpoint", run_id)
     return streams.current_targets(spark, out + "/data")
+
+
+# -- migration ----------------------------------------------------------------------
+
+def _next_run_id(spark: SparkSession, tables_dir: str) -> int:
+    runs = read_table(spark, tables_dir, "migration_runs")
+    return int(runs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0])
+
+
+def migrate_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the next migration run into a fresh folder; return the records it sent."""
+    result = migration.run_migration(
+        spark, _records(spark, tables_dir), _mappings(spark, tables_dir),
+        _checkpoints(spark, tables_dir), _parents(spark, tables_dir),
+        _catalog(spark, tables_dir), out_dir=fresh_path(spark, "migration"),
+        run_id=_next_run_id(spark, tables_dir))
+    return result.targets
+
+
+def deliver_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliver every contactable lead to a table sink; one outcome per record."""
+    mappings = _mappings(spark, tables_dir)
+    good, _ = mp.usable_mappings(mappings)
+    current = rc.current_records(_records(spark, tables_dir))
+    staged = delivery.with_pages(delivery.identify(current), 50)
+    contactable = rc.filter_contactable(rc.sanitize_records(staged), good)
+    targets = mp.map_fields(contactable, good, keep=("page_no", "record_identifier"))
+    refused = (rc.quarantine_reason(rc.sanitize_records(staged), good)
+               .filter(F.col("reason").isNotNull())
+               .select("source_key", "record_offset", "page_no", "record_identifier", "reason"))
+    run_id = _next_run_id(spark, tables_dir)
+    out = fresh_path(spark, "delivery")
+    saved = delivery.deliver_to_table(spark, targets, out, run_id)
+    outcomes = saved.unionByName(delivery.refused_outcomes(refused, run_id))
+    outcomes.write.mode("overwrite").parquet(out + "/outcomes")
+    return spark.read.parquet(out + "/outcomes")
+
+
+# -- replay ---------------------------------------------------------------------------
+
+def _replay(spark: SparkSession, tables_dir: str):
+    return replay.run_replay(spark, _errors(spark, tables_dir), _records(spark, tables_dir),
+                             _mappings(spark, tables_dir), fresh_path(spark, "replay"),
+                             run_id=_next_run_id(spark, tables_dir))
+
+
+def replay_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every unresolved error; one label per error."""
+    return _replay(spark, tables_dir).labels
+
+
+def replay_failed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every unresolved error and return the settled ledger."""
+    return _replay(spark, tables_dir).ledger
+
+
+def replay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of one bulk replay over every unresolved error."""
+    return _replay(spark, tables_dir).summary

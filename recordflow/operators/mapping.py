@@ -69,8 +69,11 @@ def _with_rules(records: DataFrame, mappings: DataFrame, source_table: str) -> D
 
 
 def map_fields(records: DataFrame, mappings: DataFrame,
-               source_table: str = COMPANY_TABLE) -> DataFrame:
-    """Key columns plus all 20 target fields, computed from the record's attrs."""
+               source_table: str = COMPANY_TABLE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key columns plus all 20 target fields, computed from the record's attrs.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     joined = _with_rules(records, mappings, source_table)
     attrs = F.col("attrs")
     cols = []
@@ -79,7 +82,7 @@ def map_fields(records: DataFrame, mappings: DataFrame,
             cols.append(_json_object(attrs, F.col(f"json_{f}")).alias(f))
         else:
             cols.append(_last_non_null(attrs, F.col(f"cand_{f}")).alias(f))
-    return joined.select("source_key", "record_offset", *cols)
+    return joined.select("source_key", "record_offset", *cols, *keep)
 
 
 def apply_mappings(records: DataFrame, mappings: DataFrame,
