@@ -138,7 +138,10 @@ def build_target_records(records: DataFrame, mappings: DataFrame,
     out (see :func:`usable_mappings`).
     """
     good, _bad = usable_mappings(mappings, on_invalid)
-    clean = sanitize_records(current_records(records))
+    # Records of sources without mappings cannot be contactable: drop them
+    # before the dedupe shuffle rather than after it.
+    mapped = broadcast_if_small(good.select("source_key").distinct())
+    clean = sanitize_records(current_records(records.join(mapped, "source_key", "left_semi")))
     contactable = filter_contactable(clean, good, source_table=source_table)
     return map_fields(contactable, good, source_table)
 

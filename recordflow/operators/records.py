@@ -80,15 +80,21 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     same instant the one with the greatest sorted entries wins, so the choice
     is deterministic. ``copies`` counts the input rows of the pair and
     ``changed`` says whether their ``attrs`` differ.
+
+    A window keyed by the record key does this with one exchange and one
+    sort; a grouped ``max_by`` over a map would fall back to sort-based
+    aggregation and sort every partition twice. The key holds the offset, so
+    a hot source still spreads over all tasks.
     """
     entries = sorted_entries(F.col("attrs"))
-    rank = F.struct(F.col("fetched_at"), entries)
-    return (records
-            .groupBy("source_key", "record_offset")
-            .agg(F.max("fetched_at").alias("fetched_at"),
-                 F.max_by("attrs", rank).alias("attrs"),
-                 F.count(F.lit(1)).alias("copies"),
-                 (F.min(entries) != F.max(entries)).alias("changed")))
+    key = Window.partitionBy("source_key", "record_offset")
+    ranked = key.orderBy(F.col("fetched_at").desc(), F.col("__entries").desc())
+    return (records.withColumn("__entries", entries)
+            .withColumn("__rank", F.row_number().over(ranked))
+            .withColumn("copies", F.count(F.lit(1)).over(key))
+            .withColumn("changed", F.min("__entries").over(key) != F.max("__entries").over(key))
+            .filter(F.col("__rank") == 1)
+            .select("source_key", "record_offset", "fetched_at", "attrs", "copies", "changed"))
 
 
 def current_records(records: DataFrame) -> DataFrame:

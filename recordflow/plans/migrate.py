@@ -62,9 +62,11 @@ def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame
     checkpoint) and the raw ``record_identifier`` besides the 20 fields.
     """
     good, _refused = mp.usable_mappings(mappings, on_invalid)
-    current = rc.current_records(records)
-    allowed = migratable(catalog, good)
-    todo = pg.resume_records(current, checkpoints, allowed)
+    allowed = broadcast_if_small(migratable(catalog, good))
+    # Only sources the run may touch, and only offsets past their checkpoint,
+    # reach the dedupe shuffle.
+    todo = rc.current_records(pg.resume_records(records, checkpoints, allowed))
+    current = records.select("source_key").distinct()
     starts = pg.latest_checkpoints(checkpoints).select(
         "source_key", F.col("last_offset").alias("start_offset"))
     todo = deliver.with_pages(deliver.identify(todo), page_size, broadcast_if_small(starts))
