@@ -77,7 +77,7 @@ def test_hourly_share_whole_ledger_and_one_day(spark):
     d = dt.datetime(2026, 1, 5)
     e = errors(spark, [d.replace(hour=9, minute=10), d.replace(hour=9, minute=40),
                        d.replace(hour=14), d + dt.timedelta(days=1)], resolved={0})
-    got = [(str(r.day), r.hour, r.count, r.percentage) for r in rp.hourly_error_share(e).collect()]
+    got = [(str(r.day), r.hour, r["count"], r.percentage) for r in rp.hourly_error_share(e).collect()]
     assert got == [("2026-01-06", "00", 1, 25.0), ("2026-01-05", "14", 1, 25.0),
                    ("2026-01-05", "09", 2, 50.0)]
     e3 = errors(spark, [d.replace(hour=9, minute=10), d.replace(hour=9, minute=40),
