@@ -80,3 +80,16 @@ def over_map(attrs: Column, fn) -> Column:
     Keys are kept, including those whose value is or becomes null.
     """
     return F.transform_values(attrs, lambda _k, v: fn(v))
+
+
+def sanitize_map(attrs: Column) -> Column:
+    """All four steps over every value of a map, one ``transform_values`` per step.
+
+    Lambda bodies are evaluated without common-subexpression elimination, so
+    composing the steps inside one lambda would recompute each inner step
+    for every place the outer one reads its input. One pass per step
+    materialises each intermediate value once.
+    """
+    for step in (strip_control_chars, repair_mojibake, collapse_whitespace, normalize_nulls):
+        attrs = over_map(attrs, step)
+    return attrs

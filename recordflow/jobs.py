@@ -27,14 +27,14 @@ from recordflow.plans import migrate as migration
 from recordflow.plans import replay
 from recordflow.session import fresh_path
 from recordflow.sources import catalog, feed
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import read_table, spread
 from recordflow.streaming import jobs as streams
 
 RECORD_COLUMNS = ["source_key", "record_offset", "fetched_at", "attrs"]
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "lead_records").select(*RECORD_COLUMNS)
+    return spread(read_table(spark, tables_dir, "lead_records").select(*RECORD_COLUMNS))
 
 
 def _mappings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def normalize_nulls(records: DataFrame, tokens: tuple[str, ...] = cleanse.NULL_T
 
 def sanitize_records(records: DataFrame) -> DataFrame:
     """Cleanse every value: controls, mis-decoding, white space, null-likes."""
-    return _map_attrs(records, cleanse.sanitize_value)
+    return records.withColumn("attrs", cleanse.sanitize_map(F.col("attrs")))
 
 
 def sanitize_columns(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:

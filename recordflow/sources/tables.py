@@ -16,3 +16,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters push into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one small file (or one row group) is read by a single
+    task, so per-row work after it would run on one core. Such a scan is
+    repartitioned round-robin to ``min_partitions`` (default: the session's
+    default parallelism). A scan that already has enough partitions, as any
+    large table does, is returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
