@@ -153,6 +153,26 @@ def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def sync_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the newest usable listing into the catalog of the earlier ones.
+
+    The catalog of every usable listing but the newest is the existing one;
+    the newest listing's sources are merged into it, flagging new sources.
+    The merged catalog is stored under a new path.
+    """
+    listings = _listings(spark, tables_dir)
+    listed = catalog.listed_sources(listings)
+    newest = listed.agg(F.max_by("listing_id", F.struct("listed_at", "listing_id"))
+                        .alias("__newest"))
+    is_newest = F.col("listing_id") == F.col("__newest")
+    earlier = (listings.join(newest, F.col("listing_id") == F.col("__newest"), "left_anti"))
+    latest = listed.crossJoin(newest).filter(is_newest).drop("__newest")
+    merged = catalog.sync_catalog(catalog.refresh_catalog(earlier), latest)
+    out = fresh_path(spark, "catalog")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def ingest_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split stored page bodies; records and rejects are stored side by side.
 

@@ -61,18 +61,40 @@ def refresh_catalog(listings: DataFrame, source_table: str = COMPANY_TABLE) -> D
                     F.coalesce(F.col("in_latest"), F.lit(False)).alias("in_latest")))
 
 
-def sync_catalog(catalog: DataFrame, listed: DataFrame, now) -> DataFrame:
-    """Merge newly listed sources into an existing catalog.
-
-    New sources are added with ``is_new`` true, sources seen again get
-    ``last_sampled_at = now``, vanished ones are left untouched.
+def listed_sources(listings: DataFrame) -> DataFrame:
+    """``(listing_id, listed_at, source_key)`` for every source a usable listing names."""
+    return _usable(listings).select("listing_id", "listed_at",
+                                    F.explode("__keys").alias("source_key"))
+
+
+def sync_catalog(catalog: DataFrame, listed: DataFrame,
+                 source_table: str = COMPANY_TABLE) -> DataFrame:
+    """Merge the sources of newer listings into an existing catalog.
+
+    ``catalog`` has the shape :func:`refresh_catalog` returns; ``listed`` holds
+    ``(listing_id, listed_at, source_key)`` rows of listings newer than any in
+    it (see :func:`listed_sources`). A source seen for the first time is added
+    with ``is_new`` true; one seen again gets its last sighting and count
+    moved on; one that vanished keeps its row. ``in_latest`` follows the
+    newest of the new listings. With no new listing the catalog is returned
+    unchanged (``is_new`` false everywhere).
     """
-    seen = listed.select("source_key", "source_table").distinct().withColumn("__seen", F.lit(True))
-    merged = catalog.join(seen, ["source_key", "source_table"], "full_outer")
+    newest = listed.agg(F.max_by("listing_id", F.struct("listed_at", "listing_id"))
+                        .alias("__newest"))
+    fresh = (listed.crossJoin(newest).groupBy("source_key")
+             .agg(F.min("listed_at").alias("__first"), F.max("listed_at").alias("__last"),
+                  F.count_distinct("listing_id").alias("__n"),
+                  F.bool_or(F.col("listing_id") == F.col("__newest")).alias("__in_newest")))
+    any_new = newest.select(F.col("__newest").isNotNull().alias("__any_new"))
+    merged = (catalog.join(fresh, "source_key", "full_outer").crossJoin(any_new))
+    known = F.col("first_listed_at").isNotNull()
+    in_latest = F.when(F.col("__any_new"), F.coalesce(F.col("__in_newest"), F.lit(False))) \
+        .otherwise(F.coalesce(F.col("in_latest"), F.lit(False)))
     return merged.select(
-        "source_key", "source_table",
-        F.when(F.col("__seen"), F.lit(now).cast("timestamp"))
-        .otherwise(F.col("last_sampled_at")).alias("last_sampled_at"),
-        F.col("id").isNull().alias("is_new"),
-        F.col("id"))
-
+        "source_key", F.lit(source_table).alias("source_table"),
+        F.least("first_listed_at", "__first").alias("first_listed_at"),
+        F.greatest("last_listed_at", "__last").alias("last_listed_at"),
+        (F.coalesce(F.col("listings"), F.lit(0)) + F.coalesce(F.col("__n"), F.lit(0)))
+        .cast("long").alias("listings"),
+        in_latest.alias("in_latest"),
+        (~known).alias("is_new"))
