@@ -161,6 +161,8 @@ def _positions_by(df: DataFrame, order: list[str]) -> DataFrame:
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mono").alias("__first"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    # ``before`` has one row per partition, so this broadcast is bounded by the
+    # partition count, not by the data.
     return (local.join(F.broadcast(before.select("__pid", "__before", "__first")), "__pid")
             .withColumn("position", (F.col("__before") + F.col("__mono") - F.col("__first") + 1)
                         .cast("long"))

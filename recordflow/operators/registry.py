@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators._util import broadcast_if_small
 from recordflow.schema import COMPANY_TABLE, MAPPING_COLUMNS, TARGET_DOMAIN
 from recordflow.vocabulary import FALLBACK_CONFIDENCE, FALLBACK_FIELD
 
@@ -28,7 +29,7 @@ def deduce_mappings(columns: DataFrame, rules: DataFrame) -> DataFrame:
     best = (rules.groupBy("source_column")
             .agg(F.min_by(F.struct("destination_field", "additional_info_key", "confidence"),
                           "rule_order").alias("r")))
-    joined = columns.join(F.broadcast(best), "source_column", "left")
+    joined = columns.join(broadcast_if_small(best), "source_column", "left")
     matched = F.col("r").isNotNull()
     return joined.select(
         "source_key", "source_column",

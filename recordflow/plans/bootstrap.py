@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow import vocabulary
 from recordflow.operators import records as rc
+from recordflow.operators._util import broadcast_if_small
 from recordflow.operators import registry
 from recordflow.schema import COMPANY_TABLE
 from recordflow.sources import catalog, feed
@@ -33,12 +34,10 @@ def plan_bootstrap(spark: SparkSession, listings: DataFrame, records: DataFrame,
                    source_table: str = COMPANY_TABLE) -> BootstrapResult:
     """The bootstrap as lazy DataFrames (nothing is stored)."""
     cat = catalog.refresh_catalog(listings, source_table)
-    status = feed.feed_page_status(pages)
-    failed = status.filter((F.col("pages_read") == 1) & (F.col("end_state") == "failed")) \
-        .select("source_key")
+    failed = feed.failed_at_start(pages)
     listed = cat.select("source_key")
-    usable = (records.join(F.broadcast(listed), "source_key", "left_semi")
-              .join(F.broadcast(failed), "source_key", "left_anti"))
+    usable = (records.join(broadcast_if_small(listed), "source_key", "left_semi")
+              .join(broadcast_if_small(failed), "source_key", "left_anti"))
     sample = rc.sample_per_source(usable, sample_size)
     discovered = rc.discover_columns(sample).select("source_key", "source_column") \
         .withColumn("source_table", F.lit(source_table))

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators._util import broadcast_if_small
 from recordflow.operators.ledger import record_identifier
 from recordflow.schema import TARGET_FIELDS
 
@@ -44,8 +45,8 @@ def with_pages(records: DataFrame, page_size: int, starts: DataFrame | None = No
         base = F.lit(0)
         df = records
     else:
-        df = records.join(F.broadcast(starts.select("source_key",
-                                                    F.col("start_offset").alias("__start"))),
+        df = records.join(broadcast_if_small(starts.select(
+                              "source_key", F.col("start_offset").alias("__start"))),
                           "source_key", "left")
         base = F.coalesce(F.col("__start"), F.lit(0))
     out = df.withColumn("page_no", F.floor((F.col("record_offset") - base) / F.lit(page_size))

@@ -113,6 +113,19 @@ def feed_page_status(pages: DataFrame) -> DataFrame:
                       nxt.cast("long").alias("next_offset"))
 
 
+def failed_at_start(pages: DataFrame) -> DataFrame:
+    """Sources whose feed failed before any record was read.
+
+    That is a feed whose first page (lowest offset, latest fetch) failed:
+    :func:`feed_page_status` would report one page read and ``failed``. Only
+    statuses are needed, so no body is split.
+    """
+    first = (latest_pages(pages.select(*PAGE_KEY, "fetched_at", "http_status"))
+             .groupBy("source_key")
+             .agg(F.min_by("http_status", "page_offset").alias("__status")))
+    return first.filter(F.col("__status") != 200).select("source_key")
+
+
 def feed_pages_for_progress(pages: DataFrame) -> DataFrame:
     """Pages in the form checkpoint advancing needs.
 
