@@ -27,7 +27,7 @@ from recordflow.plans import migrate as migration
 from recordflow.plans import replay
 from recordflow.session import fresh_path
 from recordflow.sources import catalog, feed
-from recordflow.sources.tables import read_table, spread
+from recordflow.sources.tables import read_table, spread, store
 from recordflow.streaming import jobs as streams
 
 RECORD_COLUMNS = ["source_key", "record_offset", "fetched_at", "attrs"]
@@ -83,8 +83,8 @@ def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = rc.quarantine_reason(clean, _mappings(spark, tables_dir))
     out = fresh_path(spark, "quarantine_records")
     lane = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    flagged.withColumn("lane", lane).write.mode("overwrite").partitionBy("lane").parquet(out)
-    return (spark.read.parquet(out).filter(F.col("lane") == "quarantine")
+    stored = store(flagged.withColumn("lane", lane), out, ("lane",))
+    return (stored.filter(F.col("lane") == "quarantine")
             .select("source_key", "record_offset", "reason"))
 
 
@@ -181,10 +181,8 @@ def ingest_feed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     the same keyed rows.
     """
     out = fresh_path(spark, "feed_records")
-    (feed.ingest_feed_pages(_pages(spark, tables_dir))
-     .write.mode("overwrite").partitionBy("valid", "source_key").parquet(out))
-    return spark.read.parquet(out).select("source_key", "page_offset", "record_offset",
-                                          F.col("valid").cast("boolean").alias("valid"), "attrs")
+    stored = store(feed.ingest_feed_pages(_pages(spark, tables_dir)), out, ("valid", "source_key"))
+    return stored.select("source_key", "page_offset", "record_offset", "valid", "attrs")
 
 
 def feed_page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,9 +359,8 @@ def dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter failed outcomes into a ledger partitioned by day."""
     rows = lg.dead_letter(_outcomes(spark, tables_dir))
     out = fresh_path(spark, "ledger")
-    (rows.withColumn("day", rp.utc_day("created_at"))
-     .write.mode("overwrite").partitionBy("day").parquet(out))
-    return spark.read.parquet(out).select(*lg.LEDGER_COLUMNS)
+    stored = store(rows.withColumn("day", rp.utc_day("created_at")), out, ("day",))
+    return stored.select(*lg.LEDGER_COLUMNS)
 
 
 def filter_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

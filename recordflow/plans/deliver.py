@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from recordflow.operators._util import broadcast_if_small
 from recordflow.operators.ledger import record_identifier
 from recordflow.schema import TARGET_FIELDS
+from recordflow.sources.tables import store
 
 OUTCOME_COLUMNS = ["run_id", "source_key", "record_offset", "page_no", "saved", "target_id",
                    "record_identifier", "message", "cause", "ts"]
@@ -63,9 +64,8 @@ def deliver_to_table(spark: SparkSession, targets: DataFrame, out_dir: str, run_
     """
     path = f"{out_dir}/target/run_id={run_id}"
     fields = [c for c in targets.columns if c not in ("page_no", "record_identifier")]
-    (targets.select(*fields).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_key").parquet(path))
-    written = spark.read.parquet(path).select("source_key", "record_offset")
+    written = store(targets.select(*fields), path, ("source_key",),
+                    partitionOverwriteMode="dynamic").select("source_key", "record_offset")
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     keys = targets.select("source_key", "record_offset", "page_no", "record_identifier")
     return (written.join(keys, ["source_key", "record_offset"], "inner")

@@ -143,7 +143,8 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
 
     target_path = f"{out_dir}/target/run_id={run_id}"
     if send is None:
-        delivered = spark.read.parquet(target_path)
+        fields = [c for c in staged.columns if c not in ("page_no", "record_identifier")]
+        delivered = spark.read.schema(staged.select(*fields).schema).parquet(target_path)
     else:
         ok = stored_outcomes.filter(F.col("saved")).select("source_key", "record_offset")
         delivered = staged.join(ok, ["source_key", "record_offset"], "left_semi")

@@ -7,6 +7,7 @@ A *tables folder* holds one Parquet dataset per table, named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,3 +32,23 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+          **options: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` (overwriting it) and read it back.
+
+    The rows are read back with the schema they were written with, so an
+    empty result, which a partitioned write leaves without any data file,
+    still reads as an empty table. Partition columns come last, as Spark
+    reads them.
+    """
+    writer = df.write.mode("overwrite")
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    fields = ([f for f in df.schema.fields if f.name not in partition_by]
+              + [df.schema[c] for c in partition_by])
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)
