@@ -73,3 +73,55 @@ def test_ingest_counts_match_splitter(spark, odd_dir):
     want = sum(len(split_objects(p.body)) for p in latest.values())
     assert jobs.ingest_feed_pages(spark, odd_dir).count() == want
     assert jobs.stream_ingest_feed(spark, odd_dir).count() == want
+
+
+def _no_repeats(pairs):
+    if len({k for k, _ in pairs}) != len(pairs):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
+def _js_number(x):
+    """Number text as JavaScript prints it (shortest round trip)."""
+    import numpy as np
+
+    if isinstance(x, int):
+        return str(x)
+    if x == int(x) and abs(x) < 1e21:
+        return str(int(x))
+    if 1e-7 <= abs(x) < 1e21:
+        return np.format_float_positional(x, trim="-")
+    return np.format_float_scientific(x, trim="-", exp_digits=1)
+
+
+def _typed_text(v):
+    if isinstance(v, str):
+        return "string", v
+    if isinstance(v, bool):
+        return "boolean", "true" if v else "false"
+    if isinstance(v, (int, float)):
+        return "number", _js_number(v)
+    kind = "array" if isinstance(v, list) else "object"
+    return kind, json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+
+
+def test_stringify_matches_python_json_on_odd_pages(spark, odd_dir):
+    latest = {}
+    for p in spark.read.parquet(f"{odd_dir}/feed_pages.parquet").collect():
+        key = (p.source_key, p.page_offset)
+        if p.http_status == 200 and p.body is not None and (
+                key not in latest or p.fetched_at > latest[key].fetched_at):
+            latest[key] = p
+    want = {}
+    for (src, off), p in latest.items():
+        for i, text in enumerate(split_objects(p.body)):
+            try:
+                obj = json.loads(text, object_pairs_hook=_no_repeats)
+            except ValueError:
+                continue
+            for k, v in obj.items():
+                if v is not None:
+                    want[(src, off + i, k)] = _typed_text(v)
+    got = {(r.source_key, r.record_offset, r.source_column): (r.json_type, r.value)
+           for r in jobs.stringify_values(spark, odd_dir).collect()}
+    assert got == want
