@@ -125,3 +125,52 @@ def test_stringify_matches_python_json_on_odd_pages(spark, odd_dir):
     got = {(r.source_key, r.record_offset, r.source_column): (r.json_type, r.value)
            for r in jobs.stringify_values(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_ingest_matches_python_json_on_odd_pages(spark, odd_dir):
+    latest = {}
+    for p in spark.read.parquet(f"{odd_dir}/feed_pages.parquet").collect():
+        key = (p.source_key, p.page_offset)
+        if p.http_status == 200 and p.body is not None and (
+                key not in latest or p.fetched_at > latest[key].fetched_at):
+            latest[key] = p
+    want = {}
+    for (src, off), p in latest.items():
+        for i, text in enumerate(split_objects(p.body)):
+            try:
+                obj = json.loads(text, object_pairs_hook=_no_repeats)
+                attrs = {k: None if v is None else _typed_text(v)[1] for k, v in obj.items()}
+                want[(src, off + i)] = (off, True, attrs)
+            except ValueError:
+                want[(src, off + i)] = (off, False, None)
+    got = {(r.source_key, r.record_offset): (r.page_offset, r.valid, r.attrs)
+           for r in jobs.ingest_feed_pages(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_feed_status_matches_a_page_walk_on_odd_pages(spark, odd_dir):
+    latest = {}
+    for p in spark.read.parquet(f"{odd_dir}/feed_pages.parquet").collect():
+        key = (p.source_key, p.page_offset)
+        if key not in latest or p.fetched_at > latest[key].fetched_at:
+            latest[key] = p
+    by_source = {}
+    for (src, _), p in latest.items():
+        by_source.setdefault(src, []).append(p)
+    want = {}
+    for src, ps in by_source.items():
+        read = records = 0
+        state, nxt = "open", None
+        for p in sorted(ps, key=lambda p: p.page_offset):
+            read += 1
+            n = 0 if p.http_status != 200 else len(split_objects(p.body))
+            records += n
+            if p.http_status != 200 or n < p.page_limit:
+                state = "failed" if p.http_status != 200 else "short_page"
+                nxt = p.page_offset + n
+                break
+            nxt = p.page_offset + p.page_limit
+        want[src] = (read, records, state, nxt)
+    got = {r.source_key: (r.pages_read, r.records, r.end_state, r.next_offset)
+           for r in jobs.feed_page_status(spark, odd_dir).collect()}
+    assert got == want
