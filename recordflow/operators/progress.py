@@ -79,26 +79,31 @@ def resume_records(records: DataFrame, checkpoints: DataFrame, catalog: DataFram
             .drop("__from"))
 
 
-def page_attempts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per run and page: whether every record on the page was attempted.
+def page_attempts(pages: DataFrame, outcomes: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Per checkpoint and page still ahead of it: whether every record was attempted.
 
     ``pages`` holds ``(source_key, page_offset, row_count)``; a record counts
-    as attempted when the run has an outcome for it, saved or failed. Pages
-    are expanded to their record offsets and matched by an equi-join on
-    ``(run, source, offset)``, which spreads a hot source over many tasks
-    (a range join keyed by source alone would not).
+    as attempted when the checkpoint's run has an outcome for it, saved or
+    failed. Only pages at or past each checkpoint's ``last_offset`` are
+    expanded to their record offsets, and those are matched by an equi-join
+    on ``(run, source, offset)``, which spreads a hot source over many tasks.
+    The checkpoints (one row per run and source) are the broadcast side, so
+    the pages are never shuffled by source.
     """
     attempted = (outcomes.filter(F.col("record_offset").isNotNull())
                  .select("run_id", "source_key", "record_offset").distinct()
                  .withColumn("__hit", F.lit(1)))
-    runs = outcomes.select("run_id", "source_key").distinct()
+    cps = broadcast_if_small(checkpoints.select(
+        F.col("id").alias("__cp"), "run_id", F.col("source_key").alias("__src"),
+        F.col("last_offset").alias("__from")))
+    ahead = pages.join(cps, (pages["source_key"] == F.col("__src"))
+                       & (pages["page_offset"] >= F.col("__from")), "inner")
     offsets = F.when(F.col("row_count") > 0,
                      F.sequence(F.col("page_offset"), F.col("page_offset") + F.col("row_count") - 1))
-    expected = (pages.select("source_key", "page_offset", "row_count",
-                             F.explode_outer(offsets).alias("record_offset"))
-                .join(broadcast_if_small(runs), "source_key", "inner"))
+    expected = ahead.select("__cp", "run_id", "source_key", "page_offset", "row_count",
+                            F.explode_outer(offsets).alias("record_offset"))
     return (expected.join(attempted, ["run_id", "source_key", "record_offset"], "left")
-            .groupBy("run_id", "source_key", "page_offset", "row_count")
+            .groupBy("__cp", "page_offset", "row_count")
             .agg(F.count("__hit").alias("attempted"))
             .withColumn("complete", F.col("attempted") >= F.col("row_count")))
 
@@ -114,17 +119,12 @@ def advance_checkpoints(checkpoints: DataFrame, outcomes: DataFrame, pages: Data
     feed's final short page marks it ``completed``; otherwise it stays
     ``running``. The parent id is filled from ``parents`` when missing.
     """
-    done = page_attempts(pages, outcomes)
+    done = page_attempts(pages, outcomes, checkpoints)
     last_page = pages.groupBy("source_key").agg(
         F.max_by(F.struct("page_offset", "row_count", "is_last"), "page_offset").alias("__lp"))
-    cp = checkpoints.alias("c")
-    joined = cp.join(done.alias("d"),
-                     (F.col("c.run_id") == F.col("d.run_id"))
-                     & (F.col("c.source_key") == F.col("d.source_key"))
-                     & (F.col("d.page_offset") >= F.col("c.last_offset")), "left")
-    per_cp = joined.groupBy("c.id").agg(
-        F.min(F.when(~F.col("d.complete"), F.col("d.page_offset"))).alias("__gap"),
-        F.max(F.when(F.col("d.complete"), F.col("d.page_offset") + F.col("d.row_count")))
+    per_cp = done.groupBy(F.col("__cp").alias("id")).agg(
+        F.min(F.when(~F.col("complete"), F.col("page_offset"))).alias("__gap"),
+        F.max(F.when(F.col("complete"), F.col("page_offset") + F.col("row_count")))
         .alias("__end"))
     src_fail = (outcomes.filter(F.col("record_offset").isNull() & ~F.col("saved"))
                 .select("run_id", "source_key").distinct().withColumn("__failed", F.lit(True)))

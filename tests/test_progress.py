@@ -137,3 +137,18 @@ def test_settle_resolves_and_rewrites(spark):
                                   (1, "S", 1, 0, False, None, None, "again", "boom", later)], OUT)
     got = {r.id: (r.resolved, r.error_reason) for r in lg.settle_errors(e, outs).collect()}
     assert got == {1: (True, "old"), 2: (False, "again: boom"), 3: (False, "src")}
+
+
+def test_advance_stops_at_the_first_page_not_fully_attempted(spark):
+    pages = spark.createDataFrame(
+        [("S", 0, 50, False), ("S", 50, 50, False), ("S", 100, 20, True), ("F", 0, 50, False)],
+        "source_key string, page_offset long, row_count long, is_last boolean")
+    cps = spark.createDataFrame([(1, 1, "S", None, 0, "running", T, T),
+                                 (2, 2, "S", None, 0, "running", T, T),
+                                 (3, 2, "F", None, 0, "running", T, T)], CP)
+    run1 = [(1, "S", o, o // 50, True, o, None, None, None, T) for o in range(100) if o != 77]
+    run2 = [(2, "S", o, o // 50, o % 2 == 0, None, None, "m", None, T) for o in range(120)]
+    fail = [(2, "F", None, None, False, None, None, "down", None, T)]
+    outs = spark.createDataFrame(run1 + run2 + fail, OUT)
+    got = {r.id: (r.last_offset, r.status) for r in pg.advance_checkpoints(cps, outs, pages).collect()}
+    assert got == {1: (50, "running"), 2: (120, "completed"), 3: (0, "failed")}
