@@ -20,6 +20,7 @@ from recordflow.operators import mapping as mp
 from recordflow.operators import progress as pg
 from recordflow.operators import records as rc
 from recordflow.operators import registry
+from recordflow.operators._util import broadcast_if_small
 from recordflow.operators import reports as rp
 from recordflow.plans import bootstrap
 from recordflow.plans import deliver as delivery
@@ -511,8 +512,9 @@ def deliver_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     good, _ = mp.usable_mappings(mappings)
     current = rc.current_records(_records(spark, tables_dir))
     staged = delivery.with_pages(delivery.identify(current), 50)
-    contactable = rc.filter_contactable(rc.sanitize_records(staged), good)
-    targets = mp.map_fields(contactable, good, keep=("page_no", "record_identifier"))
+    rules = broadcast_if_small(mp.mapping_rules(good))
+    targets = mp.map_contactable(rc.sanitize_records(staged), rules,
+                                 keep=("page_no", "record_identifier"))
     refused = (rc.quarantine_reason(rc.sanitize_records(staged), good)
                .filter(F.col("reason").isNotNull())
                .select("source_key", "record_offset", "page_no", "record_identifier", "reason"))

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators._util import broadcast_if_small
-from recordflow.operators.records import (current_records, filter_contactable, sanitize_records)
-from recordflow.schema import COMPANY_TABLE, JSON_FIELDS, PLAIN_FIELDS, TARGET_FIELDS
+from recordflow.operators.records import current_records, sanitize_records
+from recordflow.schema import (COMPANY_TABLE, EMAIL_FIELD, JSON_FIELDS, PHONE_FIELD,
+                               PLAIN_FIELDS, TARGET_FIELDS)
 
 
 class InvalidMappingError(ValueError):
@@ -68,6 +69,17 @@ def _with_rules(records: DataFrame, mappings: DataFrame, source_table: str) -> D
     return records.join(rules, "source_key", "left")
 
 
+def _target_columns(attrs: Column) -> list[Column]:
+    """The 20 target fields from ``attrs`` and the joined rule columns."""
+    cols = []
+    for f in TARGET_FIELDS:
+        if f in JSON_FIELDS:
+            cols.append(_json_object(attrs, F.col(f"json_{f}")).alias(f))
+        else:
+            cols.append(_last_non_null(attrs, F.col(f"cand_{f}")).alias(f))
+    return cols
+
+
 def map_fields(records: DataFrame, mappings: DataFrame,
                source_table: str = COMPANY_TABLE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Key columns plus all 20 target fields, computed from the record's attrs.
@@ -75,14 +87,27 @@ def map_fields(records: DataFrame, mappings: DataFrame,
     Columns named in ``keep`` are carried through unchanged.
     """
     joined = _with_rules(records, mappings, source_table)
+    return joined.select("source_key", "record_offset", *_target_columns(F.col("attrs")), *keep)
+
+
+def _has_value(attrs: Column, cols: Column) -> Column:
+    return F.coalesce(F.exists(cols, lambda c: F.try_element_at(attrs, c).isNotNull()),
+                      F.lit(False))
+
+
+def map_contactable(records: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Target fields of the records that carry both a phone and an email.
+
+    ``rules`` is :func:`mapping_rules` output (broadcast by the caller after a
+    size check). One join with it serves both the contactable test, on the
+    columns mapped to the phone and email fields, and the mapping itself.
+    """
     attrs = F.col("attrs")
-    cols = []
-    for f in TARGET_FIELDS:
-        if f in JSON_FIELDS:
-            cols.append(_json_object(attrs, F.col(f"json_{f}")).alias(f))
-        else:
-            cols.append(_last_non_null(attrs, F.col(f"cand_{f}")).alias(f))
-    return joined.select("source_key", "record_offset", *cols, *keep)
+    joined = records.join(rules, "source_key", "inner")
+    reachable = (_has_value(attrs, F.col(f"cand_{PHONE_FIELD}"))
+                 & _has_value(attrs, F.col(f"cand_{EMAIL_FIELD}")))
+    return joined.filter(reachable).select("source_key", "record_offset",
+                                           *_target_columns(attrs), *keep)
 
 
 def apply_mappings(records: DataFrame, mappings: DataFrame,
@@ -138,12 +163,12 @@ def build_target_records(records: DataFrame, mappings: DataFrame,
     out (see :func:`usable_mappings`).
     """
     good, _bad = usable_mappings(mappings, on_invalid)
+    rules = broadcast_if_small(mapping_rules(good, source_table))
     # Records of sources without mappings cannot be contactable: drop them
     # before the dedupe shuffle rather than after it.
-    mapped = broadcast_if_small(good.select("source_key").distinct())
-    clean = sanitize_records(current_records(records.join(mapped, "source_key", "left_semi")))
-    contactable = filter_contactable(clean, good, source_table=source_table)
-    return map_fields(contactable, good, source_table)
+    clean = sanitize_records(current_records(
+        records.join(rules.select("source_key"), "source_key", "left_semi")))
+    return map_contactable(clean, rules)
 
 
 def mapping_coverage(discovered: DataFrame, mappings: DataFrame,

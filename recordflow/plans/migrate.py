@@ -62,6 +62,7 @@ def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame
     checkpoint) and the raw ``record_identifier`` besides the 20 fields.
     """
     good, _refused = mp.usable_mappings(mappings, on_invalid)
+    rules = broadcast_if_small(mp.mapping_rules(good))
     allowed = broadcast_if_small(migratable(catalog, good))
     # Only sources the run may touch, and only offsets past their checkpoint,
     # reach the dedupe shuffle.
@@ -71,8 +72,7 @@ def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame
         "source_key", F.col("last_offset").alias("start_offset"))
     todo = deliver.with_pages(deliver.identify(todo), page_size, broadcast_if_small(starts))
     clean = rc.sanitize_records(todo)
-    contactable = rc.filter_contactable(clean, good)
-    mapped = mp.map_fields(contactable, good, keep=("page_no", "record_identifier"))
+    mapped = mp.map_contactable(clean, rules, keep=("page_no", "record_identifier"))
     attached = pg.attach_parents(current, parents)
     targets = mapped.join(broadcast_if_small(attached.select("source_key", "parent_id")),
                           "source_key", "left")

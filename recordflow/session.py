@@ -34,9 +34,10 @@ def build_session(master: str | None = None, app_name: str = "recordflow",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and output tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh local folder set as the
-    checkpoint directory.
+    This is the cluster's ``spark.checkpoint.dir``. Only a local session
+    without one (a local run or a test) gets a fresh local folder, set as its
+    checkpoint directory; on a cluster a machine-local folder would not be
+    seen by the executors, so the setting is required there.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -45,6 +46,8 @@ def work_root(spark: SparkSession) -> str:
         existing = spark.sparkContext.getCheckpointDir()
         if existing:
             return existing.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         root = tempfile.mkdtemp(prefix="recordflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

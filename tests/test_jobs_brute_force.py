@@ -1,7 +1,7 @@
 """Jobs without reference SQL, checked against plain-Python versions on the odd tables.
 
 The odd tables hold nulls, exact repeats and repeated keys, so these checks
-cover the cases the contracts single out.
+cover the awkward cases: ties, repeats, missing parents and checkpoints.
 """
 
 import json
@@ -231,3 +231,54 @@ def test_bootstrap_adds_only_absent_triples(spark, odd_dir):
     summary = jobs.bootstrap_summary(spark, odd_dir).first()
     assert summary.applied == len(added)
     assert summary.sources_processed == len(listed_keys(spark, odd_dir))
+
+
+def test_classify_parent_acks(spark, odd_dir):
+    want = Counter()
+    for r in rows(spark, odd_dir, "sink_responses"):
+        saved, target, _ = classify(r.http_status, r.body)
+        if not saved:
+            continue
+        first = json.loads(r.body)["data"][0]
+        if "statusSelect" not in first:
+            continue
+        vals = [first.get(k) for k in ("version", "statusSelect", "resultsNumber")]
+        valid = all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in vals)
+        want[(r.source_key, r.record_offset, target, valid,
+              *([int(v) for v in vals] if valid else [None, None, None]))] += 1
+    got = Counter((r.source_key, r.record_offset, r.target_id, r.valid, r.version, r.status,
+                   r.results_count) for r in jobs.classify_parent_acks(spark, odd_dir).collect())
+    assert got == want
+
+
+def test_normalize_seed_first_row_in_file_order(spark, odd_dir):
+    import pyarrow.parquet as pq
+
+    first = {}
+    for r in pq.read_table(f"{odd_dir}/mapping_seed.parquet").to_pylist():
+        key = (r["source_key"], r["source_table"], r["source_column"])
+        first.setdefault(key, r)
+    want = {}
+    for key, r in first.items():
+        conf = None if r["confidence"] in (None, "unmapped") else r["confidence"]
+        info = r["additional_info_key"] if r["destination_field"] == "additionalInfo" else None
+        want[key] = (r["destination_domain"], r["destination_field"], info, conf, r["note"], "seed")
+    got = {(r.source_key, r.source_table, r.source_column):
+           (r.destination_domain, r.destination_field, r.additional_info_key, r.confidence,
+            r.note, r.origin)
+           for r in jobs.normalize_seed(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_merge_new_mappings_keeps_every_existing_row(spark, odd_dir):
+    existing = {(m.source_key, m.source_table, m.source_column): m
+                for m in rows(spark, odd_dir, "field_mappings")}
+    seed = {(r.source_key, r.source_table, r.source_column): r
+            for r in jobs.normalize_seed(spark, odd_dir).collect()}
+    out = jobs.merge_new_mappings(spark, odd_dir).collect()
+    got = {(r.source_key, r.source_table, r.source_column): r for r in out}
+    assert len(out) == len(got) == len(existing.keys() | seed.keys())
+    for key, r in got.items():
+        src = existing.get(key) or seed[key]
+        assert (r.destination_field, r.additional_info_key, r.confidence, r.origin) == (
+            src.destination_field, src.additional_info_key, src.confidence, src.origin)

@@ -78,3 +78,26 @@ def test_dead_letter_restart_adds_nothing(spark, odd_dir):
     streams.dead_letter(streams.stream_table(spark, odd_dir, "delivery_outcomes"),
                         work + "/ledger", work + "/cp")
     assert spark.read.parquet(work + "/ledger").count() == first
+
+
+def test_stream_migration_delivers_the_batch_targets(spark, odd_dir):
+    got = jobs.stream_migrate(spark, odd_dir).drop("parent_id")
+    want = jobs.build_target_records(spark, odd_dir)
+    d = diff_rows(got.select(*want.columns).collect(), want.collect())
+    assert not d, d
+
+
+def test_feed_stream_restart_keeps_latest_fetch_once(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    schema, parts = split_table(spark, odd_dir, "feed_pages", 3, work)
+    live = os.path.join(work, "live")
+    os.makedirs(live)
+    for i, p in enumerate(parts):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(live, f"{i}-{f}"))
+        streams.ingest_feed(spark.readStream.schema(schema).parquet(live),
+                            os.path.join(work, "records"), os.path.join(work, "cp"))
+    got = streams.current_feed_records(spark, os.path.join(work, "records")).collect()
+    want = jobs.ingest_feed_pages(spark, odd_dir).collect()
+    assert not diff_rows(got, want), diff_rows(got, want)
