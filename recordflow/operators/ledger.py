@@ -33,9 +33,13 @@ def dead_letter(outcomes: DataFrame) -> DataFrame:
     ``id`` hashes the outcome's columns, so a repeated failure maps to the
     same ledger row.
     """
-    failed = outcomes.filter(~F.col("saved")).dropDuplicates()
+    return ledger_rows(outcomes.filter(~F.col("saved")).dropDuplicates())
+
+
+def ledger_rows(failed: DataFrame) -> DataFrame:
+    """Ledger rows of failed outcomes that are already distinct."""
     return failed.select(
-        F.xxhash64(*[F.col(c) for c in outcomes.columns]).alias("id"),
+        F.xxhash64(*[F.col(c) for c in failed.columns]).alias("id"),
         "run_id", "source_key", "record_offset", "record_identifier",
         failure_reason(F.col("message"), F.col("cause")).alias("error_reason"),
         F.lit(False).alias("resolved"),
