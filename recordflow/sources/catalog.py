@@ -16,12 +16,12 @@ from recordflow.schema import COMPANY_TABLE
 def _country_keys(body):
     """Distinct keys of the body's top-level ``countries`` object, or null.
 
-    ``json_object_keys`` keeps repeated keys (which the variant parser would
-    refuse), so a repeated key still names its source once.
+    Parsed as a map of text, whatever the values: a ``countries`` that is a
+    string, number or array parses to null, and a repeated key (which the
+    variant parser would refuse) still names its source once.
     """
-    countries = F.get_json_object(body, "$.countries")
-    is_object = F.ltrim(countries).startswith("{")
-    return F.when(is_object, F.array_distinct(F.json_object_keys(countries)))
+    parsed = F.from_json(body, "struct<countries: map<string, string>>")
+    return F.array_distinct(F.map_keys(parsed["countries"]))
 
 
 def _usable(listings: DataFrame) -> DataFrame:

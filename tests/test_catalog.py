@@ -24,9 +24,11 @@ def countries(*keys):
 def test_extract_ignores_failed_and_malformed_listings(spark):
     df = listings(spark, [(200, countries("AR", "BR")), (503, "upstream unavailable"),
                           (200, '{"databases": {"x": 1}}'), (200, '{"countries": ["AR"]}'),
-                          (200, '{"countries": {"ar": 1, "ar": 2}}')])
+                          (200, '{"countries": {"ar": 1, "ar": 2}}'),
+                          (200, '{"countries": "{\\"XX\\": 1}"}'), (200, '[{"countries": {"YY": 1}}]'),
+                          (200, '{"countries": {"Z": {"nested": [1, 2]}, "W": null}}')])
     got = sorted((r.listing_id, r.source_key) for r in catalog.extract_catalog(df).collect())
-    assert got == [(1, "AR"), (1, "BR"), (5, "ar")]
+    assert got == [(1, "AR"), (1, "BR"), (5, "ar"), (8, "W"), (8, "Z")]
 
 
 def test_sync_adds_restamps_and_keeps_vanished(spark):
