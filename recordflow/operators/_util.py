@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_CHECKED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. A larger side is returned
     unhinted, so the join falls back to a sort-merge or shuffled hash join.
+    A DataFrame this function already returned is passed through without a
+    second check.
     """
+    if df in _CHECKED:
+        return df
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    out = F.broadcast(df) if n <= max_rows else df
+    _CHECKED.add(out)
+    return out
 
 
 def sorted_entries(attrs: Column) -> Column:

@@ -43,16 +43,14 @@ def target_id(source_key, record_offset):
 def with_pages(records: DataFrame, page_size: int, starts: DataFrame | None = None) -> DataFrame:
     """Add ``page_no``: the record's page counted from its source's start offset."""
     if starts is None:
-        base = F.lit(0)
-        df = records
-    else:
-        df = records.join(broadcast_if_small(starts.select(
-                              "source_key", F.col("start_offset").alias("__start"))),
-                          "source_key", "left")
-        base = F.coalesce(F.col("__start"), F.lit(0))
-    out = df.withColumn("page_no", F.floor((F.col("record_offset") - base) / F.lit(page_size))
-                        .cast("long"))
-    return out.drop("__start") if starts is not None else out
+        return records.withColumn(
+            "page_no", F.floor(F.col("record_offset") / F.lit(page_size)).cast("long"))
+    # ``starts`` holds (source_key, start_offset), one row per source.
+    df = records.join(broadcast_if_small(starts), "source_key", "left")
+    base = F.coalesce(F.col("start_offset"), F.lit(0))
+    return (df.withColumn("page_no", F.floor((F.col("record_offset") - base) / F.lit(page_size))
+                          .cast("long"))
+            .drop("start_offset"))
 
 
 def deliver_to_table(spark: SparkSession, targets: DataFrame, out_dir: str, run_id: int,

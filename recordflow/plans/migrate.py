@@ -61,22 +61,31 @@ def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame
     Targets carry ``parent_id``, ``page_no`` (counted from the source's
     checkpoint) and the raw ``record_identifier`` besides the 20 fields.
     """
+    targets, attached, _starts = _plan(records, mappings, checkpoints, parents, catalog,
+                                       page_size, on_invalid)
+    return targets, attached
+
+
+def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, parents: DataFrame,
+          catalog: DataFrame, page_size: int, on_invalid: str):
     good, _refused = mp.usable_mappings(mappings, on_invalid)
     rules = broadcast_if_small(mp.mapping_rules(good))
     allowed = broadcast_if_small(migratable(catalog, good))
-    # Only sources the run may touch, and only offsets past their checkpoint,
-    # reach the dedupe shuffle.
-    todo = rc.current_records(pg.resume_records(records, checkpoints, allowed))
-    current = records.select("source_key").distinct()
-    starts = pg.latest_checkpoints(checkpoints).select(
-        "source_key", F.col("last_offset").alias("start_offset"))
-    todo = deliver.with_pages(deliver.identify(todo), page_size, broadcast_if_small(starts))
+    starts = broadcast_if_small(pg.latest_checkpoints(checkpoints).select(
+        "source_key", F.col("last_offset").alias("start_offset")))
+    # Only sources the run may touch, and only offsets at or past their
+    # checkpoint, reach the dedupe shuffle.
+    todo = (records.join(allowed, "source_key", "left_semi")
+            .join(starts, "source_key", "left")
+            .filter(F.col("record_offset") >= F.coalesce(F.col("start_offset"), F.lit(0)))
+            .drop("start_offset"))
+    todo = deliver.with_pages(deliver.identify(rc.current_records(todo)), page_size, starts)
     clean = rc.sanitize_records(todo)
     mapped = mp.map_contactable(clean, rules, keep=("page_no", "record_identifier"))
-    attached = pg.attach_parents(current, parents)
-    targets = mapped.join(broadcast_if_small(attached.select("source_key", "parent_id")),
-                          "source_key", "left")
-    return targets, attached
+    attached = broadcast_if_small(pg.attach_parents(records.select("source_key").distinct(),
+                                                    parents))
+    targets = mapped.join(attached.select("source_key", "parent_id"), "source_key", "left")
+    return targets, attached, starts
 
 
 def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
@@ -84,7 +93,8 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
                   out_dir: str, run_id: int, now=None, page_size: int = 50,
                   send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> MigrationResult:
     """Run one migration and store everything it produces under ``out_dir``."""
-    targets, attached = plan_targets(records, mappings, checkpoints, parents, catalog, page_size)
+    targets, attached, starts = _plan(records, mappings, checkpoints, parents, catalog,
+                                      page_size, "quarantine")
     # Stage the run's targets once so delivery and book-keeping read the same rows.
     staged_path = f"{out_dir}/staged/run_id={run_id}"
     targets.write.mode("overwrite").parquet(staged_path)
@@ -106,15 +116,12 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
 
     # Checkpoints: every attempted page is complete once its outcomes are
     # stored, so each source moves past its last attempted record.
-    starts = pg.latest_checkpoints(checkpoints).select(
-        "source_key", F.col("last_offset").alias("__start"))
     reached = (staged.groupBy("source_key").agg((F.max("record_offset") + 1).alias("__end"))
-               .join(broadcast_if_small(starts), "source_key", "left")
-               .join(broadcast_if_small(attached.select("source_key", "parent_id")),
-                     "source_key", "left"))
+               .join(starts, "source_key", "left")
+               .join(attached.select("source_key", "parent_id"), "source_key", "left"))
     advanced = reached.select(
         F.lit(run_id).cast("long").alias("run_id"), "source_key", "parent_id",
-        F.greatest(F.coalesce(F.col("__start"), F.lit(0)), F.col("__end")).cast("long")
+        F.greatest(F.coalesce(F.col("start_offset"), F.lit(0)), F.col("__end")).cast("long")
         .alias("last_offset"),
         F.lit("completed").alias("status"))
     cps = checkpoints.filter(F.col("run_id") != run_id)
