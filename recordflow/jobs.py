@@ -20,7 +20,7 @@ from recordflow.operators import mapping as mp
 from recordflow.operators import progress as pg
 from recordflow.operators import records as rc
 from recordflow.operators import registry
-from recordflow.operators._util import broadcast_if_small
+from recordflow.operators._util import broadcast_if_small, with_scalars
 from recordflow.operators import reports as rp
 from recordflow.plans import bootstrap
 from recordflow.plans import deliver as delivery
@@ -167,7 +167,7 @@ def sync_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
                         .alias("__newest"))
     is_newest = F.col("listing_id") == F.col("__newest")
     earlier = (listings.join(newest, F.col("listing_id") == F.col("__newest"), "left_anti"))
-    latest = listed.crossJoin(newest).filter(is_newest).drop("__newest")
+    latest = with_scalars(listed, newest).filter(is_newest).drop("__newest")
     merged = catalog.sync_catalog(catalog.refresh_catalog(earlier), latest)
     out = fresh_path(spark, "catalog")
     merged.write.mode("overwrite").parquet(out)

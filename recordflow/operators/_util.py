@@ -83,3 +83,16 @@ def running_total(df: DataFrame, key: str, order: str, value: str, out: str,
     return (inner.join(prefix, [key, "__block"], "inner")
             .withColumn(out, F.col("__before") + F.col("__inner"))
             .drop("__block", "__before", "__inner"))
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    The aggregate runs once as a scalar subquery and reaches the rows as a
+    value, so nothing is joined or shuffled. An aggregate with no row (an
+    empty ``max_by``, say) gives nulls.
+    """
+    names = one_row.columns
+    packed = one_row.select(F.struct(*names).alias("__scalars")).scalar()
+    return (df.withColumn("__scalars", packed)
+            .select(*df.columns, *[F.col("__scalars")[c].alias(c) for c in names]))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators._util import with_scalars
+
 PAIR = ["source_key", "record_offset"]
 
 LEDGER_COLUMNS = ["run_id", "source_key", "record_offset", "record_identifier",
@@ -82,7 +84,7 @@ def page_errors(errors: DataFrame, limit: int | None = None, offset: int | None
         # The remainder has no bound, so positions come from a distributed
         # ordering: earlier rows are counted per partition, not collected.
         numbered = _positions_by(matches, ["id"]).filter(F.col("position") > skip)
-    return numbered.crossJoin(total)
+    return with_scalars(numbered, total)
 
 
 def settle_errors(errors: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -185,6 +187,6 @@ def replay_summary(matched: DataFrame, outcomes: DataFrame, block_size: int = 20
         F.count_if(o == "resolved").alias("resolved"),
         F.count_if(o == "failed").alias("failed"),
         F.count_if(~o.isin("resolved", "failed")).alias("skipped"))
-    return (total.crossJoin(counts)
+    return (with_scalars(total, counts)
             .withColumn("block_size", F.lit(block_size).cast("long"))
             .withColumn("blocks", F.ceil(F.col("attempted") / F.lit(block_size)).cast("long")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators._util import broadcast_if_small, running_total
+from recordflow.operators._util import broadcast_if_small, running_total, with_scalars
 
 PAIR = ["source_key", "record_offset"]
 
@@ -229,7 +229,7 @@ def attach_parents(sources_with_records: DataFrame, parents: DataFrame) -> DataF
     missing = srcs.join(have.select("source_key"), "source_key", "left_anti")
     # Sources are few (one row each), so numbering them in one window is cheap.
     w = Window.orderBy("source_key")
-    created = (missing.crossJoin(top)
+    created = (with_scalars(missing, top)
                .select("source_key",
                        (F.col("__top") + F.row_number().over(w)).cast("long").alias("parent_id"),
                        F.lit(True).alias("created"), F.lit(1).alias("status"),
@@ -325,7 +325,8 @@ def status_report(runs: DataFrame, checkpoints: DataFrame, errors: DataFrame) ->
     unresolved = errors.filter(~F.col("resolved"))
     per_src = unresolved.groupBy("source_key").agg(F.count(F.lit(1)).alias("unresolved_errors"))
     total = unresolved.agg(F.count(F.lit(1)).alias("total_unresolved"))
-    return (latest.join(per_src, "source_key", "left").crossJoin(newest).crossJoin(total)
+    with_run = with_scalars(with_scalars(latest.join(per_src, "source_key", "left"), newest), total)
+    return (with_run.filter(F.col("run_id").isNotNull())
             .select("run_id", "run_status", "source_key",
                     F.col("status").alias("checkpoint_status"), "last_offset",
                     F.col("status").isin("failed", "halted").alias("retryable"),
@@ -343,7 +344,7 @@ def append_checkpoints(existing: DataFrame, new_rows: DataFrame, now=None) -> Da
     top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__top"))
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     w = Window.orderBy("run_id", "source_key")
-    added = (new_rows.crossJoin(top)
+    added = (with_scalars(new_rows, top)
              .select((F.col("__top") + F.row_number().over(w)).cast("long").alias("id"),
                      "run_id", "source_key", "parent_id", "last_offset", "status",
                      stamp.alias("created_at"), stamp.alias("updated_at")))

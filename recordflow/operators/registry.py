@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators._util import broadcast_if_small
+from recordflow.operators._util import broadcast_if_small, with_scalars
 from recordflow.schema import COMPANY_TABLE, MAPPING_COLUMNS, TARGET_DOMAIN
 from recordflow.vocabulary import FALLBACK_CONFIDENCE, FALLBACK_FIELD
 
@@ -156,5 +156,5 @@ def bootstrap_counts(sources: DataFrame, discovered: DataFrame, existing: DataFr
     n_sources = sources.select("source_key").distinct().agg(F.count(F.lit(1)).alias("sources_processed"))
     n_failed = (failed.join(sources.select("source_key").distinct(), "source_key", "left_semi")
                 .select("source_key").distinct().agg(F.count(F.lit(1)).alias("failed_sources")))
-    return (n_sources.crossJoin(counts).crossJoin(n_failed)
+    return (with_scalars(with_scalars(n_sources, counts), n_failed)
             .select("sources_processed", "applied", "skipped", "failed_sources"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators._util import js_round1
+from recordflow.operators._util import js_round1, with_scalars
 
 
 def utc_day(ts: str) -> F.Column:
@@ -36,7 +36,7 @@ def hourly_error_share(errors: DataFrame, day: str | None = None) -> DataFrame:
         e = e.filter(F.col("day") == F.try_to_date(F.lit(day), "yyyy-MM-dd"))
     counts = e.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("count"))
     total = counts.agg(F.sum("count").alias("__total"))
-    return (counts.crossJoin(total)
+    return (with_scalars(counts, total)
             .select("day", "hour", "count",
                     js_round1(F.col("count").cast("double") / F.col("__total").cast("double"))
                     .alias("percentage"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators._util import with_scalars
 from recordflow.schema import COMPANY_TABLE
 
 
@@ -81,12 +82,12 @@ def sync_catalog(catalog: DataFrame, listed: DataFrame,
     """
     newest = listed.agg(F.max_by("listing_id", F.struct("listed_at", "listing_id"))
                         .alias("__newest"))
-    fresh = (listed.crossJoin(newest).groupBy("source_key")
+    fresh = (with_scalars(listed, newest).groupBy("source_key")
              .agg(F.min("listed_at").alias("__first"), F.max("listed_at").alias("__last"),
                   F.count_distinct("listing_id").alias("__n"),
                   F.bool_or(F.col("listing_id") == F.col("__newest")).alias("__in_newest")))
     any_new = newest.select(F.col("__newest").isNotNull().alias("__any_new"))
-    merged = (catalog.join(fresh, "source_key", "full_outer").crossJoin(any_new))
+    merged = with_scalars(catalog.join(fresh, "source_key", "full_outer"), any_new)
     known = F.col("first_listed_at").isNotNull()
     in_latest = F.when(F.col("__any_new"), F.coalesce(F.col("__in_newest"), F.lit(False))) \
         .otherwise(F.coalesce(F.col("in_latest"), F.lit(False)))
