@@ -214,6 +214,12 @@ def merge_new_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.merge_new_mappings(_mappings(spark, tables_dir), proposed)
 
 
+def seed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many curated seed mappings a load adds and how many it skips as present."""
+    proposed = registry.normalize_seed(_seed(spark, tables_dir))
+    return registry.merge_counts(proposed, _mappings(spark, tables_dir))
+
+
 def override_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply admin edits and store the edited registry under a new path."""
     edits = read_table(spark, tables_dir, "mapping_edits")

@@ -141,6 +141,15 @@ def deduced_registry_rows(deduced: DataFrame, source_table: str = COMPANY_TABLE,
         "additional_info_key", "confidence", F.lit("deduced").alias("origin"))
 
 
+def merge_counts(proposed: DataFrame, existing: DataFrame) -> DataFrame:
+    """One row: proposed triples a merge adds (``applied``) and finds present (``skipped``)."""
+    triples = proposed.select(*TRIPLE).distinct()
+    known = existing.select(*TRIPLE).distinct().withColumn("__known", F.lit(True))
+    flagged = triples.join(known, TRIPLE, "left")
+    return flagged.agg(F.count_if(F.col("__known").isNull()).alias("applied"),
+                       F.count_if(F.coalesce(F.col("__known"), F.lit(False))).alias("skipped"))
+
+
 def bootstrap_counts(sources: DataFrame, discovered: DataFrame, existing: DataFrame,
                      failed: DataFrame) -> DataFrame:
     """One row: sources processed, mappings applied, skipped, failed sources.
@@ -148,11 +157,7 @@ def bootstrap_counts(sources: DataFrame, discovered: DataFrame, existing: DataFr
     ``discovered`` holds the discovered ``(source_key, source_table,
     source_column)`` triples; those already in ``existing`` are skipped.
     """
-    triples = discovered.select(*TRIPLE).distinct()
-    known = existing.select(*TRIPLE).distinct().withColumn("__known", F.lit(True))
-    flagged = triples.join(known, TRIPLE, "left")
-    counts = flagged.agg(F.count_if(F.col("__known").isNull()).alias("applied"),
-                         F.count_if(F.col("__known")).alias("skipped"))
+    counts = merge_counts(discovered, existing)
     n_sources = sources.select("source_key").distinct().agg(F.count(F.lit(1)).alias("sources_processed"))
     n_failed = (failed.join(sources.select("source_key").distinct(), "source_key", "left_semi")
                 .select("source_key").distinct().agg(F.count(F.lit(1)).alias("failed_sources")))

@@ -282,3 +282,14 @@ def test_merge_new_mappings_keeps_every_existing_row(spark, odd_dir):
         src = existing.get(key) or seed[key]
         assert (r.destination_field, r.additional_info_key, r.confidence, r.origin) == (
             src.destination_field, src.additional_info_key, src.confidence, src.origin)
+
+
+def test_seed_summary_counts_added_and_present_triples(spark, odd_dir):
+    existing = {(m.source_key, m.source_table, m.source_column)
+                for m in rows(spark, odd_dir, "field_mappings")}
+    seed = {(r.source_key, r.source_table, r.source_column)
+            for r in rows(spark, odd_dir, "mapping_seed")}
+    got = jobs.seed_summary(spark, odd_dir).first()
+    assert (got.applied, got.skipped) == (len(seed - existing), len(seed & existing))
+    merged = jobs.merge_new_mappings(spark, odd_dir).count()
+    assert merged == len(existing) + got.applied
