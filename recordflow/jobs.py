@@ -513,19 +513,25 @@ def migrate_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliver_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver every contactable lead to a table sink; one outcome per record."""
+    """Deliver every contactable lead to a table sink; one outcome per record.
+
+    Records that cannot be delivered (empty, or nothing mapped) get a failed
+    outcome with the reason; contactable ones are written and saved. The
+    cleansed records are stored once and both sides read them.
+    """
     mappings = _mappings(spark, tables_dir)
     good, _ = mp.usable_mappings(mappings)
     current = rc.current_records(_records(spark, tables_dir))
-    staged = delivery.with_pages(delivery.identify(current), 50)
+    paged = delivery.with_pages(delivery.identify(current), 50)
+    out = fresh_path(spark, "delivery")
+    flagged = store(rc.quarantine_reason(rc.sanitize_records(paged), good), out + "/flagged")
     rules = broadcast_if_small(mp.mapping_rules(good))
-    targets = mp.map_contactable(rc.sanitize_records(staged), rules,
-                                 keep=("page_no", "record_identifier"))
-    refused = (rc.quarantine_reason(rc.sanitize_records(staged), good)
-               .filter(F.col("reason").isNotNull())
+    targets = store(mp.map_contactable(flagged.filter(F.col("reason").isNull()).drop("reason"),
+                                       rules, keep=("page_no", "record_identifier")),
+                    out + "/staged")
+    refused = (flagged.filter(F.col("reason").isNotNull())
                .select("source_key", "record_offset", "page_no", "record_identifier", "reason"))
     run_id = _next_run_id(spark, tables_dir)
-    out = fresh_path(spark, "delivery")
     saved = delivery.deliver_to_table(spark, targets, out, run_id)
     outcomes = saved.unionByName(delivery.refused_outcomes(refused, run_id))
     outcomes.write.mode("overwrite").parquet(out + "/outcomes")

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from recordflow.operators._util import broadcast_if_small
 from recordflow.operators.ledger import record_identifier
 from recordflow.schema import TARGET_FIELDS
-from recordflow.sources.tables import store
 
 OUTCOME_COLUMNS = ["run_id", "source_key", "record_offset", "page_no", "saved", "target_id",
                    "record_identifier", "message", "cause", "ts"]
@@ -57,16 +56,19 @@ def deliver_to_table(spark: SparkSession, targets: DataFrame, out_dir: str, run_
                      now=None) -> DataFrame:
     """Write ``targets`` (with ``page_no`` and ``record_identifier``) and return outcomes.
 
-    Target rows go to ``out_dir/target/run_id=<run>/source_key=<s>``; the
-    outcomes of the records written are returned (the write is the commit).
+    Target rows go to ``out_dir/target/run_id=<run>/source_key=<s>``. The
+    write is the commit: it either stores every row or fails, so once it
+    returns every target is saved, and the outcomes are stated from
+    ``targets`` without reading the written rows back. ``targets`` is read
+    twice (sink, outcomes), so it should be a stored table rather than a plan
+    that would be computed again.
     """
     path = f"{out_dir}/target/run_id={run_id}"
     fields = [c for c in targets.columns if c not in ("page_no", "record_identifier")]
-    written = store(targets.select(*fields), path, ("source_key",),
-                    partitionOverwriteMode="dynamic").select("source_key", "record_offset")
+    (targets.select(*fields).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("source_key").parquet(path))
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    keys = targets.select("source_key", "record_offset", "page_no", "record_identifier")
-    return (written.join(keys, ["source_key", "record_offset"], "inner")
+    return (targets
             .select(F.lit(run_id).cast("long").alias("run_id"), "source_key", "record_offset",
                     "page_no", F.lit(True).alias("saved"),
                     target_id(F.col("source_key"), F.col("record_offset")).alias("target_id"),

@@ -26,6 +26,7 @@ from recordflow.operators import ledger as lg
 from recordflow.operators import mapping as mp
 from recordflow.operators import records as rc
 from recordflow.plans import deliver
+from recordflow.sources.tables import store
 
 PAIR = ["source_key", "record_offset"]
 
@@ -65,7 +66,8 @@ def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappi
     clean = rc.sanitize_records(deliver.identify(current))
     flagged = rc.quarantine_reason(clean, good)
     ok = flagged.filter(F.col("reason").isNull()).drop("reason").withColumn("page_no", F.lit(None).cast("long"))
-    targets = mp.map_fields(ok, good, keep=("page_no", "record_identifier"))
+    targets = store(mp.map_fields(ok, good, keep=("page_no", "record_identifier")),
+                    f"{out_dir}/staged/run_id={run_id}")
     saved = deliver.deliver_to_table(spark, targets, out_dir, run_id, now)
     refused = (flagged.filter(F.col("reason").isNotNull())
                .withColumn("page_no", F.lit(None).cast("long"))
