@@ -130,3 +130,20 @@ def test_mapping_does_not_shuffle_records(spark, sf_dir):
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
 
+
+
+def test_pack_equals_the_overflow_fields_of_apply(spark, odd_dir):
+    packed = jobs.pack_json_fields(spark, odd_dir).collect()
+    applied = jobs.apply_mappings(spark, odd_dir).select(
+        "source_key", "record_offset", *JSON_FIELDS).collect()
+    assert sorted(map(tuple, packed)) == sorted(map(tuple, applied))
+
+
+def test_targets_are_the_contactable_rows_of_apply(spark, odd_dir):
+    clean = rc.sanitize_records(rc.current_records(jobs._records(spark, odd_dir)))
+    keys = {(r.source_key, r.record_offset)
+            for r in rc.filter_contactable(clean, jobs._mappings(spark, odd_dir)).collect()}
+    applied = [tuple(r) for r in jobs.apply_mappings(spark, odd_dir).collect()
+               if (r.source_key, r.record_offset) in keys]
+    targets = [tuple(r) for r in jobs.build_target_records(spark, odd_dir).collect()]
+    assert sorted(targets) == sorted(applied)
