@@ -101,3 +101,15 @@ def test_feed_stream_restart_keeps_latest_fetch_once(spark, odd_dir):
     got = streams.current_feed_records(spark, os.path.join(work, "records")).collect()
     want = jobs.ingest_feed_pages(spark, odd_dir).collect()
     assert not diff_rows(got, want), diff_rows(got, want)
+
+
+def test_watermarked_daily_counts_equal_batch_when_nothing_is_late(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    streams.daily_counts(streams.stream_table(spark, odd_dir, "delivery_outcomes"),
+                         streams.stream_table(spark, odd_dir, "import_errors"),
+                         work + "/out", work + "/cp", watermark="120 days")
+    got = streams.current_daily_counts(spark, work + "/out").collect()
+    outs = spark.read.parquet(os.path.join(odd_dir, "delivery_outcomes.parquet"))
+    errs = spark.read.parquet(os.path.join(odd_dir, "import_errors.parquet"))
+    want = rp.saved_vs_error(rp.daily_saved_counts(outs), rp.daily_error_counts(errs)).collect()
+    assert not diff_rows(got, want), diff_rows(got, want)
