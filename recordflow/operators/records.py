@@ -121,22 +121,25 @@ def _any_present(attrs: Column, cols: Column) -> Column:
 
 def filter_contactable(records: DataFrame, mappings: DataFrame,
                        sources: Iterable[str] | None = None,
-                       source_table: str = COMPANY_TABLE) -> DataFrame:
-    """Records that hold a non-null phone and a non-null email.
+                       source_table: str = COMPANY_TABLE,
+                       required: Iterable[str] = (PHONE_FIELD, EMAIL_FIELD)) -> DataFrame:
+    """Records that hold a non-null value for every ``required`` target field.
 
-    Phone and email columns are the ones the source's mappings send to the
-    phone and email target fields. Sources without such mappings drop out.
+    By default a phone and an email. A field's columns are the ones the
+    source's mappings send to it; sources without such mappings drop out.
     The small per-source rule table is broadcast after a size check, so the
     records are never shuffled.
     """
-    rules = field_columns(mappings, [PHONE_FIELD, EMAIL_FIELD], source_table)
+    required = list(required)
+    rules = field_columns(mappings, required, source_table)
     if sources is not None:
         wanted = list(sources)
         records = records.filter(F.col("source_key").isin(wanted))
         rules = rules.filter(F.col("source_key").isin(wanted))
     joined = records.join(broadcast_if_small(rules), "source_key", "inner")
-    keep = (_any_present(F.col("attrs"), F.col(f"cols_{PHONE_FIELD}"))
-            & _any_present(F.col("attrs"), F.col(f"cols_{EMAIL_FIELD}")))
+    keep = F.lit(True)
+    for field in required:
+        keep = keep & _any_present(F.col("attrs"), F.col(f"cols_{field}"))
     return joined.filter(keep).select(*records.columns)
 
 
@@ -195,13 +198,16 @@ def discover_columns(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def sample_per_source(records: DataFrame, n: int = 3) -> DataFrame:
-    """Rows at the ``n`` smallest distinct offsets of each source.
+def sample_per_source(records: DataFrame, n: int = 3,
+                      sources: Iterable[str] | None = None) -> DataFrame:
+    """Rows at the ``n`` smallest distinct offsets of each source (or of ``sources``).
 
     ``dense_rank() <= n`` lets Spark cut each partition to its own first ``n``
     offsets per source before the shuffle, so a large source does not move
     whole into one task.
     """
+    if sources is not None:
+        records = records.filter(F.col("source_key").isin(list(sources)))
     w = Window.partitionBy("source_key").orderBy("record_offset")
     return (records.withColumn("__rank", F.dense_rank().over(w))
             .filter(F.col("__rank") <= n)

@@ -147,3 +147,14 @@ def test_targets_are_the_contactable_rows_of_apply(spark, odd_dir):
                if (r.source_key, r.record_offset) in keys]
     targets = [tuple(r) for r in jobs.build_target_records(spark, odd_dir).collect()]
     assert sorted(targets) == sorted(applied)
+
+
+def test_contactable_takes_the_required_fields_and_sources(spark):
+    m = registry(spark, [("S", "p", "phoneUnformatted", None), ("S", "e", "email", None),
+                         ("S", "w", "website", None), ("T", "p", "phoneUnformatted", None)])
+    r = records(spark, [("S", 0, {"p": "1", "e": None, "w": "x"}), ("S", 1, {"p": "1", "e": "a"}),
+                        ("T", 0, {"p": "2"})])
+    both = rc.filter_contactable(r, m).collect()
+    assert [(x.source_key, x.record_offset) for x in both] == [("S", 1)]
+    phone = rc.filter_contactable(r, m, required=["phoneUnformatted"], sources=["T"]).collect()
+    assert [(x.source_key, x.record_offset) for x in phone] == [("T", 0)]
