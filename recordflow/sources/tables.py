@@ -19,16 +19,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# A scan is spread to at most this many partitions. A scan with more splits
+# is left alone, so spreading never shuffles more than this many input splits
+# (about 32 GB at Spark's default 128 MB split size).
+SPREAD_MAX_PARTITIONS = 256
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table stored as one small file (or one row group) is read by a single
     task, so per-row work after it would run on one core. Such a scan is
     repartitioned round-robin to ``min_partitions`` (default: the session's
-    default parallelism). A scan that already has enough partitions, as any
-    large table does, is returned unchanged, so no shuffle is added at scale.
+    default parallelism, capped at ``SPREAD_MAX_PARTITIONS``). A scan that
+    already has that many partitions, as any large table does, is returned
+    unchanged, so no shuffle of a large table is ever added.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min(min_partitions or df.sparkSession.sparkContext.defaultParallelism,
+                 SPREAD_MAX_PARTITIONS)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
