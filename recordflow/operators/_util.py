@@ -59,30 +59,37 @@ def js_round1(share: Column) -> Column:
 
 
 def running_total(df: DataFrame, key: str, order: str, value: str, out: str,
-                  block: int = 4096) -> DataFrame:
+                  block: int = 4096, last: str | None = None) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``key`` in ``order`` order.
 
     ``order`` must be a non-negative integer column, unique per key. The sum
     is built in two levels so that no task holds a whole key: rows are cut
     into blocks of ``block`` consecutive ``order`` values, block totals get
     an exclusive prefix sum (one small row per block), and each row adds the
-    running sum inside its own block.
+    running sum inside its own block. With ``last``, a boolean column of that
+    name marks each key's row with the highest ``order``; it comes from the
+    same block table, so no per-key aggregate is joined back.
     """
     from pyspark.sql import Window
 
     b = F.floor(F.col(order) / F.lit(block)).cast("long")
     staged = df.withColumn("__block", b)
-    totals = staged.groupBy(key, "__block").agg(F.sum(value).alias("__block_sum"))
+    totals = staged.groupBy(key, "__block").agg(F.sum(value).alias("__block_sum"),
+                                                F.max(order).alias("__block_max"))
     wb = (Window.partitionBy(key).orderBy("__block")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prefix = totals.withColumn(
-        "__before", F.sum("__block_sum").over(wb) - F.col("__block_sum")).drop("__block_sum")
+    prefix = (totals
+              .withColumn("__before", F.sum("__block_sum").over(wb) - F.col("__block_sum"))
+              .withColumn("__key_max", F.max("__block_max").over(Window.partitionBy(key)))
+              .drop("__block_sum", "__block_max"))
     wi = (Window.partitionBy(key, "__block").orderBy(order)
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = staged.withColumn("__inner", F.sum(value).over(wi))
-    return (inner.join(prefix, [key, "__block"], "inner")
-            .withColumn(out, F.col("__before") + F.col("__inner"))
-            .drop("__block", "__before", "__inner"))
+    joined = (inner.join(prefix, [key, "__block"], "inner")
+              .withColumn(out, F.col("__before") + F.col("__inner")))
+    if last is not None:
+        joined = joined.withColumn(last, F.col(order) == F.col("__key_max"))
+    return joined.drop("__block", "__before", "__inner", "__key_max")
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

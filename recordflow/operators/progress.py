@@ -128,9 +128,11 @@ def advance_checkpoints(checkpoints: DataFrame, outcomes: DataFrame, pages: Data
         .alias("__end"))
     src_fail = (outcomes.filter(F.col("record_offset").isNull() & ~F.col("saved"))
                 .select("run_id", "source_key").distinct().withColumn("__failed", F.lit(True)))
+    # Every side here has one row per checkpoint, source or failed (run,
+    # source): small joins that Spark plans on its own.
     out = (checkpoints.join(per_cp, "id", "left")
-           .join(broadcast_if_small(last_page), "source_key", "left")
-           .join(broadcast_if_small(src_fail), ["run_id", "source_key"], "left"))
+           .join(last_page, "source_key", "left")
+           .join(src_fail, ["run_id", "source_key"], "left"))
     new_offset = F.greatest(F.col("last_offset"),
                             F.coalesce(F.col("__gap"), F.col("__end"), F.col("last_offset")))
     reached_end = (F.col("__gap").isNull() & F.col("__lp.is_last")
@@ -245,11 +247,9 @@ def parent_progress(outcomes: DataFrame, parents: DataFrame) -> DataFrame:
     pages = o.groupBy("source_key", "page_no").agg(F.count_if(F.col("saved")).alias("saves"))
     par = first_parents(parents).select("source_key", "parent_id", "results_count")
     pages = pages.join(broadcast_if_small(par), "source_key", "inner")
-    last = pages.groupBy("source_key").agg(F.max("page_no").alias("__last"))
-    ran = running_total(pages, "source_key", "page_no", "saves", "__cum")
-    ran = ran.join(broadcast_if_small(last), "source_key", "inner")
+    ran = running_total(pages, "source_key", "page_no", "saves", "__cum", last="__is_last")
     total = F.col("results_count") + F.col("__cum")
-    is_last = F.col("page_no") == F.col("__last")
+    is_last = F.col("__is_last")
     return (ran.filter((F.col("saves") > 0) | is_last)
             .select("source_key", "parent_id", "page_no", total.cast("long").alias("total"),
                     F.when(~is_last, F.lit(1)).when(total > 0, F.lit(2)).otherwise(F.lit(3))

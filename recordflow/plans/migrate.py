@@ -36,6 +36,7 @@ from recordflow.operators.ledger import dead_letter
 from recordflow.operators.reports import utc_day
 from recordflow.plans import deliver
 from recordflow.schema import TARGET_FIELDS
+from recordflow.sources.tables import store
 
 
 @dataclass
@@ -61,12 +62,13 @@ def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame
     Targets carry ``parent_id``, ``page_no`` (counted from the source's
     checkpoint) and the raw ``record_identifier`` besides the 20 fields.
     """
-    targets, attached, _starts = _plan(records, mappings, checkpoints, parents, catalog,
-                                       page_size, on_invalid)
+    attached = pg.attach_parents(records.select("source_key").distinct(), parents)
+    targets, _starts = _plan(records, mappings, checkpoints, attached, catalog, page_size,
+                             on_invalid)
     return targets, attached
 
 
-def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, parents: DataFrame,
+def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, attached: DataFrame,
           catalog: DataFrame, page_size: int, on_invalid: str):
     good, _refused = mp.usable_mappings(mappings, on_invalid)
     rules = broadcast_if_small(mp.mapping_rules(good))
@@ -82,10 +84,8 @@ def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, paren
     todo = deliver.with_pages(deliver.identify(rc.current_records(todo)), page_size, starts)
     clean = rc.sanitize_records(todo)
     mapped = mp.map_contactable(clean, rules, keep=("page_no", "record_identifier"))
-    attached = broadcast_if_small(pg.attach_parents(records.select("source_key").distinct(),
-                                                    parents))
     targets = mapped.join(attached.select("source_key", "parent_id"), "source_key", "left")
-    return targets, attached, starts
+    return targets, starts
 
 
 def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
@@ -93,8 +93,13 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
                   out_dir: str, run_id: int, now=None, page_size: int = 50,
                   send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> MigrationResult:
     """Run one migration and store everything it produces under ``out_dir``."""
-    targets, attached, starts = _plan(records, mappings, checkpoints, parents, catalog,
-                                      page_size, "quarantine")
+    # Parents are settled first and stored (one row per source), so the size
+    # check before broadcasting them reads a small stored table.
+    attached = broadcast_if_small(store(
+        pg.attach_parents(records.select("source_key").distinct(), parents),
+        f"{out_dir}/attached/run_id={run_id}"))
+    targets, starts = _plan(records, mappings, checkpoints, attached, catalog, page_size,
+                            "quarantine")
     # Stage the run's targets once so delivery and book-keeping read the same rows.
     staged_path = f"{out_dir}/staged/run_id={run_id}"
     targets.write.mode("overwrite").parquet(staged_path)
