@@ -120,8 +120,9 @@ def discover_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.discover_columns(_records(spark, tables_dir))
 
 
-def sample_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.sample_per_source(_records(spark, tables_dir), n=3)
+def sample_per_source(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The first ``n`` records of each source by feed position."""
+    return rc.sample_per_source(_records(spark, tables_dir), n=n)
 
 
 def mapping_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,8 +232,9 @@ def override_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           "updated_at")
 
 
-def select_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.select_mappings(_mappings(spark, tables_dir), source_key="BR").select(
+def select_mappings(spark: SparkSession, tables_dir: str, source_key: str = "BR") -> DataFrame:
+    """One source's mappings in the order that decides which column wins."""
+    return registry.select_mappings(_mappings(spark, tables_dir), source_key=source_key).select(
         "rank", "id", "source_table", "source_column", "destination_field", "additional_info_key")
 
 
@@ -279,13 +281,10 @@ def latest_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_key", "id", "run_id", "parent_id", "last_offset", "status", "updated_at")
 
 
-NEW_RUN_ID = 13
-
-
-def seed_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed the checkpoints of a new run and append them to a new checkpoint table."""
+def seed_checkpoints(spark: SparkSession, tables_dir: str, run_id: int = 13) -> DataFrame:
+    """Seed the checkpoints of run ``run_id`` and append them to a new checkpoint table."""
     cps = _checkpoints(spark, tables_dir)
-    seeded = pg.seed_checkpoints(cps, _catalog(spark, tables_dir), NEW_RUN_ID)
+    seeded = pg.seed_checkpoints(cps, _catalog(spark, tables_dir), run_id)
     out = fresh_path(spark, "checkpoints")
     seeded.write.mode("overwrite").parquet(out + "/seeded")
     stored = spark.read.parquet(out + "/seeded")
@@ -370,13 +369,19 @@ def dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*lg.LEDGER_COLUMNS)
 
 
-def filter_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lg.filter_errors(_errors(spark, tables_dir), run_id=3, source_key="BR", resolved=False)
+def filter_errors(spark: SparkSession, tables_dir: str, run_id: int | None = 3,
+                  source_key: str | None = "BR", resolved: bool | None = False,
+                  id: int | None = None) -> DataFrame:
+    """Ledger rows matching every filter that is set."""
+    return lg.filter_errors(_errors(spark, tables_dir), run_id=run_id, source_key=source_key,
+                            resolved=resolved, id=id)
 
 
-def page_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lg.page_errors(_errors(spark, tables_dir), limit=50, offset=100,
-                          source_key="BR").select(
+def page_errors(spark: SparkSession, tables_dir: str, limit: int | None = 50,
+                offset: int | None = 100, source_key: str | None = "BR") -> DataFrame:
+    """One page of one source's ledger rows in id order, with the total of all matches."""
+    return lg.page_errors(_errors(spark, tables_dir), limit=limit, offset=offset,
+                          source_key=source_key).select(
         "position", "id", "run_id", "record_offset", "error_reason", "resolved", "created_at",
         "total")
 
@@ -398,8 +403,10 @@ def identifier_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.identifier_drift(errors, rc.current_records(records))
 
 
-def select_replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lg.select_replay_batch(_errors(spark, tables_dir), cap=200, block_size=20)
+def select_replay_batch(spark: SparkSession, tables_dir: str, cap: int | None = 200,
+                        block_size: int = 20) -> DataFrame:
+    """The oldest unresolved record-level errors for a bulk replay, numbered into blocks."""
+    return lg.select_replay_batch(_errors(spark, tables_dir), cap=cap, block_size=block_size)
 
 
 # -- reports -------------------------------------------------------------------------
@@ -408,8 +415,10 @@ def hourly_error_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.hourly_error_share(_errors(spark, tables_dir))
 
 
-def hourly_error_share_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.hourly_error_share(_errors(spark, tables_dir), day="2025-12-23")
+def hourly_error_share_day(spark: SparkSession, tables_dir: str,
+                           day: str = "2025-12-23") -> DataFrame:
+    """Ledger rows per UTC hour of ``day`` (``YYYY-MM-DD``) with their share of that day."""
+    return rp.hourly_error_share(_errors(spark, tables_dir), day=day)
 
 
 def daily_saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,12 +445,14 @@ def weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.weekly_rollup(_saved_vs_error(spark, tables_dir))
 
 
-def recent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.recent_buckets(_saved_vs_error(spark, tables_dir), 14)
+def recent_days(spark: SparkSession, tables_dir: str, limit: int = 14) -> DataFrame:
+    """The latest ``limit`` days with saves or errors, oldest first."""
+    return rp.recent_buckets(_saved_vs_error(spark, tables_dir), limit)
 
 
-def recent_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.recent_buckets(rp.weekly_rollup(_saved_vs_error(spark, tables_dir)), 8)
+def recent_weeks(spark: SparkSession, tables_dir: str, limit: int = 8) -> DataFrame:
+    """The latest ``limit`` ISO weeks with saves or errors, oldest first."""
+    return rp.recent_buckets(rp.weekly_rollup(_saved_vs_error(spark, tables_dir)), limit)
 
 
 # -- streams -------------------------------------------------------------------------
