@@ -63,8 +63,8 @@ def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame
     checkpoint) and the raw ``record_identifier`` besides the 20 fields.
     """
     attached = pg.attach_parents(records.select("source_key").distinct(), parents)
-    targets, _starts = _plan(records, mappings, checkpoints, attached, catalog, page_size,
-                             on_invalid)
+    targets, _starts, _ends = _plan(records, mappings, checkpoints, attached, catalog,
+                                    page_size, on_invalid)
     return targets, attached
 
 
@@ -77,15 +77,18 @@ def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, attac
         "source_key", F.col("last_offset").alias("start_offset")))
     # Only sources the run may touch, and only offsets at or past their
     # checkpoint, reach the dedupe shuffle.
-    todo = (records.join(allowed, "source_key", "left_semi")
-            .join(starts, "source_key", "left")
-            .filter(F.col("record_offset") >= F.coalesce(F.col("start_offset"), F.lit(0)))
-            .drop("start_offset"))
-    todo = deliver.with_pages(deliver.identify(rc.current_records(todo)), page_size, starts)
+    resumed = (records.join(allowed, "source_key", "left_semi")
+               .join(starts, "source_key", "left")
+               .filter(F.col("record_offset") >= F.coalesce(F.col("start_offset"), F.lit(0)))
+               .drop("start_offset"))
+    todo = deliver.with_pages(deliver.identify(rc.current_records(resumed)), page_size, starts)
     clean = rc.sanitize_records(todo)
     mapped = mp.map_contactable(clean, rules, keep=("page_no", "record_identifier"))
     targets = mapped.join(attached.select("source_key", "parent_id"), "source_key", "left")
-    return targets, starts
+    # Where each source's read ends: past every record the run took up,
+    # delivered or not (a two-column scan with partial aggregation).
+    ends = resumed.groupBy("source_key").agg((F.max("record_offset") + 1).alias("__end"))
+    return targets, starts, ends
 
 
 def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
@@ -98,8 +101,8 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
     attached = broadcast_if_small(store(
         pg.attach_parents(records.select("source_key").distinct(), parents),
         f"{out_dir}/attached/run_id={run_id}"))
-    targets, starts = _plan(records, mappings, checkpoints, attached, catalog, page_size,
-                            "quarantine")
+    targets, starts, ends = _plan(records, mappings, checkpoints, attached, catalog,
+                                  page_size, "quarantine")
     # Stage the run's targets once so delivery and book-keeping read the same rows.
     staged_path = f"{out_dir}/staged/run_id={run_id}"
     targets.write.mode("overwrite").parquet(staged_path)
@@ -119,10 +122,10 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
     ledger_rows = dead_letter(stored_outcomes).withColumn("day", utc_day("created_at"))
     ledger_rows.write.mode("overwrite").partitionBy("day").parquet(ledger_path)
 
-    # Checkpoints: every attempted page is complete once its outcomes are
-    # stored, so each source moves past its last attempted record.
-    reached = (staged.groupBy("source_key").agg((F.max("record_offset") + 1).alias("__end"))
-               .join(starts, "source_key", "left")
+    # Checkpoints: every page is fully attempted once its outcomes are stored
+    # (failed records count as attempted, records that are not contactable
+    # are passed over), so each source moves past the last record it read.
+    reached = (ends.join(starts, "source_key", "left")
                .join(attached.select("source_key", "parent_id"), "source_key", "left"))
     advanced = reached.select(
         F.lit(run_id).cast("long").alias("run_id"), "source_key", "parent_id",

@@ -52,3 +52,8 @@ def test_next_run_resumes_past_what_was_sent(spark, sf_dir):
               for r in pg.latest_checkpoints(first.checkpoints).collect()}
     for src, off in sent:
         assert latest[src] > off
+    # the checkpoint also moves past records that were read but not sent
+    mapped = {r.source_key for r in jobs._mappings(spark, sf_dir).select("source_key").collect()}
+    for r in jobs.resume_records(spark, sf_dir).collect():
+        if r.source_key in mapped:
+            assert latest[r.source_key] > r.record_offset
