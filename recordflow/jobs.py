@@ -496,13 +496,18 @@ def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental migration of arriving records; returns the delivered targets."""
+    """Incremental migration of arriving records; returns the delivered targets.
+
+    Targets, outcomes and ledger rows are written per micro-batch; once the
+    stream has caught up, the parents' totals raised by its saves are stored
+    beside them.
+    """
     out = fresh_path(spark, "stream_migrate")
-    runs = read_table(spark, tables_dir, "migration_runs")
-    run_id = runs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+    parents = _parents(spark, tables_dir)
     streams.migrate(streams.stream_table(spark, tables_dir, "lead_records"),
-                    _mappings(spark, tables_dir), _parents(spark, tables_dir),
-                    out + "/data", out + "/checkpoint", run_id)
+                    _mappings(spark, tables_dir), parents,
+                    out + "/data", out + "/checkpoint", _next_run_id(spark, tables_dir))
+    store(streams.parent_totals(spark, parents, out + "/data"), out + "/data/parents")
     return streams.current_targets(spark, out + "/data")
 
 

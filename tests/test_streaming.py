@@ -113,3 +113,21 @@ def test_watermarked_daily_counts_equal_batch_when_nothing_is_late(spark, odd_di
     errs = spark.read.parquet(os.path.join(odd_dir, "import_errors.parquet"))
     want = rp.saved_vs_error(rp.daily_saved_counts(outs), rp.daily_error_counts(errs)).collect()
     assert not diff_rows(got, want), diff_rows(got, want)
+
+
+def test_stream_parent_totals_add_the_saves(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    parents = spark.read.parquet(os.path.join(odd_dir, "search_parents.parquet"))
+    streams.migrate(streams.stream_table(spark, odd_dir, "lead_records"),
+                    spark.read.parquet(os.path.join(odd_dir, "field_mappings.parquet")),
+                    parents, work + "/data", work + "/cp", 99)
+    saves = {}
+    for r in streams.current_targets(spark, work + "/data").collect():
+        saves[r.source_key] = saves.get(r.source_key, 0) + 1
+    first = {}
+    for p in parents.collect():
+        if p.source_key not in first or p.parent_id < first[p.source_key].parent_id:
+            first[p.source_key] = p
+    got = {r.source_key: r.results_count
+           for r in streams.parent_totals(spark, parents, work + "/data").collect()}
+    assert got == {s: first[s].results_count + n for s, n in saves.items() if s in first}
