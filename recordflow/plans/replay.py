@@ -56,7 +56,6 @@ def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappi
         missing = None
     open_errors = known.filter(~F.col("resolved"))
     record_level = open_errors.filter(F.col("record_offset").isNotNull())
-    matched = lg.select_replay_batch(record_level, block_size=block_size)
 
     pairs = record_level.select(*PAIR).distinct()
     current = rc.current_records(records.join(pairs, PAIR, "left_semi"))
@@ -110,7 +109,10 @@ def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappi
     settled = lg.settle_errors(errors, stored.unionByName(not_found))
     settled.write.mode("overwrite").parquet(f"{out_dir}/ledger/run_id={run_id}")
 
-    summary = lg.replay_summary(matched, labels.filter(F.col("outcome").isin(
+    # Every unresolved error is matched (no cap), source-level ones included:
+    # they are attempted and counted as skipped. The summary only counts the
+    # matches, so they are not numbered here.
+    summary = lg.replay_summary(open_errors, labels.filter(F.col("outcome").isin(
         "resolved", "failed", "skipped")), block_size)
     return ReplayResult(labels=labels, outcomes=stored,
                         ledger=spark.read.parquet(f"{out_dir}/ledger/run_id={run_id}"),
