@@ -18,9 +18,11 @@ error)``. :func:`http_fetch` turns a per-request Python function into one.
 from __future__ import annotations
 
 from collections.abc import Callable
+import re
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,17 +59,34 @@ def http_fetch(get_page: Callable[[str, int, int], tuple[int, str | None, str |
     return fetch
 
 
+OPEN_SCHEMA = "source_key string, next_offset bigint"
+
+
+def _stored_waves(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the waves whose open-source table was committed under ``path``."""
+    try:
+        files = spark.read.schema(OPEN_SCHEMA).parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(r"wave=(\d+)", f))})
+
+
 def paged_scan(spark: SparkSession, starts: DataFrame, fetch: Fetch, page_size: int,
                out_dir: str, pages_per_wave: int = 4, max_waves: int | None = None) -> DataFrame:
     """Read every source from its ``start_offset`` until a short or failed page.
 
     ``starts`` holds ``(source_key, start_offset)``. Returns the kept pages,
     one row per page read, including the empty or failed one that ended a
-    source.
+    source. Called again with the same ``out_dir`` after a stop, the scan
+    carries on after the last wave it stored instead of fetching again.
     """
     active = starts.select("source_key", F.col("start_offset").cast("long").alias("next_offset"))
     wave = 0
-    while True:
+    stored = _stored_waves(spark, f"{out_dir}/open")
+    if stored:
+        wave = stored[-1] + 1
+        active = spark.read.schema(OPEN_SCHEMA).parquet(f"{out_dir}/open/wave={stored[-1]}")
+    while active.limit(1).count() > 0 and (max_waves is None or wave < max_waves):
         requests = active.select(
             "source_key",
             F.explode(F.sequence(F.lit(0), F.lit(pages_per_wave - 1))).alias("__k"),
@@ -89,10 +108,10 @@ def paged_scan(spark: SparkSession, starts: DataFrame, fetch: Fetch, page_size:
             "source_key", (F.col("__last") + F.lit(page_size)).cast("long").alias("next_offset"))
         open_path = f"{out_dir}/open/wave={wave}"
         still_open.write.mode("overwrite").parquet(open_path)
-        active = spark.read.schema(still_open.schema).parquet(open_path)
+        active = spark.read.schema(OPEN_SCHEMA).parquet(open_path)
         wave += 1
-        if active.limit(1).count() == 0 or (max_waves is not None and wave >= max_waves):
-            break
+    if wave == 0:
+        return spark.createDataFrame([], RESPONSE_SCHEMA)
     pages = spark.read.parquet(f"{out_dir}/pages").select(
         "source_key", "page_offset", "page_limit", "fetched_at", "http_status", "body", "error")
     counted = page_object_counts(pages)
