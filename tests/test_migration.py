@@ -57,3 +57,51 @@ def test_next_run_resumes_past_what_was_sent(spark, sf_dir):
     for r in jobs.resume_records(spark, sf_dir).collect():
         if r.source_key in mapped:
             assert latest[r.source_key] > r.record_offset
+
+
+def _send_even_offsets(pdf):
+    """A made-up target that accepts records at even offsets and rejects the rest."""
+    import pandas as pd
+
+    ok = pdf["record_offset"] % 2 == 0
+    return pd.DataFrame({
+        "source_key": pdf["source_key"], "record_offset": pdf["record_offset"], "saved": ok,
+        "target_id": pd.array([o + 1000 if k else None for o, k in zip(pdf["record_offset"], ok)],
+                              dtype="Int64"),
+        "message": [None if k else "rejected" for k in ok],
+        "cause": [None if k else "odd offset" for k in ok]})
+
+
+def _send_down(pdf):
+    raise ConnectionError("target unreachable")
+
+
+def test_external_rejections_fail_their_records_only(spark, sf_dir):
+    out = fresh_path(spark, "migration-test")
+    result = migrate.run_migration(
+        spark, jobs._records(spark, sf_dir), jobs._mappings(spark, sf_dir),
+        jobs._checkpoints(spark, sf_dir), jobs._parents(spark, sf_dir),
+        jobs._catalog(spark, sf_dir), out_dir=out, run_id=13, send=_send_even_offsets)
+    staged = spark.read.parquet(f"{out}/staged/run_id=13").collect()
+    outcomes = {(r.source_key, r.record_offset): r for r in result.outcomes.collect()}
+    assert outcomes.keys() == {(r.source_key, r.record_offset) for r in staged}
+    for (src, off), r in outcomes.items():
+        assert r.saved == (off % 2 == 0)
+        assert r.target_id == (off + 1000 if off % 2 == 0 else None)
+    failed = {(r.source_key, r.record_offset) for r in result.ledger.collect()}
+    assert failed == {k for k, r in outcomes.items() if not r.saved}
+    assert {r.error_reason for r in result.ledger.collect()} <= {"rejected: odd offset"}
+    sent = {(r.source_key, r.record_offset) for r in result.targets.collect()}
+    assert sent == {k for k, r in outcomes.items() if r.saved}
+
+
+def test_a_failing_target_fails_every_record_and_stops_nothing(spark, sf_dir):
+    out = fresh_path(spark, "migration-test")
+    result = migrate.run_migration(
+        spark, jobs._records(spark, sf_dir), jobs._mappings(spark, sf_dir),
+        jobs._checkpoints(spark, sf_dir), jobs._parents(spark, sf_dir),
+        jobs._catalog(spark, sf_dir), out_dir=out, run_id=13, send=_send_down)
+    rows = result.outcomes.collect()
+    assert rows and not any(r.saved for r in rows)
+    assert all("target unreachable" in r.cause for r in rows)
+    assert result.ledger.count() == len(rows)
