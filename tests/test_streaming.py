@@ -130,4 +130,35 @@ def test_stream_parent_totals_add_the_saves(spark, odd_dir):
             first[p.source_key] = p
     got = {r.source_key: r.results_count
            for r in streams.parent_totals(spark, parents, work + "/data").collect()}
-    assert got == {s: first[s].results_count + n for s, n in saves.items() if s in first}
+    assert got == {s: (first[s].results_count if s in first else 0) + n for s, n in saves.items()}
+    # every delivered record has a parent; sources without one got a new, distinct id
+    targets = streams.current_targets(spark, work + "/data").collect()
+    assert all(r.parent_id is not None for r in targets)
+    created = streams.created_parents(spark, work + "/data").collect()
+    held = {r.source_key for r in
+            spark.read.parquet(os.path.join(odd_dir, "lead_records.parquet")).collect()}
+    assert {p.source_key for p in created} == held - set(first)
+    ids = [p.parent_id for p in parents.collect()] + [p.parent_id for p in created]
+    assert len(ids) == len(set(ids))
+
+
+def test_stream_creates_each_missing_parent_once_across_batches(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    schema, parts = split_table(spark, odd_dir, "lead_records", 3, work)
+    live = os.path.join(work, "live")
+    os.makedirs(live)
+    parents = spark.read.parquet(os.path.join(odd_dir, "search_parents.parquet"))
+    mappings = spark.read.parquet(os.path.join(odd_dir, "field_mappings.parquet"))
+    for i, p in enumerate(parts):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(live, f"{i}-{f}"))
+        streams.migrate(spark.readStream.schema(schema).parquet(live), mappings, parents,
+                        work + "/data", work + "/cp", 99)
+    created = streams.created_parents(spark, work + "/data").collect()
+    keys = [p.source_key for p in created]
+    assert len(keys) == len(set(keys))
+    by_source = {}
+    for r in spark.read.parquet(work + "/data/target").select("source_key", "parent_id").collect():
+        by_source.setdefault(r.source_key, set()).add(r.parent_id)
+    assert all(len(ids) == 1 for ids in by_source.values())
