@@ -69,7 +69,8 @@ def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame
 
 
 def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, attached: DataFrame,
-          catalog: DataFrame, page_size: int, on_invalid: str):
+          catalog: DataFrame, page_size: int, on_invalid: str,
+          source_ends: DataFrame | None = None):
     good, _refused = mp.usable_mappings(mappings, on_invalid)
     rules = broadcast_if_small(mp.mapping_rules(good))
     allowed = broadcast_if_small(migratable(catalog, good))
@@ -86,8 +87,15 @@ def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, attac
     mapped = mp.map_contactable(clean, rules, keep=("page_no", "record_identifier"))
     targets = mapped.join(attached.select("source_key", "parent_id"), "source_key", "left")
     # Where each source's read ends: past every record the run took up,
-    # delivered or not (a two-column scan with partial aggregation).
-    ends = resumed.groupBy("source_key").agg((F.max("record_offset") + 1).alias("__end"))
+    # delivered or not. ``source_ends`` (the end of every source's records)
+    # gives it without another pass over the records.
+    if source_ends is None:
+        ends = resumed.groupBy("source_key").agg((F.max("record_offset") + 1).alias("__end"))
+    else:
+        ends = (source_ends.join(allowed, "source_key", "left_semi")
+                .join(starts, "source_key", "left")
+                .filter(F.col("__end") > F.coalesce(F.col("start_offset"), F.lit(0)))
+                .select("source_key", "__end"))
     return targets, starts, ends
 
 
@@ -96,13 +104,16 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
                   out_dir: str, run_id: int, now=None, page_size: int = 50,
                   send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> MigrationResult:
     """Run one migration and store everything it produces under ``out_dir``."""
-    # Parents are settled first and stored (one row per source), so the size
-    # check before broadcasting them reads a small stored table.
-    attached = broadcast_if_small(store(
-        pg.attach_parents(records.select("source_key").distinct(), parents),
-        f"{out_dir}/attached/run_id={run_id}"))
+    # One pass over the record keys gives every source with records and where
+    # its records end; parents are settled from it and stored (one row per
+    # source), so the size check before broadcasting them reads a small table.
+    source_ends = store(
+        records.groupBy("source_key").agg((F.max("record_offset") + 1).alias("__end")),
+        f"{out_dir}/sources/run_id={run_id}")
+    attached = broadcast_if_small(store(pg.attach_parents(source_ends, parents),
+                                        f"{out_dir}/attached/run_id={run_id}"))
     targets, starts, ends = _plan(records, mappings, checkpoints, attached, catalog,
-                                  page_size, "quarantine")
+                                  page_size, "quarantine", source_ends)
     # Stage the run's targets once so delivery and book-keeping read the same rows.
     staged_path = f"{out_dir}/staged/run_id={run_id}"
     targets.write.mode("overwrite").parquet(staged_path)
