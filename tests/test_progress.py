@@ -152,3 +152,27 @@ def test_advance_stops_at_the_first_page_not_fully_attempted(spark):
     outs = spark.createDataFrame(run1 + run2 + fail, OUT)
     got = {r.id: (r.last_offset, r.status) for r in pg.advance_checkpoints(cps, outs, pages).collect()}
     assert got == {1: (50, "running"), 2: (120, "completed"), 3: (0, "failed")}
+
+
+def test_status_report_is_empty_without_a_run(spark):
+    runs = spark.createDataFrame([], "id long, status string, started_at timestamp, "
+                                     "updated_at timestamp")
+    cps = spark.createDataFrame([(1, 1, "S", None, 10, "failed", T, T)], CP)
+    errs = errors(spark, [T])
+    assert pg.status_report(runs, cps, errs).count() == 0
+    runs = spark.createDataFrame([(1, "completed", T, T), (2, "paused", T, T)],
+                                 "id long, status string, started_at timestamp, updated_at timestamp")
+    row = pg.status_report(runs, cps, errs).first()
+    assert (row.run_id, row.run_status, row.retryable, row.unresolved_errors,
+            row.total_unresolved) == (2, "paused", True, 1, 1)
+
+
+def test_recent_buckets_keep_the_latest_existing_periods(spark):
+    d = dt.date
+    daily = spark.createDataFrame([(d(2026, 1, i), i, 0) for i in (1, 3, 4, 9)],
+                                  "period date, saved long, error long")
+    got = [r.period.day for r in rp.recent_buckets(daily, 2).collect()]
+    assert got == [4, 9]
+    assert rp.recent_buckets(daily, 0).count() == 0
+    assert rp.recent_buckets(daily, -3).count() == 0
+    assert rp.recent_buckets(daily, 10).count() == 4
