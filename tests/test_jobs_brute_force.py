@@ -293,3 +293,23 @@ def test_seed_summary_counts_added_and_present_triples(spark, odd_dir):
     assert (got.applied, got.skipped) == (len(seed - existing), len(seed & existing))
     merged = jobs.merge_new_mappings(spark, odd_dir).count()
     assert merged == len(existing) + got.applied
+
+
+def test_classify_acks_cases(spark):
+    from recordflow.operators import acks
+
+    # Made-up target responses, one per rule.
+    bodies = [(503, '{"status":0,"data":[{"id":1}]}'), (200, None), (200, "<html>oops</html>"),
+              (200, '{"status":1,"data":[{"id":2}]}'), (200, '{"status":0,"data":[]}'),
+              (200, '{"status":0,"data":[{"id":"3"}]}'), (200, '{"status":0,"data":[{"id":4.5}]}'),
+              (200, '{"status":0,"data":[{"id":12.0}]}'), (201, '{"status":0,"data":[{"id":7}]}'),
+              (200, '{"status":0,"data":[{"id":8')]
+    df = spark.createDataFrame([("S", i, st, b, None) for i, (st, b) in enumerate(bodies)],
+                               "source_key string, record_offset long, http_status int, "
+                               "body string, received_at timestamp")
+    got = [(r.saved, r.target_id, r.reason)
+           for r in acks.classify_acks(df).orderBy("record_offset").collect()]
+    assert got == [(False, None, "http"), (False, None, "rejected"), (False, None, "rejected"),
+                   (False, None, "rejected"), (False, None, "no_id"), (False, None, "no_id"),
+                   (False, None, "no_id"), (True, 12, None), (True, 7, None),
+                   (False, None, "rejected")]
