@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.packing import pack_documents
+from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.tokens import token_pieces, tokenizer_json
 from recordflow.sources.tables import read_table
 
@@ -22,3 +23,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     digests = pieces.select("doc_id", "piece", "start", "length",
                             F.crc32("ids").alias("ids_crc32"))
     return pack_documents(digests, capacity=4096)
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint of 3-word shingles and its group at 3 bits."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"),
+                           shingle_words=3, most_bits=3)
