@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.packing import pack_documents
+from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.tokens import token_pieces, tokenizer_json
 from recordflow.sources.tables import read_table
@@ -29,3 +30,12 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles and its group at 3 bits."""
     return near_duplicates(read_table(spark, tables_dir, "documents"),
                            shingle_words=3, most_bits=3)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text measures and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    # The text is only measured: without it, what is stored between the passes is small.
+    return judge_quality(docs, keep_text=False).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "posterior")
