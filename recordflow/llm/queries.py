@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm.decontaminate import benchmark_overlaps
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
-from recordflow.llm.tokens import token_pieces, tokenizer_json
+from recordflow.llm.tokens import WORD_BPE_PARTS, token_pieces, tokenizer_json
 from recordflow.sources.tables import read_table
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed 4096-token sequences."""
     pieces = token_pieces(read_table(spark, tables_dir, "documents"),
-                          tokenizer_json("word_bpe_49k.json"), capacity=4096, end_id=1)
+                          tokenizer_json("word_bpe_49k.json"), capacity=4096, end_id=1,
+                          parts=WORD_BPE_PARTS)
     digests = pieces.select("doc_id", "piece", "start", "length",
                             F.crc32("ids").alias("ids_crc32"))
     return pack_documents(digests, capacity=4096)
@@ -39,3 +41,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_quality(docs, keep_text=False).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "posterior")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, one row for each such pair."""
+    return benchmark_overlaps(read_table(spark, tables_dir, "documents"),
+                              read_table(spark, tables_dir, "benchmark"), least_words=12)
