@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.decontaminate import benchmark_overlaps
+from recordflow.llm.lines import drop_boilerplate
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
@@ -47,3 +48,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, one row for each such pair."""
     return benchmark_overlaps(read_table(spark, tables_dir, "documents"),
                               read_table(spark, tables_dir, "benchmark"), least_words=12)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text without the lines that its source repeats on many pages."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return drop_boilerplate(docs, host="source", most_ratio=0.02, least_pages=5)
