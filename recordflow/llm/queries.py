@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.decontaminate import benchmark_overlaps
+from recordflow.llm.html import extract_text
 from recordflow.llm.lines import drop_boilerplate
 from recordflow.llm.packing import pack_documents
 from recordflow.llm.quality import judge_quality
@@ -54,3 +55,9 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     """Each document's text without the lines that its source repeats on many pages."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return drop_boilerplate(docs, host="source", most_ratio=0.02, least_pages=5)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web page's main text and its length in characters."""
+    return extract_text(read_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
