@@ -20,7 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.tokens import token_pieces
 from recordflow.session import fresh_path
 from recordflow.sources.tables import store
 
@@ -195,8 +194,3 @@ def pack_documents(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     numbered = store(pieces.withColumn("piece_id", F.monotonically_increasing_id()),
                      fresh_path(pieces.sparkSession, "token-pieces"))
     return numbered.join(pack_pieces(numbered, capacity), "piece_id").drop("piece_id")
-
-
-def pack_texts(docs: DataFrame, definition: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenize documents and pack them: pieces with their ids and places."""
-    return pack_documents(token_pieces(docs, definition, capacity, end_id), capacity)

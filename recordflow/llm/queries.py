@@ -7,13 +7,14 @@ these queries return digests of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.decontaminate import benchmark_overlaps
 from recordflow.llm.html import extract_text
 from recordflow.llm.lines import drop_boilerplate
 from recordflow.llm.packing import pack_documents
+from recordflow.llm.pii import KINDS, personal_data
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.tokens import WORD_BPE_PARTS, token_pieces, tokenizer_json
@@ -61,3 +62,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each web page's main text and its length in characters."""
     return extract_text(read_table(spark, tables_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by start and then in the order of the kinds."""
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"], F.array_position(kinds, s["kind"]), s["end"], s["kind"])))
+    return F.array_join(F.transform(ordered, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where.
+
+    Counts and ``base_sha256`` cover what stands in the text as it is; ``spans``
+    also lists disguised finds.
+    """
+    found = personal_data(read_table(spark, tables_dir, "documents"))
+    counts = {f"n_{k}": F.size(F.filter("plain", lambda s, k=k: s["kind"] == k)).cast("long")
+              for k in KINDS}
+    return found.select("doc_id", *[c.alias(n) for n, c in counts.items()],
+                        F.sha2(_listed(F.col("plain")), 256).alias("base_sha256"),
+                        _listed(F.concat("plain", "disguised")).alias("spans"))

@@ -8,17 +8,22 @@ sends only new ones to the tokenizer.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-#: Words whose ids a worker keeps before it starts over (about 100 MB).
-CACHED_WORDS = 500_000
+#: Words whose ids a worker keeps before it starts over (about 150 MB).
+CACHED_WORDS = 800_000
+#: How ``word_bpe_49k.json`` splits a word.
+WORD_BPE_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: A worker hands on its pieces in batches of about so many bytes.
 BATCH_BYTES = 32 << 20
 
@@ -42,30 +47,69 @@ def words(text: str) -> list[str]:
 
 
 class WordTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids, word by word."""
+    """Encodes texts to little-endian unsigned 32-bit ids, word by word.
 
-    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
+    ``parts`` is the pattern by which a byte-level tokenizer splits lower-cased
+    words further, as ``word_bpe_49k.json`` does. Words in Latin letters are
+    then split here, so that "Word," and "word" share the ids of "word".
+    """
+
+    def __init__(self, definition: str, parts: str | None = None,
+                 cached_words: int = CACHED_WORDS):
+        import regex
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[str, bytes] = {}
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._split = regex.compile(parts).findall if parts else None
+        if parts:  # encodes parts that are normalised and split already
+            whole = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False,
+                     "use_regex": False}
+            self._model = Tokenizer.from_str(json.dumps(json.loads(definition) | {
+                "normalizer": None, "pre_tokenizer": whole, "added_tokens": []}))
+        self._words: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
         self._most = cached_words
 
+    def _split_plain(self, word: str) -> list[str] | None:
+        """The parts of a word in Latin letters; None if only the tokenizer may split it."""
+        if max(word) >= "\u0250" or "\u0130" in word:  # others' lower case may depend on neighbours
+            return None
+        if not word.isascii():
+            word = normalize("NFC", word)
+        if word.isalpha():
+            return [word.lower()]
+        if word[:-1].isalpha() and word[-1] in ".,":
+            return [word[:-1].lower(), word[-1]]
+        return None if any(s in word for s in self._special) else self._split(word.lower())
+
     def encode(self, text: str) -> bytes:
-        parts = words(text)
-        known = self._ids
-        new = [w for w in dict.fromkeys(parts) if w not in known]
+        listed, known = words(text), self._words
+        if len(known) > self._most:
+            known.clear()
+        if len(self._parts) > self._most:
+            self._parts.clear()
+        new = [w for w in dict.fromkeys(listed) if w not in known]
+        if new and self._split:
+            split = [(w, self._split_plain(w)) for w in new]
+            parts = {p for _, ps in split if ps for p in ps if p not in self._parts}
+            self._learn(self._model, self._parts, list(parts))
+            for w, ps in split:
+                if ps:
+                    known[w] = b"".join([self._parts[p] for p in ps])
+            new = [w for w, ps in split if not ps]
+        self._learn(self._tokenizer, known, new)
+        return b"".join([known[w] for w in listed])
+
+    @staticmethod
+    def _learn(tokenizer, known: dict[str, bytes], new: list[str]) -> None:
         if new:
-            if len(known) + len(new) > self._most:
-                known.clear()
-                new = list(dict.fromkeys(parts))
-            for w, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = b"".join(i.to_bytes(4, "little") for i in e.ids)
-        return b"".join(map(known.__getitem__, parts))
+            for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[w] = array("I", e.ids).tobytes()
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = 4096,
-                 end_id: int = 1) -> DataFrame:
+                 end_id: int = 1, parts: str | None = None) -> DataFrame:
     """Tokenize ``text`` and cut what is longer than ``capacity`` tokens.
 
     Each document's ids end with ``end_id``. Returns one row per piece:
@@ -76,7 +120,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 4096,
     ``doc_id`` stays null, and other columns are left out.
 
     ``definition`` is the text of a ``tokenizers`` file whose tokenizer splits
-    at white space.
+    at white space, and ``parts`` how it splits words (:class:`WordTokenizer`).
     """
     schema = StructType([
         StructField("doc_id", docs.schema["doc_id"].dataType), StructField("piece", IntegerType()),
@@ -86,7 +130,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 4096,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        tokenizer = WordTokenizer(definition)
+        tokenizer = WordTokenizer(definition, parts)
         for batch in batches:
             keys, out, held = batch.column(0), [], 0
 
