@@ -80,8 +80,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     also lists disguised finds.
     """
     found = personal_data(read_table(spark, tables_dir, "documents"))
-    counts = {f"n_{k}": F.size(F.filter("plain", lambda s, k=k: s["kind"] == k)).cast("long")
-              for k in KINDS}
-    return found.select("doc_id", *[c.alias(n) for n, c in counts.items()],
+    kinds = F.transform("plain", lambda s: s["kind"])
+    counts = [(F.size("plain") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}")
+              for k in KINDS]
+    return found.select("doc_id", *counts,
                         F.sha2(_listed(F.col("plain")), 256).alias("base_sha256"),
                         _listed(F.concat("plain", "disguised")).alias("spans"))
