@@ -152,19 +152,22 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     return found
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
+def personal_data(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     """Find personal data in every ``text``.
 
     Returns ``doc_id`` and two arrays of ``(start, end, kind)`` in order of start:
     ``plain``, what stands in the text as it is, and ``disguised``, what its plain
     form adds; the two never overlap. Offsets are code points, ends exclusive. Null
-    and empty texts hold nothing, repeated rows stay, and other columns are left out.
+    and empty texts hold nothing, repeated rows stay, and other columns are left out;
+    with ``keep_text`` the text stays.
     """
     spans = ArrayType(StructType([StructField("start", IntegerType()),
                                   StructField("end", IntegerType()),
                                   StructField("kind", StringType())]))
     schema = StructType([docs.schema["doc_id"], StructField("plain", spans),
                          StructField("disguised", spans)])
+    if keep_text:
+        schema = schema.add("text", StringType())
     arrow = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +179,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                 plain.append([s._asdict() for s in found])
                 disguised.append([s._asdict() for s in disguised_spans(text, found)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(plain, arrow), pa.array(disguised, arrow)],
-                names=schema.names)
+                [batch.column(0), pa.array(plain, arrow), pa.array(disguised, arrow),
+                 *([batch.column(1)] if keep_text else [])], names=schema.names)
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(find, schema)

@@ -17,6 +17,7 @@ from recordflow.llm.packing import pack_documents
 from recordflow.llm.pii import KINDS, personal_data
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
+from recordflow.llm.token_counts import recount_tokens
 from recordflow.llm.tokens import WORD_BPE_PARTS, token_pieces, tokenizer_json
 from recordflow.sources.tables import read_table
 
@@ -86,3 +87,24 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(_listed(F.col("plain")), 256).alias("base_sha256"),
                         _listed(F.concat("plain", "disguised")).alias("spans"))
+
+
+def token_counts_after_redaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's token count before and after its personal data is masked."""
+    found = personal_data(read_table(spark, tables_dir, "documents"), keep_text=True)
+    masks = F.transform(F.concat("plain", "disguised"), lambda s: F.struct(
+        s["start"], s["end"], F.concat(F.lit("["), s["kind"], F.lit("]")).alias("text")))
+    def merge(merged: Column, mask: Column) -> Column:
+        """Finds that overlap, such as a phone number within a card number, get one mask."""
+        last, n = F.get(merged, F.size(merged) - 1), F.size(merged)
+        longer = F.struct(last["start"].alias("start"),
+                          F.greatest(last["end"], mask["end"]).alias("end"), last["text"].alias("text"))
+        return F.when((n > 0) & (mask["start"] < last["end"]),
+                      F.concat(F.slice(merged, 1, n - 1), F.array(longer))).otherwise(
+            F.concat(merged, F.array(mask)))
+
+    none = F.array().cast("array<struct<start:int,end:int,text:string>>")
+    apart = F.aggregate(F.array_sort(masks), none, merge)
+    return recount_tokens(found.select("doc_id", "text", apart.alias("edits")),
+                          tokenizer_json("word_bpe_49k.json"), WORD_BPE_PARTS).select(
+        "doc_id", "tokens_before", "tokens_after", "encoded_chars")
