@@ -71,11 +71,14 @@ def pieces(html: str) -> Iterator[Piece]:
     def here() -> str:
         return "hidden" if within[":hidden"] else "aside" if within[":aside"] else "text"
 
+    def words_here() -> str:
+        return "link" if within["a"] and here() == "text" else here()
+
     while at < end:
         tag = _TAG.search(html, at)
         start = tag.start() if tag else end
         if start > at:
-            yield Piece(here(), html[at:start], block, any(within[e] for e in LABELS))
+            yield Piece(words_here(), html[at:start], block, any(within[e] for e in LABELS))
         if not tag:
             return
         at = tag.end()
@@ -83,7 +86,7 @@ def pieces(html: str) -> Iterator[Piece]:
         if not name:
             continue
         if name == "br":
-            yield Piece(here(), "\n", block, any(within[e] for e in LABELS))
+            yield Piece(words_here(), "\n", block, any(within[e] for e in LABELS))
         elif name not in INLINE:
             block += 1
         if tag[1]:
@@ -114,9 +117,11 @@ def counted_pieces(html: str) -> dict[tuple[str, bool], int]:
 
 
 #: Where no page labels its content: a word counts for the text and a tag against it. Words that
-#: stand aside weigh nothing, so that an advert amid an article doesn't cut it in two.
-START = {"text": 1.0, "aside": 0.0, "hidden": 0.0, "text:inline": -0.1, "text:block": -1.0,
-         "aside:inline": -1.0, "aside:block": -2.0, "hidden:inline": -1.0, "hidden:block": -2.0}
+#: stand aside weigh nothing, so that an advert amid an article doesn't cut it in two, and so do
+#: linked words, of which menus consist.
+START = {"text": 1.0, "link": 0.0, "aside": 0.0, "hidden": 0.0, "text:inline": -0.05,
+         "text:block": -0.4, "aside:inline": -0.4, "aside:block": -0.8, "hidden:inline": -0.4,
+         "hidden:block": -0.8}
 
 
 def learn_weights(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
@@ -138,7 +143,7 @@ def learn_weights(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
     labelled = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     sums = {(r["kind"], r["inside"]): r["n"] for r in
             labelled.limit(most_pages).mapInArrow(count, "kind string, inside boolean, n long")
-            .groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()}  # 18 rows at most
+            .groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()}  # 20 rows at most
     if not sums:
         return dict(START)
     odds = {k: math.log((sums.get((k, True), 0) + 0.5) / (sums.get((k, False), 0) + 0.5))
@@ -160,7 +165,7 @@ def main_text(html: str, weights: dict[str, float]) -> str:
             best, first, last = total, start, k + 1
     blocks: dict[int, list[str]] = {}
     for p in listed[first:last]:
-        if p.text is not None and p.kind == "text":
+        if p.text is not None and p.kind in ("text", "link"):
             blocks.setdefault(p.block, []).append(p.text)
     lines = (" ".join(unescape("".join(b)).split()) for b in blocks.values())
     return "\n\n".join(line for line in lines if line)
