@@ -7,31 +7,43 @@ import weakref
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a side that may be broadcast. Dimension tables
+# Upper bound on the bytes of a side that may be broadcast. Dimension tables
 # (mapping rules, sources, checkpoints) sit far below it; anything larger is
 # left to a shuffle join chosen by Catalyst and AQE.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 _CHECKED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` takes at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the join falls back to a sort-merge or shuffled hash join.
-    A DataFrame this function already returned is passed through without a
-    second check.
+    The size is that of the rows as JSON text plus 32 bytes each, which is
+    close to what they take in memory. A larger side is returned unhinted, so
+    the join falls back to a sort-merge or shuffled hash join, whose hot keys
+    adaptive execution splits. A DataFrame this function already returned is
+    passed through without a second check.
     """
     if df in _CHECKED:
         return df
-    n = df.limit(max_rows + 1).count()
-    out = F.broadcast(df) if n <= max_rows else df
+    row = F.length(F.to_json(F.struct(*df.columns))) + 32
+    size = df.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
+    out = F.broadcast(df) if size <= max_bytes else df
     _CHECKED.add(out)
     return out
 
 
+def row_fingerprint(columns: list[Column]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row; which columns are null counts too.
+
+    Spark's hash passes over nulls, so a value would hash alike in whichever
+    of two columns it stands.
+    """
+    nulls = [c.isNull() for c in columns]
+    return F.xxhash64(*columns, *nulls), F.xxhash64(F.lit("second"), *nulls, *columns)
+
+
 def sorted_entries(attrs: Column) -> Column:
     """The map's entries sorted by key: a comparable stand-in for the map."""
     return F.array_sort(F.map_entries(attrs))

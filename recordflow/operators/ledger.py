@@ -2,7 +2,7 @@
 
 The ledger holds failure metadata only, never the record payload. A null
 ``record_offset`` marks a source-level failure. Ids of new ledger rows are a
-hash of their natural key, so writing the same failure twice yields the same
+hash of the whole outcome, so writing the same failure twice yields the same
 row and reruns stay idempotent.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators._util import with_scalars
+from recordflow.operators._util import row_fingerprint, with_scalars
+from recordflow.session import fresh_path
+from recordflow.sources.tables import store
 
 PAIR = ["source_key", "record_offset"]
 
@@ -32,16 +34,17 @@ def record_identifier(attrs: Column, keys=("legal_name", "name", "id")) -> Colum
 def dead_letter(outcomes: DataFrame) -> DataFrame:
     """One unresolved ledger row per distinct failed outcome.
 
-    ``id`` hashes the outcome's columns, so a repeated failure maps to the
-    same ledger row.
+    ``id`` is a 128-bit hash of the outcome's columns as hex digits, so a
+    repeated failure maps to the same ledger row and no other does.
     """
     return ledger_rows(outcomes.filter(~F.col("saved")).dropDuplicates())
 
 
 def ledger_rows(failed: DataFrame) -> DataFrame:
     """Ledger rows of failed outcomes that are already distinct."""
+    halves = [F.lpad(F.hex(h), 16, "0") for h in row_fingerprint([F.col(c) for c in failed.columns])]
     return failed.select(
-        F.xxhash64(*[F.col(c) for c in failed.columns]).alias("id"),
+        F.lower(F.concat(*halves)).alias("id"),
         "run_id", "source_key", "record_offset", "record_identifier",
         failure_reason(F.col("message"), F.col("cause")).alias("error_reason"),
         F.lit(False).alias("resolved"),
@@ -67,23 +70,21 @@ def page_errors(errors: DataFrame, limit: int | None = None, offset: int | None
                 **filters) -> DataFrame:
     """One page of the filtered ledger in id order, with the total of all matches.
 
-    Only the page's rows are sorted on one task: Spark keeps the top
-    ``offset + limit`` rows per partition before merging them. Without a
-    limit the whole remainder is returned in a distributed sort.
+    For a first page Spark keeps the top ``limit`` rows per partition before it
+    merges them. Later pages, and a remainder without limit, are numbered in a
+    distributed sort, so no task grows with the offset.
     """
     matches = filter_errors(errors, **filters)
     total = matches.agg(F.count(F.lit(1)).alias("total"))
     skip = max(int(offset or 0), 0)
-    ordered = matches.orderBy("id")
-    if limit is not None:
-        page = ordered.limit(skip + max(int(limit), 0))
-        w = Window.orderBy("id")
-        numbered = page.withColumn("position", F.row_number().over(w).cast("long"))
-        numbered = numbered.filter(F.col("position") > skip)
+    if limit is not None and not skip:
+        page = matches.orderBy("id").limit(max(int(limit), 0))
+        numbered = page.withColumn(
+            "position", F.row_number().over(Window.orderBy("id")).cast("long"))
     else:
-        # The remainder has no bound, so positions come from a distributed
-        # ordering: earlier rows are counted per partition, not collected.
         numbered = _positions_by(matches, ["id"]).filter(F.col("position") > skip)
+        if limit is not None:
+            numbered = numbered.filter(F.col("position") <= skip + max(int(limit), 0))
     return with_scalars(numbered, total)
 
 
@@ -95,7 +96,7 @@ def settle_errors(errors: DataFrame, outcomes: DataFrame) -> DataFrame:
     the row and keeps its reason; failed rewrites the reason and keeps the
     resolved flag. No later outcome changes nothing; no row is added.
     """
-    o = outcomes.dropDuplicates().select(
+    o = outcomes.select(  # repeats don't change which outcome is the latest
         *PAIR, F.col("ts").alias("__ts"), F.col("saved").alias("__saved"),
         failure_reason(F.col("message"), F.col("cause")).alias("__reason"))
     keyed = errors.filter(F.col("record_offset").isNotNull()).select("id", *PAIR, "created_at")
@@ -160,19 +161,26 @@ def select_replay_batch(errors: DataFrame, run_id: int | None = None,
 
 
 def _positions_by(df: DataFrame, order: list[str]) -> DataFrame:
-    """1-based position in ``order`` order via range partitioning (no global window)."""
-    parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    local = parts.withColumn("__pid", F.spark_partition_id()) \
-        .withColumn("__mono", F.monotonically_increasing_id())
-    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mono").alias("__first"))
+    """1-based position in ``order`` order via range partitioning (no global window).
+
+    The sorted rows are stored before they are counted: range bounds are
+    sampled anew, and partitions merged anew, each time a plan runs, so counts
+    and rows must come from the same copy.
+    """
+    ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+               .withColumn("__mono", F.monotonically_increasing_id()))
+    # The upper 31 bits of the id are the partition, the lower 33 the place in it.
+    local = (store(ordered, fresh_path(df.sparkSession, "ordered"))
+             .withColumn("__pid", F.shiftright("__mono", 33)))
+    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    before = counts.select("__pid", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__before"))
     # ``before`` has one row per partition, so this broadcast is bounded by the
     # partition count, not by the data.
-    return (local.join(F.broadcast(before.select("__pid", "__before", "__first")), "__pid")
-            .withColumn("position", (F.col("__before") + F.col("__mono") - F.col("__first") + 1)
-                        .cast("long"))
-            .drop("__pid", "__mono", "__before", "__first"))
+    place = F.col("__mono").bitwiseAND(F.lit((1 << 33) - 1))
+    return (local.join(F.broadcast(before), "__pid")
+            .withColumn("position", (F.col("__before") + place + 1).cast("long"))
+            .drop("__pid", "__mono", "__before"))
 
 
 def replay_summary(matched: DataFrame, outcomes: DataFrame, block_size: int = 20) -> DataFrame:

@@ -144,9 +144,9 @@ def usable_mappings(mappings: DataFrame, on_invalid: str = "quarantine",
     bad = mappings.filter(F.col("destination_field").isNotNull()
                           & ~F.col("destination_field").isin(list(target_fields)))
     if on_invalid == "fail":
-        if bad.limit(1).count() > 0:
-            sample = [r.destination_field for r in bad.select("destination_field").distinct().limit(5).collect()]
-            raise InvalidMappingError(f"destinations outside the target schema: {sample}")
+        refused = sorted(r[0] for r in bad.select("destination_field").distinct().collect())
+        if refused:
+            raise InvalidMappingError(f"destinations outside the target schema: {refused}")
         return mappings, bad
     good = mappings.filter(F.col("destination_field").isNull()
                            | F.col("destination_field").isin(list(target_fields)))

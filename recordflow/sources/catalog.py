@@ -26,7 +26,7 @@ def _country_keys(body):
 
 
 def _usable(listings: DataFrame) -> DataFrame:
-    top_is_object = F.ltrim(F.col("body")).startswith("{") & F.json_object_keys("body").isNotNull()
+    top_is_object = F.json_object_keys("body").isNotNull()
     return (listings
             .filter((F.col("http_status") == 200) & F.col("body").isNotNull() & top_is_object)
             .withColumn("__keys", _country_keys(F.col("body")))

@@ -47,7 +47,7 @@ def http_fetch(get_page: Callable[[str, int, int], tuple[int, str | None, str |
                 try:
                     status, body, error = get_page(r.source_key, int(r.page_offset), int(r.page_limit))
                 except Exception as exc:  # the page fails, the scan goes on
-                    status, body, error = 0, None, f"source request failed: {exc}"[:500]
+                    status, body, error = 0, None, f"source request failed: {exc}"
                 rows.append((r.source_key, int(r.page_offset), int(r.page_limit),
                              datetime.now(timezone.utc), int(status), body, error))
             yield pd.DataFrame(rows, columns=["source_key", "page_offset", "page_limit",
