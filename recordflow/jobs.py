@@ -341,10 +341,16 @@ def source_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _outcomes(spark, tables_dir), _errors(spark, tables_dir))
 
 
-def advance_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = feed.feed_pages_for_progress(_pages(spark, tables_dir))
-    return pg.advance_checkpoints(_checkpoints(spark, tables_dir), _outcomes(spark, tables_dir),
-                                  pages, _parents(spark, tables_dir))
+def advance_checkpoints(spark: SparkSession, tables_dir: str,
+                        run_id: int | None = None) -> DataFrame:
+    """Every checkpoint, those of one run (default: the newest) moved past what it attempted."""
+    checkpoints = _checkpoints(spark, tables_dir)
+    if run_id is None:
+        run_id = checkpoints.agg(F.max("run_id")).first()[0]
+    pages = store(feed.feed_pages_for_progress(_pages(spark, tables_dir)),
+                  fresh_path(spark, "feed-progress"))
+    return pg.advance_checkpoints(checkpoints, _outcomes(spark, tables_dir), pages,
+                                  _parents(spark, tables_dir), run_id=run_id)
 
 
 # -- acknowledgements and ledger ------------------------------------------------------
@@ -535,11 +541,11 @@ def deliver_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcome with the reason; contactable ones are written and saved. The
     cleansed records are stored once and both sides read them.
     """
-    mappings = _mappings(spark, tables_dir)
-    good, _ = mp.usable_mappings(mappings)
+    good, refused_mappings = mp.usable_mappings(_mappings(spark, tables_dir))
     current = rc.current_records(_records(spark, tables_dir))
     paged = delivery.with_pages(delivery.identify(current), 50)
     out = fresh_path(spark, "delivery")
+    store(refused_mappings, out + "/refused_mappings")
     flagged = store(rc.quarantine_reason(rc.sanitize_records(paged), good), out + "/flagged")
     rules = broadcast_if_small(mp.mapping_rules(good))
     targets = store(mp.map_contactable(flagged.filter(F.col("reason").isNull()).drop("reason"),
@@ -558,7 +564,8 @@ def deliver_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _replay(spark: SparkSession, tables_dir: str):
     return replay.run_replay(spark, _errors(spark, tables_dir), _records(spark, tables_dir),
-                             _mappings(spark, tables_dir), fresh_path(spark, "replay"),
+                             _mappings(spark, tables_dir), _parents(spark, tables_dir),
+                             fresh_path(spark, "replay"),
                              run_id=_next_run_id(spark, tables_dir))
 
 
@@ -572,6 +579,11 @@ def replay_failed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay(spark, tables_dir).ledger
 
 
+def replay_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every unresolved error; the parents whose totals its saves raised."""
+    return _replay(spark, tables_dir).raised
+
+
 def replay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one bulk replay over every unresolved error."""
     return _replay(spark, tables_dir).summary

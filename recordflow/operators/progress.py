@@ -84,10 +84,10 @@ def page_attempts(pages: DataFrame, outcomes: DataFrame, checkpoints: DataFrame)
 
     ``pages`` holds ``(source_key, page_offset, row_count)``; a record counts
     as attempted when the checkpoint's run has an outcome for it, saved or
-    failed. Only pages at or past each checkpoint's ``last_offset`` are
+    failed. Only pages that reach past each checkpoint's ``last_offset`` are
     expanded to their record offsets, and those are matched by an equi-join
     on ``(run, source, offset)``, which spreads a hot source over many tasks.
-    The checkpoints (one row per run and source) are the broadcast side, so
+    The checkpoints (one row per source of a run) are the broadcast side, so
     the pages are never shuffled by source.
     """
     attempted = (outcomes.filter(F.col("record_offset").isNotNull())
@@ -96,58 +96,75 @@ def page_attempts(pages: DataFrame, outcomes: DataFrame, checkpoints: DataFrame)
     cps = broadcast_if_small(checkpoints.select(
         F.col("id").alias("__cp"), "run_id", F.col("source_key").alias("__src"),
         F.col("last_offset").alias("__from")))
+    page_end = F.col("page_offset") + F.col("row_count")
     ahead = pages.join(cps, (pages["source_key"] == F.col("__src"))
-                       & (pages["page_offset"] >= F.col("__from")), "inner")
-    offsets = F.when(F.col("row_count") > 0,
-                     F.sequence(F.col("page_offset"), F.col("page_offset") + F.col("row_count") - 1))
+                       & ((page_end > F.col("__from")) | (F.col("page_offset") >= F.col("__from"))),
+                       "inner")
+    first = F.greatest("page_offset", "__from")
+    offsets = F.when(page_end > first, F.sequence(first, page_end - 1))
     expected = ahead.select("__cp", "run_id", "source_key", "page_offset", "row_count",
+                            F.greatest(page_end - first, F.lit(0)).alias("__due"),
                             F.explode_outer(offsets).alias("record_offset"))
     return (expected.join(attempted, ["run_id", "source_key", "record_offset"], "left")
-            .groupBy("__cp", "page_offset", "row_count")
+            .groupBy("__cp", "source_key", "page_offset", "row_count", "__due")
             .agg(F.count("__hit").alias("attempted"))
-            .withColumn("complete", F.col("attempted") >= F.col("row_count")))
+            .withColumn("complete", F.col("attempted") >= F.col("__due")).drop("__due"))
 
 
 def advance_checkpoints(checkpoints: DataFrame, outcomes: DataFrame, pages: DataFrame,
-                        parents: DataFrame | None = None, now=None) -> DataFrame:
+                        parents: DataFrame | None = None, now=None,
+                        run_id: int | None = None) -> DataFrame:
     """Move each checkpoint past the unbroken run of fully attempted pages.
 
-    For every checkpoint row, pages of its source at or past ``last_offset``
-    are taken in order; the new offset is the first page that was not fully
-    attempted in the checkpoint's run, or the end of the last page when all
-    were. A source-level failure in the run marks it ``failed``; reaching the
-    feed's final short page marks it ``completed``; otherwise it stays
-    ``running``. The parent id is filled from ``parents`` when missing.
+    Starting from the page that holds ``last_offset``, a checkpoint moves on
+    from page to page and stops at the first that was not fully attempted in
+    its run, or where the next page is missing because it failed or was never
+    read: what lies behind a hole is read again rather than skipped.
+    ``pages`` holds the successful pages, each once.
+
+    A source-level failure in the run marks a checkpoint ``failed``, reaching
+    the feed's final short page ``completed``, any other move ``running``; one
+    that doesn't move keeps its status. With ``run_id`` only that run's
+    checkpoints change. The parent id is filled from ``parents`` when missing.
     """
-    done = page_attempts(pages, outcomes, checkpoints)
-    last_page = pages.groupBy("source_key").agg(
-        F.max_by(F.struct("page_offset", "row_count", "is_last"), "page_offset").alias("__lp"))
-    per_cp = done.groupBy(F.col("__cp").alias("id")).agg(
-        F.min(F.when(~F.col("complete"), F.col("page_offset"))).alias("__gap"),
-        F.max(F.when(F.col("complete"), F.col("page_offset") + F.col("row_count")))
-        .alias("__end"))
+    mine = F.lit(True) if run_id is None else F.col("run_id") == F.lit(run_id)
+    page_end = (F.col("page_offset") + F.col("row_count")).alias("__end")
+    starts = pages.select("source_key", F.col("page_offset").alias("__end"),
+                          F.lit(True).alias("__next")).distinct()
+    ends = (pages.select("source_key", "page_offset", "is_last", page_end)
+            .join(starts, ["source_key", "__end"], "left"))
+    done = page_attempts(pages, outcomes, checkpoints.filter(mine))
+    # A checkpoint may stop before an incomplete page and after one without successor.
+    stop = (F.when(~F.col("complete"), F.col("page_offset"))
+            .when(F.col("is_last") | F.col("__next").isNull(), F.col("__end")))
+    per_cp = (done.join(ends, ["source_key", "page_offset"], "inner")
+              .groupBy(F.col("__cp").alias("id"))
+              .agg(F.min(stop).alias("__stop"), F.min("page_offset").alias("__first")))
+    feed_end = ends.filter("is_last").groupBy("source_key").agg(F.min("__end").alias("__feed_end"))
     src_fail = (outcomes.filter(F.col("record_offset").isNull() & ~F.col("saved"))
                 .select("run_id", "source_key").distinct().withColumn("__failed", F.lit(True)))
     # Every side here has one row per checkpoint, source or failed (run,
     # source): small joins that Spark plans on its own.
     out = (checkpoints.join(per_cp, "id", "left")
-           .join(last_page, "source_key", "left")
+           .join(feed_end, "source_key", "left")
            .join(src_fail, ["run_id", "source_key"], "left"))
-    new_offset = F.greatest(F.col("last_offset"),
-                            F.coalesce(F.col("__gap"), F.col("__end"), F.col("last_offset")))
-    reached_end = (F.col("__gap").isNull() & F.col("__lp.is_last")
-                   & (new_offset >= F.col("__lp.page_offset") + F.col("__lp.row_count")))
-    status = (F.when(F.col("__failed"), F.lit("failed"))
-              .when(reached_end, F.lit("completed"))
-              .otherwise(F.lit("running")))
+    here = F.col("last_offset")
+    new_offset = F.when(F.col("__first") <= here, F.greatest(here, F.col("__stop"))).otherwise(here)
+    status = (F.when(~mine, F.col("status"))
+              .when(F.col("__failed"), F.lit("failed"))
+              .when((new_offset > here) & (new_offset >= F.col("__feed_end")), F.lit("completed"))
+              .when(new_offset > here, F.lit("running"))
+              .otherwise(F.col("status")))
     parent = F.col("parent_id")
     if parents is not None:
         first_parent = parents.groupBy("source_key").agg(F.min("parent_id").alias("__parent"))
         out = out.join(broadcast_if_small(first_parent), "source_key", "left")
-        parent = F.coalesce(F.col("parent_id"), F.col("__parent"))
-    updated = F.lit(now).cast("timestamp") if now is not None else F.col("updated_at")
+        parent = F.when(mine, F.coalesce("parent_id", "__parent")).otherwise(F.col("parent_id"))
+    updated = F.col("updated_at")
+    if now is not None:
+        updated = F.when(mine, F.lit(now).cast("timestamp")).otherwise(updated)
     return out.select("id", "run_id", "source_key", parent.alias("parent_id"),
-                      F.col("last_offset").alias("previous_offset"),
+                      here.alias("previous_offset"),
                       new_offset.cast("long").alias("last_offset"), status.alias("status"),
                       updated.alias("updated_at"))
 

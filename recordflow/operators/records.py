@@ -73,12 +73,17 @@ def sanitize_columns(df: DataFrame, cols: Iterable[str] | None = None) -> DataFr
     return df.select(*out)
 
 
+def attrs_digest(attrs: Column) -> Column:
+    """A 64-bit hash of a record's attributes, whatever their order."""
+    return F.xxhash64(F.to_json(sorted_entries(attrs), {"ignoreNullFields": "false"}))
+
+
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One current row per ``(source_key, record_offset)``.
 
     The row with the latest ``fetched_at`` wins; among rows fetched at the
-    same instant the one with the greatest sorted entries wins, so the choice
-    is deterministic. ``copies`` counts the input rows of the pair and
+    same instant the one with the greatest :func:`attrs_digest` wins, so the
+    choice is deterministic and no second copy of ``attrs`` is shuffled. ``copies`` counts the input rows of the pair and
     ``changed`` says whether their ``attrs`` differ.
 
     A window keyed by the record key does this with one exchange and one
@@ -86,13 +91,12 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     aggregation and sort every partition twice. The key holds the offset, so
     a hot source still spreads over all tasks.
     """
-    entries = sorted_entries(F.col("attrs"))
     key = Window.partitionBy("source_key", "record_offset")
-    ranked = key.orderBy(F.col("fetched_at").desc(), F.col("__entries").desc())
-    return (records.withColumn("__entries", entries)
+    ranked = key.orderBy(F.col("fetched_at").desc(), F.col("__digest").desc())
+    return (records.withColumn("__digest", attrs_digest(F.col("attrs")))
             .withColumn("__rank", F.row_number().over(ranked))
             .withColumn("copies", F.count(F.lit(1)).over(key))
-            .withColumn("changed", F.min("__entries").over(key) != F.max("__entries").over(key))
+            .withColumn("changed", F.min("__digest").over(key) != F.max("__digest").over(key))
             .filter(F.col("__rank") == 1)
             .select("source_key", "record_offset", "fetched_at", "attrs", "copies", "changed"))
 

@@ -4,11 +4,10 @@ Two sinks are supported:
 
 * a **table sink**: records are written as Parquet partitioned by source, in
   one folder per run, keyed by ``(source_key, record_offset)``. A rerun of
-  the same run overwrites its own partitions, so it never writes a record
-  twice. Every written record is saved; records refused before the write
+  the same run overwrites its folder, so it never writes a record twice. Every written record is saved; records refused before the write
   (nothing mapped, a refused destination) fail with their reason.
 * a **send function** for an external target: ``send(pdf) -> pdf`` receives
-  a pandas batch of target records and returns, for each, ``saved``,
+  a few target records as pandas rows and returns, for each, ``saved``,
   ``target_id``, ``message`` and ``cause``. It runs inside ``mapInPandas``, so
   batches go out from every executor in parallel and a rejected record
   never stops the others. Its outcomes are written once and read back, so
@@ -65,8 +64,9 @@ def deliver_to_table(spark: SparkSession, targets: DataFrame, out_dir: str, run_
     """
     path = f"{out_dir}/target/run_id={run_id}"
     fields = [c for c in targets.columns if c not in ("page_no", "record_identifier")]
+    # The run's folder is replaced whole: a source that has no targets any more keeps none.
     (targets.select(*fields).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("source_key").parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy("source_key").parquet(path))
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     return (targets
             .select(F.lit(run_id).cast("long").alias("run_id"), "source_key", "record_offset",
@@ -77,34 +77,47 @@ def deliver_to_table(spark: SparkSession, targets: DataFrame, out_dir: str, run_
 
 
 def deliver_with_send(targets: DataFrame, send: Callable[[pd.DataFrame], pd.DataFrame],
-                      run_id: int, now=None) -> DataFrame:
-    """Send target records through ``send`` batch by batch; one outcome per record.
+                      run_id: int, now=None, batch_rows: int = 1) -> DataFrame:
+    """Send target records through ``send``; exactly one outcome per record.
 
-    A batch that raises marks its records failed with the error as cause,
-    so one bad batch stops nothing else.
+    ``send`` gets ``batch_rows`` records at a time. A call that raises marks
+    just these failed, with the error as cause, and a record that an answer
+    leaves out is failed too. With more than one row a call, records accepted
+    before the error count as failed with the rest.
     """
     fields = ["source_key", "record_offset", *[f for f in TARGET_FIELDS if f in targets.columns]]
     if "parent_id" in targets.columns:
         fields.append("parent_id")
+    answer = ["source_key", "record_offset", "saved", "target_id", "message", "cause"]
 
     def run(batches):
         for pdf in batches:
-            try:
-                res = send(pdf)
-                yield res[["source_key", "record_offset", "saved", "target_id", "message", "cause"]]
-            except Exception as exc:  # a failed request fails its records only
-                yield pd.DataFrame({
-                    "source_key": pdf["source_key"], "record_offset": pdf["record_offset"],
-                    "saved": False, "target_id": None,
-                    "message": "Target request failed", "cause": str(exc)[:500]})
-
-    results = targets.select(*fields).mapInPandas(run, SEND_RESULT_SCHEMA)
+            for at in range(0, len(pdf), batch_rows):
+                part = pdf.iloc[at:at + batch_rows].reset_index(drop=True)
+                try:
+                    got = send(part)[answer]
+                    if len(got):
+                        yield got
+                except Exception as exc:  # a failed request fails its records only
+                    yield pd.DataFrame({
+                        "source_key": part["source_key"], "record_offset": part["record_offset"],
+                        "saved": False, "target_id": None,
+                        "message": "Target request failed", "cause": str(exc)})
+
+    # Of several answers to one record, a saved one counts.
+    key = ["source_key", "record_offset"]
+    results = (targets.select(*fields).mapInPandas(run, SEND_RESULT_SCHEMA)
+               .withColumn("saved", F.coalesce("saved", F.lit(False))).groupBy(*key)
+               .agg(F.max_by(F.struct("saved", "target_id", "message", "cause"),
+                             F.struct("saved", "target_id")).alias("r")))
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    keys = targets.select("source_key", "record_offset", "page_no", "record_identifier")
-    return (results.join(keys, ["source_key", "record_offset"], "inner")
-            .select(F.lit(run_id).cast("long").alias("run_id"), "source_key", "record_offset",
-                    "page_no", "saved", "target_id", "record_identifier", "message", "cause",
-                    stamp.alias("ts")))
+    answered = F.col("r").isNotNull()
+    return (targets.select(*key, "page_no", "record_identifier").join(results, key, "left")
+            .select(F.lit(run_id).cast("long").alias("run_id"), *key, "page_no",
+                    F.coalesce("r.saved", F.lit(False)).alias("saved"), "r.target_id",
+                    "record_identifier",
+                    F.when(answered, F.col("r.message")).otherwise("No answer from the target")
+                    .alias("message"), "r.cause", stamp.alias("ts")))
 
 
 def refused_outcomes(refused: DataFrame, run_id: int, now=None) -> DataFrame:

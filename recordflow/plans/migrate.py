@@ -25,6 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ from recordflow.operators.ledger import dead_letter
 from recordflow.operators.reports import utc_day
 from recordflow.plans import deliver
 from recordflow.schema import TARGET_FIELDS
+from recordflow.session import fresh_path
 from recordflow.sources.tables import store
 
 
@@ -54,26 +56,10 @@ def migratable(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
     return catalog.select("source_key").distinct().join(mapped, "source_key", "left_semi")
 
 
-def plan_targets(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame,
-                 parents: DataFrame, catalog: DataFrame, page_size: int = 50,
-                 on_invalid: str = "quarantine") -> tuple[DataFrame, DataFrame]:
-    """Target records this run sends, and the attached parent of every source.
-
-    Targets carry ``parent_id``, ``page_no`` (counted from the source's
-    checkpoint) and the raw ``record_identifier`` besides the 20 fields.
-    """
-    attached = pg.attach_parents(records.select("source_key").distinct(), parents)
-    targets, _starts, _ends = _plan(records, mappings, checkpoints, attached, catalog,
-                                    page_size, on_invalid)
-    return targets, attached
-
-
 def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, attached: DataFrame,
-          catalog: DataFrame, page_size: int, on_invalid: str,
-          source_ends: DataFrame | None = None):
-    good, _refused = mp.usable_mappings(mappings, on_invalid)
-    rules = broadcast_if_small(mp.mapping_rules(good))
-    allowed = broadcast_if_small(migratable(catalog, good))
+          catalog: DataFrame, page_size: int, source_ends: DataFrame):
+    rules = broadcast_if_small(mp.mapping_rules(mappings))
+    allowed = broadcast_if_small(migratable(catalog, mappings))
     starts = broadcast_if_small(pg.latest_checkpoints(checkpoints).select(
         "source_key", F.col("last_offset").alias("start_offset")))
     # Only sources the run may touch, and only offsets at or past their
@@ -89,21 +75,54 @@ def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, attac
     # Where each source's read ends: past every record the run took up,
     # delivered or not. ``source_ends`` (the end of every source's records)
     # gives it without another pass over the records.
-    if source_ends is None:
-        ends = resumed.groupBy("source_key").agg((F.max("record_offset") + 1).alias("__end"))
-    else:
-        ends = (source_ends.join(allowed, "source_key", "left_semi")
-                .join(starts, "source_key", "left")
-                .filter(F.col("__end") > F.coalesce(F.col("start_offset"), F.lit(0)))
-                .select("source_key", "__end"))
+    ends = (source_ends.join(allowed, "source_key", "left_semi")
+            .join(starts, "source_key", "left")
+            .filter(F.col("__end") > F.coalesce(F.col("start_offset"), F.lit(0)))
+            .select("source_key", "__end"))
     return targets, starts, ends
 
 
+def _send_rest(staged: DataFrame, send: Callable[[pd.DataFrame], pd.DataFrame], run_id: int, now,
+               outcomes_path: str) -> DataFrame:
+    """Outcomes of all staged records, sending those the run hasn't saved yet."""
+    spark, key = staged.sparkSession, ["source_key", "record_offset"]
+    try:
+        saved = spark.read.parquet(outcomes_path).filter("saved")
+    except AnalysisException:  # the run's first start
+        return store(deliver.deliver_with_send(staged, send, run_id, now),
+                     fresh_path(spark, "sent"))
+    # Copied, as the outcomes' folder is about to be overwritten.
+    saved = store(saved.withColumn("run_id", F.lit(run_id).cast("long")), fresh_path(spark, "saved"))
+    rest = staged.join(saved, key, "left_anti")
+    return store(deliver.deliver_with_send(rest, send, run_id, now)
+                 .unionByName(saved), fresh_path(spark, "sent"))
+
+
 def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
                   checkpoints: DataFrame, parents: DataFrame, catalog: DataFrame,
                   out_dir: str, run_id: int, now=None, page_size: int = 50,
-                  send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> MigrationResult:
-    """Run one migration and store everything it produces under ``out_dir``."""
+                  send: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                  sources: list[str] | None = None,
+                  failed_sources: DataFrame | None = None) -> MigrationResult:
+    """Run one migration and store everything it produces under ``out_dir``.
+
+    ``sources`` limits the run to some sources. ``failed_sources``
+    (``source_key``, ``message``) are those whose feed could not be read: each
+    ends ``failed`` where it stood, with a ledger row without offset, while
+    the others go on. Mappings to a field that the target lacks are left out
+    and stored in ``refused_mappings``. With ``send``, a rerun of a run sends
+    only what its stored outcomes don't show as saved.
+    """
+    mappings, refused = mp.usable_mappings(mappings)
+    store(refused, f"{out_dir}/refused_mappings/run_id={run_id}")
+    if sources is not None:
+        catalog = catalog.filter(F.col("source_key").isin(list(sources)))
+        records = records.filter(F.col("source_key").isin(list(sources)))
+    if failed_sources is not None:
+        broken = store(failed_sources.join(catalog.select("source_key").distinct(), "source_key")
+                       .groupBy("source_key").agg(F.min("message").alias("message")),
+                       f"{out_dir}/failed_sources/run_id={run_id}")
+        catalog = catalog.join(broken, "source_key", "left_anti")
     # One pass over the record keys gives every source with records and where
     # its records end; parents are settled from it and stored (one row per
     # source), so the size check before broadcasting them reads a small table.
@@ -113,20 +132,24 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
     attached = broadcast_if_small(store(pg.attach_parents(source_ends, parents),
                                         f"{out_dir}/attached/run_id={run_id}"))
     targets, starts, ends = _plan(records, mappings, checkpoints, attached, catalog,
-                                  page_size, "quarantine", source_ends)
+                                  page_size, source_ends)
     # Stage the run's targets once so delivery and book-keeping read the same rows.
     staged_path = f"{out_dir}/staged/run_id={run_id}"
     targets.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
+    outcomes_path = f"{out_dir}/outcomes/run_id={run_id}"
     if send is None:
         outcomes = deliver.deliver_to_table(spark, staged, out_dir, run_id, now)
     else:
-        outcomes = deliver.deliver_with_send(staged, send, run_id, now)
-    outcomes_path = f"{out_dir}/outcomes/run_id={run_id}"
-    outcomes.select(*[c for c in deliver.OUTCOME_COLUMNS if c != "run_id"]).write \
-        .mode("overwrite").parquet(outcomes_path)
-    stored_outcomes = spark.read.parquet(outcomes_path).withColumn(
+        outcomes = _send_rest(staged, send, run_id, now, outcomes_path)
+    if failed_sources is not None:
+        stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+        outcomes = outcomes.unionByName(broken.select(
+            F.lit(run_id).cast("long").alias("run_id"), "source_key", F.lit(False).alias("saved"),
+            "message", stamp.alias("ts")), allowMissingColumns=True)
+    stored_outcomes = store(outcomes.select(*[c for c in deliver.OUTCOME_COLUMNS if c != "run_id"]),
+                            outcomes_path).withColumn(
         "run_id", F.lit(run_id).cast("long")).select(*deliver.OUTCOME_COLUMNS)
 
     ledger_path = f"{out_dir}/ledger/run_id={run_id}"
@@ -143,6 +166,13 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
         F.greatest(F.coalesce(F.col("start_offset"), F.lit(0)), F.col("__end")).cast("long")
         .alias("last_offset"),
         F.lit("completed").alias("status"))
+    if failed_sources is not None:
+        stood = (broken.join(starts, "source_key", "left")
+                 .join(attached.select("source_key", "parent_id"), "source_key", "left"))
+        advanced = advanced.unionByName(stood.select(
+            F.lit(run_id).cast("long").alias("run_id"), "source_key", "parent_id",
+            F.coalesce("start_offset", F.lit(0)).cast("long").alias("last_offset"),
+            F.lit("failed").alias("status")))
     cps = checkpoints.filter(F.col("run_id") != run_id)
     pg.append_checkpoints(cps, advanced, now).write.mode("overwrite") \
         .parquet(f"{out_dir}/checkpoints/run_id={run_id}")

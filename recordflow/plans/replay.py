@@ -13,18 +13,27 @@ and settled in the ledger. Each error gets one label:
 
 Two errors that point at one record send it once. A changed identifier is
 reported as drift but does not block the replay.
+
+Records go out under their source's parent, as in a migration: a source
+without one gets it once a record of it is saved, and every parent's total
+grows by the records that the replay saved.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.operators import ledger as lg
 from recordflow.operators import mapping as mp
+from recordflow.operators import progress as pg
 from recordflow.operators import records as rc
+from recordflow.operators._util import broadcast_if_small
 from recordflow.plans import deliver
 from recordflow.sources.tables import store
 
@@ -37,14 +46,24 @@ class ReplayResult:
     outcomes: DataFrame
     ledger: DataFrame
     summary: DataFrame
+    parents: DataFrame
+    raised: DataFrame
 
 
 def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappings: DataFrame,
-               out_dir: str, run_id: int, now=None, error_ids: list[int] | None = None,
-               block_size: int = 20) -> ReplayResult:
-    """Replay unresolved errors (or the given ids) and store labels, outcomes and ledger."""
+               parents: DataFrame, out_dir: str, run_id: int, now=None,
+               error_ids: list | None = None, block_size: int = 20,
+               send: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> ReplayResult:
+    """Replay unresolved errors (or the given ids) and store everything under ``out_dir``.
+
+    Records go to a table sink, or through ``send`` to an external target (see
+    :mod:`recordflow.plans.deliver`). ``parents`` of the result is the parent
+    table with its new totals, and ``raised`` has a row for each source with a
+    saved record: its parent, whether that was ``created``, what was ``added``
+    and the new ``results_count``.
+    """
     if error_ids is not None:
-        wanted = spark.createDataFrame([(int(i),) for i in error_ids], "id long")
+        wanted = spark.createDataFrame([(i,) for i in error_ids], StructType([errors.schema["id"]]))
         known = errors.join(wanted, "id", "left_semi")
         missing = wanted.join(errors.select("id"), "id", "left_anti").select(
             "id", F.lit(None).cast("string").alias("source_key"),
@@ -61,13 +80,20 @@ def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappi
     current = rc.current_records(records.join(pairs, PAIR, "left_semi"))
     found = current.select(*PAIR, lg.record_identifier(F.col("attrs")).alias("__now_id"))
 
-    good, _ = mp.usable_mappings(mappings)
+    good, refused_mappings = mp.usable_mappings(mappings)
+    store(refused_mappings, f"{out_dir}/refused_mappings/run_id={run_id}")
+    attached = store(pg.attach_parents(pairs.select("source_key").distinct(), parents),
+                     f"{out_dir}/attached/run_id={run_id}")
     clean = rc.sanitize_records(deliver.identify(current))
     flagged = rc.quarantine_reason(clean, good)
     ok = flagged.filter(F.col("reason").isNull()).drop("reason").withColumn("page_no", F.lit(None).cast("long"))
-    targets = store(mp.map_fields(ok, good, keep=("page_no", "record_identifier")),
-                    f"{out_dir}/staged/run_id={run_id}")
-    saved = deliver.deliver_to_table(spark, targets, out_dir, run_id, now)
+    mapped = mp.map_fields(ok, good, keep=("page_no", "record_identifier"))
+    targets = store(mapped.join(broadcast_if_small(attached.select("source_key", "parent_id")),
+                                "source_key", "left"), f"{out_dir}/staged/run_id={run_id}")
+    if send is None:
+        saved = deliver.deliver_to_table(spark, targets, out_dir, run_id, now)
+    else:
+        saved = deliver.deliver_with_send(targets, send, run_id, now)
     refused = (flagged.filter(F.col("reason").isNotNull())
                .withColumn("page_no", F.lit(None).cast("long"))
                .select(*PAIR, "page_no", "record_identifier", "reason"))
@@ -109,6 +135,9 @@ def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappi
     settled = lg.settle_errors(errors, stored.unionByName(not_found))
     settled.write.mode("overwrite").parquet(f"{out_dir}/ledger/run_id={run_id}")
 
+    raised = store(raised_totals(stored, attached), f"{out_dir}/raised/run_id={run_id}")
+    totals = store(parents_after(parents, attached, raised), f"{out_dir}/parents/run_id={run_id}")
+
     # Every unresolved error is matched (no cap), source-level ones included:
     # they are attempted and counted as skipped. The summary only counts the
     # matches, so they are not numbered here.
@@ -116,4 +145,26 @@ def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappi
         "resolved", "failed", "skipped")), block_size)
     return ReplayResult(labels=labels, outcomes=stored,
                         ledger=spark.read.parquet(f"{out_dir}/ledger/run_id={run_id}"),
-                        summary=summary)
+                        summary=summary, parents=totals, raised=raised)
+
+
+def raised_totals(outcomes: DataFrame, attached: DataFrame) -> DataFrame:
+    """Per source with saved records: its parent, how many were added and the new total."""
+    saves = (outcomes.filter("saved").select(*PAIR).distinct().groupBy("source_key")
+             .agg(F.count(F.lit(1)).alias("added")))
+    return (attached.join(saves, "source_key")
+            .select("source_key", "parent_id", "created", "added",
+                    (F.col("results_count") + F.col("added")).alias("results_count")))
+
+
+def parents_after(parents: DataFrame, attached: DataFrame, raised: DataFrame) -> DataFrame:
+    """The parent table with raised totals; a parent is created only with a saved record."""
+    columns = ["parent_id", "source_key", "label", "status", "results_count"]
+    created = (attached.filter("created").join(raised.select("source_key"), "source_key", "left_semi")
+               .select(*columns))
+    new = raised.select("parent_id", F.col("results_count").alias("__total"))
+    return (parents.select(*columns).unionByName(created).join(new, "parent_id", "left")
+            .withColumn("status", F.when(F.col("__total").isNotNull(), 2).otherwise(F.col("status"))
+                        .cast("int"))
+            .withColumn("results_count", F.coalesce("__total", "results_count"))
+            .select(*columns))

@@ -1,9 +1,11 @@
 """The migration run: what it sends, and that a restart or a next run sends nothing twice."""
 
+from pyspark.sql import functions as F
+
 from recordflow import jobs
 from recordflow.compare import diff_rows
 from recordflow.operators import progress as pg
-from recordflow.plans import migrate
+from recordflow.plans import deliver, migrate
 from recordflow.schema import TARGET_FIELDS
 from recordflow.session import fresh_path
 
@@ -105,3 +107,86 @@ def test_a_failing_target_fails_every_record_and_stops_nothing(spark, sf_dir):
     assert rows and not any(r.saved for r in rows)
     assert all("target unreachable" in r.cause for r in rows)
     assert result.ledger.count() == len(rows)
+
+
+def _first_two_of_four(spark, send):
+    targets = spark.createDataFrame(
+        [("S", o, 0, f"r{o}", "x") for o in range(4)],
+        "source_key string, record_offset long, page_no long, record_identifier string, name string")
+    rows = deliver.deliver_with_send(targets, send, 1).collect()
+    assert len(rows) == 4
+    return {r.record_offset: (r.saved, r.message, r.cause) for r in rows}
+
+
+def test_every_record_sent_ends_with_one_outcome(spark):
+    # Made-up targets: one answers only some records, one breaks amid a batch.
+    def silent(pdf):
+        return _send_even_offsets(pdf[pdf["record_offset"] < 2])
+
+    def breaks(pdf):
+        if (pdf["record_offset"] == 2).any():
+            raise ValueError("x" * 2000)
+        return _send_even_offsets(pdf)
+
+    got = _first_two_of_four(spark, silent)
+    assert got[0][0] and got[1] == (False, "rejected", "odd offset")
+    assert got[2] == got[3] == (False, "No answer from the target", None)
+    got = _first_two_of_four(spark, breaks)
+    assert got[0][0] and got[2] == (False, "Target request failed", "x" * 2000)
+    assert got[3] == (False, "rejected", "odd offset")
+
+
+def _send_nothing_saved_before(pdf):
+    """A made-up target that refuses to get an even offset again."""
+    return _send_even_offsets(pdf[pdf["record_offset"] % 2 == 1])
+
+
+def test_a_rerun_sends_only_what_is_not_saved(spark, odd_dir):
+    out = fresh_path(spark, "migration-test")
+    args = (spark, jobs._records(spark, odd_dir), jobs._mappings(spark, odd_dir),
+            jobs._checkpoints(spark, odd_dir), jobs._parents(spark, odd_dir),
+            jobs._catalog(spark, odd_dir))
+    first = migrate.run_migration(*args, out_dir=out, run_id=13, send=_send_even_offsets)
+    saved = {(r.source_key, r.record_offset) for r in first.outcomes.filter("saved").collect()}
+    total = first.outcomes.count()
+    again = migrate.run_migration(*args, out_dir=out, run_id=13, send=_send_nothing_saved_before)
+    assert {(r.source_key, r.record_offset) for r in again.outcomes.filter("saved").collect()} == saved
+    assert again.outcomes.count() == total
+
+
+def test_a_rerun_without_a_sources_mappings_keeps_none_of_its_targets(spark, odd_dir):
+    out, mappings = fresh_path(spark, "migration-test"), jobs._mappings(spark, odd_dir)
+    run = lambda mappings, **kw: migrate.run_migration(
+        spark, jobs._records(spark, odd_dir), mappings, jobs._checkpoints(spark, odd_dir),
+        jobs._parents(spark, odd_dir), jobs._catalog(spark, odd_dir), out_dir=out, run_id=13, **kw)
+    source = run(mappings).targets.first().source_key
+    rerun = run(mappings.filter(F.col("source_key") != source))
+    assert rerun.targets.filter(F.col("source_key") == source).isEmpty()
+    assert rerun.targets.count() == rerun.outcomes.count()
+    refused = spark.read.parquet(f"{out}/refused_mappings/run_id=13")
+    assert {r.destination_field for r in refused.collect()} == {"descricao"}
+
+
+def test_a_broken_feed_fails_its_source_alone(spark, odd_dir):
+    records, catalog = jobs._records(spark, odd_dir), jobs._catalog(spark, odd_dir)
+    before = migrate.migratable(catalog, jobs._mappings(spark, odd_dir)).join(records, "source_key")
+    one, other = sorted({r.source_key for r in before.select("source_key").distinct().collect()})[:2]
+    broken = spark.createDataFrame([(one, "feed unreachable")], "source_key string, message string")
+    got = migrate.run_migration(
+        spark, records, jobs._mappings(spark, odd_dir), jobs._checkpoints(spark, odd_dir),
+        jobs._parents(spark, odd_dir), catalog, out_dir=fresh_path(spark, "migration-test"),
+        run_id=13, sources=[one, other], failed_sources=broken)
+    assert {r.source_key for r in got.targets.collect()} <= {other}
+    [row] = got.ledger.filter("record_offset is null").collect()
+    assert (row.source_key, row.error_reason) == (one, "feed unreachable")
+    status = {r.source_key: r.status for r in got.checkpoints.filter("run_id = 13").collect()}
+    assert status[one] == "failed" and set(status) <= {one, other}
+
+
+def test_delivery_gives_each_current_record_one_outcome(spark, odd_dir):
+    outcomes = jobs.deliver_records(spark, odd_dir)
+    saved = {(r.source_key, r.record_offset) for r in outcomes.filter("saved").collect()}
+    want = {(r.source_key, r.record_offset) for r in jobs.build_target_records(spark, odd_dir).collect()}
+    assert saved == want
+    assert outcomes.groupBy("source_key", "record_offset").count().filter("count > 1").isEmpty()
+    assert outcomes.filter("not saved and cause is null").isEmpty()

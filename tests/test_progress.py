@@ -154,6 +154,29 @@ def test_advance_stops_at_the_first_page_not_fully_attempted(spark):
     assert got == {1: (50, "running"), 2: (120, "completed"), 3: (0, "failed")}
 
 
+def test_advance_never_passes_a_missing_page_nor_touches_other_runs(spark):
+    # Page 50 of S failed, so it is not among the pages; H starts amid a page.
+    pages = spark.createDataFrame(
+        [("S", 0, 50, False), ("S", 100, 50, False), ("H", 0, 50, False), ("H", 50, 10, True)],
+        "source_key string, page_offset long, row_count long, is_last boolean")
+    cps = spark.createDataFrame([(1, 2, "S", None, 0, "running", T, T),
+                                 (2, 2, "H", None, 20, "halted", T, T),
+                                 (3, 1, "S", None, 50, "halted", T, T),
+                                 (4, 1, "H", None, 60, "completed", T, T),
+                                 (5, 2, "N", None, 7, "pending", T, T)], CP)
+    outs = [(run, s, o, 0, True, o, None, None, None, T) for run in (1, 2)
+            for s, offsets in (("S", [*range(50), *range(100, 150)]), ("H", range(20, 60)))
+            for o in offsets]
+    run = lambda checkpoints, **kw: {
+        r.id: (r.last_offset, r.status)
+        for r in pg.advance_checkpoints(checkpoints, spark.createDataFrame(outs, OUT), pages, **kw)
+        .collect()}
+    want = {1: (50, "running"), 2: (60, "completed"), 3: (50, "halted"), 4: (60, "completed"),
+            5: (7, "pending")}
+    assert run(cps, run_id=2) == want
+    assert run(cps.filter("id = 3")) == {3: (50, "halted")}  # page 50 was never read
+
+
 def test_status_report_is_empty_without_a_run(spark):
     runs = spark.createDataFrame([], "id long, status string, started_at timestamp, "
                                      "updated_at timestamp")

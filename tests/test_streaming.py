@@ -1,8 +1,11 @@
 """Streams equal their batch counterparts, also across a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from recordflow import jobs
 from recordflow.compare import diff_rows
 from recordflow.operators import ledger as lg
@@ -162,3 +165,39 @@ def test_stream_creates_each_missing_parent_once_across_batches(spark, odd_dir):
     for r in spark.read.parquet(work + "/data/target").select("source_key", "parent_id").collect():
         by_source.setdefault(r.source_key, set()).add(r.parent_id)
     assert all(len(ids) == 1 for ids in by_source.values())
+
+
+def test_arrivals_in_any_order_give_the_batch_targets(spark, odd_dir):
+    """Three batches and a restart before each, the newest fetches first."""
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    records = spark.read.parquet(os.path.join(odd_dir, "lead_records.parquet"))
+    cuts = records.selectExpr("percentile(unix_micros(fetched_at), array(0.3, 0.6)) c").first().c
+    when = F.unix_micros("fetched_at")
+    for k, part in enumerate([when > cuts[1], (when > cuts[0]) & (when <= cuts[1]), when <= cuts[0]]):
+        records.filter(part).coalesce(1).write.mode("append").parquet(work + "/live")
+        streams.migrate(spark.readStream.schema(records.schema).parquet(work + "/live"),
+                        jobs._mappings(spark, odd_dir), jobs._parents(spark, odd_dir),
+                        work + "/data", work + "/cp", 99)
+    want = jobs.build_target_records(spark, odd_dir)
+    got = streams.current_targets(spark, work + "/data").select(*want.columns)
+    assert not diff_rows(got.collect(), want.collect())
+
+
+def test_streams_without_results_give_no_rows(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    assert streams.current_targets(spark, work + "/none").count() == 0
+    assert streams.current_feed_records(spark, work + "/none").count() == 0
+
+
+def test_a_later_blank_fetch_replaces_a_pages_records(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    at = [dt.datetime(2026, 1, d) for d in (1, 2)]
+    for fetched_at, body in zip(at, ['{"a": 1}', ""]):
+        spark.createDataFrame(
+            [("S", 0, 50, fetched_at, 200, body, None)],
+            "source_key string, page_offset long, page_limit int, fetched_at timestamp, "
+            "http_status int, body string, error string").write.mode("append").parquet(work + "/live")
+        pages = spark.read.parquet(work + "/live")
+        streams.ingest_feed(spark.readStream.schema(pages.schema).parquet(work + "/live"),
+                            work + "/records", work + "/cp")
+    assert streams.current_feed_records(spark, work + "/records").count() == 0
