@@ -363,6 +363,20 @@ def classify_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acks.classify_acks(_responses(spark, tables_dir))
 
 
+def close_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match the target's answers to the leads sent; records not saved go to a ledger."""
+    out = fresh_path(spark, "close-delivery")
+    sent = build_target_records(spark, tables_dir).select("source_key", "record_offset")
+    closed = store(acks.close_delivery(sent, _responses(spark, tables_dir)), out + "/outcomes")
+    failed = closed.filter(~F.col("saved")).select(
+        F.lit(_next_run_id(spark, tables_dir)).cast("long").alias("run_id"), "source_key",
+        "record_offset", F.lit(None).cast("string").alias("record_identifier"),
+        F.lit("Record not saved").alias("message"), F.col("reason").alias("cause"),
+        F.current_timestamp().alias("ts"))
+    store(lg.ledger_rows(failed), out + "/ledger")
+    return closed
+
+
 def classify_parent_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acks.classify_parent_acks(_responses(spark, tables_dir))
 
