@@ -72,12 +72,16 @@ def _stored_waves(spark: SparkSession, path: str) -> list[int]:
 
 
 def paged_scan(spark: SparkSession, starts: DataFrame, fetch: Fetch, page_size: int,
-               out_dir: str, pages_per_wave: int = 4, max_waves: int | None = None) -> DataFrame:
+               out_dir: str, pages_per_wave: int = 4, max_waves: int | None = None,
+               wave_growth: int = 2) -> DataFrame:
     """Read every source from its ``start_offset`` until a short or failed page.
 
     ``starts`` holds ``(source_key, start_offset)``. Returns the kept pages,
     one row per page read, including the empty or failed one that ended a
-    source. Called again with the same ``out_dir`` after a stop, the scan
+    source. Each wave asks for ``wave_growth`` times as many pages of every open
+    source as the one before, ``pages_per_wave`` at first, so a long source takes few waves
+    and at most about as many requests past its end as it has pages. A wave's
+    requests are dealt out to all cores. Called again with the same ``out_dir`` after a stop, the scan
     carries on after the last wave it stored instead of fetching again.
     """
     active = starts.select("source_key", F.col("start_offset").cast("long").alias("next_offset"))
@@ -89,12 +93,15 @@ def paged_scan(spark: SparkSession, starts: DataFrame, fetch: Fetch, page_size:
     while active.limit(1).count() > 0 and (max_waves is None or wave < max_waves):
         requests = active.select(
             "source_key",
-            F.explode(F.sequence(F.lit(0), F.lit(pages_per_wave - 1))).alias("__k"),
+            F.explode(F.sequence(F.lit(0), F.lit(pages_per_wave * wave_growth ** wave - 1))).alias("__k"),
             "next_offset")
         requests = requests.select(
             "source_key",
             (F.col("next_offset") + F.col("__k") * F.lit(page_size)).cast("long").alias("page_offset"),
             F.lit(page_size).cast("int").alias("page_limit"))
+        # A given number of partitions is kept, however little each request weighs.
+        requests = requests.repartition(4 * spark.sparkContext.defaultParallelism,
+                                        "source_key", "page_offset")
         path = f"{out_dir}/pages/wave={wave}"
         fetch(requests).select("source_key", "page_offset", "page_limit", "fetched_at",
                                "http_status", "body", "error") \

@@ -44,7 +44,7 @@ def test_scan_stops_at_short_or_failed_pages(spark):
 def test_a_stopped_scan_resumes_without_fetching_again(spark):
     out = fresh_path(spark, "scan-test")
     paged_scan(spark, starts(spark), fake_fetch(spark, "first"), PAGE, out, pages_per_wave=1,
-               max_waves=2)
+               max_waves=2, wave_growth=1)
     got = paged_scan(spark, starts(spark), fake_fetch(spark, "second"), PAGE, out,
                      pages_per_wave=1).collect()
     tags = {(r.source_key, r.page_offset): {json.loads(x)["tag"] for x in r.body.split("\n") if x}
@@ -61,3 +61,23 @@ def test_nothing_to_scan_gives_no_pages(spark):
     none = spark.createDataFrame([], "source_key string, start_offset long")
     assert paged_scan(spark, none, fake_fetch(spark, "x"), PAGE,
                       fresh_path(spark, "scan-test")).count() == 0
+
+
+def test_waves_grow_and_their_requests_go_out_in_parallel(spark):
+    """A made-up source of 300 full pages whose bodies name the task that asked for them."""
+    def fetch(requests):
+        full = F.col("page_offset") < 300
+        return requests.select(
+            "source_key", "page_offset", "page_limit", F.current_timestamp().alias("fetched_at"),
+            F.lit(200).alias("http_status"),
+            F.when(full, F.format_string('{"task": %d}', F.spark_partition_id())).otherwise("")
+            .alias("body"), F.lit(None).cast("string").alias("error"))
+
+    out = fresh_path(spark, "scan-test")
+    start = spark.createDataFrame([("A", 0)], "source_key string, start_offset long")
+    pages = paged_scan(spark, start, fetch, 1, out, pages_per_wave=4)
+    assert pages.count() == 301
+    waves = spark.read.parquet(f"{out}/pages").groupBy("wave").agg(
+        F.count_distinct("body").alias("tasks"))
+    got = {r.wave: r.tasks for r in waves.collect()}
+    assert len(got) <= 7 and got[4] > 8
