@@ -217,12 +217,6 @@ def unsaved_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
                     "last_failed_at", "last_reason"))
 
 
-def source_failures(outcomes: DataFrame) -> DataFrame:
-    """``(run_id, source_key)`` pairs with a source-level failure."""
-    return (outcomes.filter(F.col("record_offset").isNull() & ~F.col("saved"))
-            .select("run_id", "source_key").distinct())
-
-
 # -- parents -------------------------------------------------------------------
 
 def first_parents(parents: DataFrame) -> DataFrame:

@@ -1,10 +1,7 @@
-"""Fixed schemas: the target record and the bookkeeping tables."""
+"""The target record's fields and the registry's columns."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, LongType, MapType, StringType, StructField,
-                               StructType, TimestampType)
-
 # The 20 text fields of a target record, in the target model's order.
 TARGET_FIELDS = (
     "title", "categoryName", "address", "neighborhood", "street", "city", "postalCode",
@@ -28,28 +25,6 @@ COMPANY_TABLE = "companies"
 # Target model name written into deduced mappings.
 TARGET_DOMAIN = "LeadResult"
 
-RECORD_KEY = ("source_key", "record_offset")
-
-RECORDS_SCHEMA = StructType([
-    StructField("source_key", StringType(), False),
-    StructField("record_offset", LongType(), False),
-    StructField("fetched_at", TimestampType(), True),
-    StructField("attrs", MapType(StringType(), StringType()), True),
-])
-
-OUTCOMES_SCHEMA = StructType([
-    StructField("run_id", LongType(), False),
-    StructField("source_key", StringType(), False),
-    StructField("record_offset", LongType(), True),
-    StructField("page_no", LongType(), True),
-    StructField("saved", BooleanType(), False),
-    StructField("target_id", LongType(), True),
-    StructField("record_identifier", StringType(), True),
-    StructField("message", StringType(), True),
-    StructField("cause", StringType(), True),
-    StructField("ts", TimestampType(), False),
-])
-
 MAPPING_COLUMNS = (
     "source_key", "source_table", "source_column", "destination_domain",
     "destination_field", "additional_info_key", "confidence", "origin",

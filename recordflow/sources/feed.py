@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.jsontext import (json_type, object_text_map, split_objects_udf,
-                                           variant_text)
+from recordflow.functions.jsontext import (count_objects_udf, json_type, object_text_map,
+                                           split_objects_udf, variant_text)
 
 PAGE_KEY = ["source_key", "page_offset"]
 
@@ -78,7 +78,7 @@ def page_object_counts(pages: DataFrame) -> DataFrame:
     """Latest fetch of every page with its object count and failure flag."""
     latest = latest_pages(pages)
     failed = F.col("http_status") != 200
-    n = F.when(failed, F.lit(0)).otherwise(F.size(split_objects_udf(F.col("body"))))
+    n = F.when(failed, F.lit(0)).otherwise(count_objects_udf(F.col("body")))
     return latest.select(*PAGE_KEY, "page_limit", failed.alias("failed"),
                          n.cast("long").alias("row_count"))
 

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from recordflow import jobs
-from recordflow.compare import diff_rows
+from tests.compare import diff_rows
 from recordflow.sources import catalog
 
 LISTING = "listing_id long, listed_at timestamp, http_status int, body string"

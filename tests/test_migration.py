@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from recordflow import jobs
-from recordflow.compare import diff_rows
+from tests.compare import diff_rows
 from recordflow.operators import progress as pg
 from recordflow.plans import deliver, migrate
 from recordflow.schema import TARGET_FIELDS

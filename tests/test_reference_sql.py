@@ -3,7 +3,7 @@
 import pytest
 
 from recordflow import jobs, sql
-from recordflow.compare import diff_rows
+from tests.compare import diff_rows
 from tests.conftest import duck
 
 NAMES = sql.names()

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from recordflow import jobs
-from recordflow.compare import diff_rows
+from tests.compare import diff_rows
 from recordflow.operators import ledger as lg
 from recordflow.operators import progress as pg
 from recordflow.operators import reports as rp
