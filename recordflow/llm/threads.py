@@ -27,21 +27,20 @@ def _level(line: Column) -> Column:
     return F.length(marks) - F.length(F.translate(marks, ">", ""))
 
 
-def passages(text: Column) -> Column:
-    """Runs of lines at one quote level, as an array of ``(level, text)`` without the marks."""
+def with_passages(messages: DataFrame, text: Column) -> DataFrame:
+    """Add ``__runs``: runs of lines at one quote level, as ``(level, text)`` without the marks."""
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
         _level(line).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("text")))
-
-    def add(runs: Column, line: Column) -> Column:
-        n = F.size(runs)
-        last = F.get(runs, n - 1)
-        longer = F.struct(last["level"].alias("level"),
-                          F.concat(last["text"], F.lit("\n"), line["text"]).alias("text"))
-        return F.when((n > 0) & (last["level"] == line["level"]),
-                      F.concat(F.slice(runs, 1, n - 1), F.array(longer))).otherwise(
-            F.concat(runs, F.array(line)))
-
-    return F.aggregate(lines, F.array().cast("array<struct<level:int,text:string>>"), add)
+    level = lambda i: F.get("__lines", i)["level"]
+    n = F.size("__lines")
+    starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: ~level(i).eqNullSafe(level(i - 1)))
+    runs = F.transform("__starts", lambda start, k: F.struct(
+        level(start).alias("level"),
+        F.array_join(F.transform(
+            F.slice("__lines", start + 1, F.coalesce(F.get("__starts", k + 1), n) - start),
+            lambda line: line["text"]), "\n").alias("text")))
+    return (messages.withColumn("__lines", lines).withColumn("__starts", starts)
+            .withColumn("__runs", runs).drop("__lines", "__starts"))
 
 
 def _key(scope: Column, text: Column) -> Column:
@@ -71,8 +70,8 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     kept = [c for c in messages.columns
             if c not in ("reply_to", "conversation_id", "depth", "own_text")]
     area = F.col(scope) if scope else F.lit(None).cast("string")
-    split = (messages.select(*kept, passages(F.coalesce("text", F.lit(""))).alias("__runs"),
-                             area.alias("__scope")))
+    split = with_passages(messages.select(*kept, area.alias("__scope")),
+                          F.coalesce("text", F.lit("")))
     split = store(split.withColumn("own_text", F.trim(F.array_join(F.transform(
         F.filter("__runs", lambda r: r["level"] == 0), lambda r: r["text"]), "\n"),
         F.lit(" \t\r\n"))), fresh_path(spark, "split-messages"))
