@@ -9,7 +9,6 @@ sums above them.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from recordflow.llm.tokens import WordTokenizer
+from recordflow.llm.tokens import WordTokenizer, worker_tokenizer
 
 SEGMENT = 400
 #: A segment that edits have grown to so many times its size has the tree built anew.
@@ -122,8 +121,7 @@ def recount_tokens(docs: DataFrame, definition: str, parts: str | None = None) -
                          StructField("token_tree", ArrayType(LongType())), *numbers])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition, parts)
+        tokenizer = worker_tokenizer(definition, parts)
         for batch in batches:
             rows = []
             for text, edits, chars, tokens in zip(*(batch.column(k) for k in range(1, 5))):

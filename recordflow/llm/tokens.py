@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import normalize
 
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-#: Words whose ids a worker keeps before it starts over (about 150 MB).
-CACHED_WORDS = 800_000
+#: Words whose ids a worker keeps before it starts over (about 120 MB).
+CACHED_WORDS = 600_000
 #: How ``word_bpe_49k.json`` splits a word.
 WORD_BPE_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: A worker hands on its pieces in batches of about so many bytes.
@@ -108,6 +109,13 @@ class WordTokenizer:
                 known[w] = array("I", e.ids).tobytes()
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str, parts: str | None) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    return WordTokenizer(definition, parts)
+
+
 def token_pieces(docs: DataFrame, definition: str, capacity: int = 4096,
                  end_id: int = 1, parts: str | None = None) -> DataFrame:
     """Tokenize ``text`` and cut what is longer than ``capacity`` tokens.
@@ -129,8 +137,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 4096,
     end, width = end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        tokenizer = WordTokenizer(definition, parts)
+        tokenizer = worker_tokenizer(definition, parts)
         for batch in batches:
             keys, out, held = batch.column(0), [], 0
 
