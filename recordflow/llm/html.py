@@ -124,12 +124,13 @@ START = {"text": 1.0, "link": 0.0, "aside": 0.0, "hidden": 0.0, "text:inline": -
          "hidden:block": -0.8}
 
 
-def learn_weights(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
+def learn_weights(pages: DataFrame, most_counts: int = 20_000) -> dict[str, float]:
     """Log odds of each kind of token inside and outside labelled content.
 
-    They are fitted on at most ``most_pages`` pages with an ``article`` or
-    ``main`` element, and held within bounds: words of the text keep a weight
-    from 1 to 2 and tags one between half and all of that in :data:`START`.
+    They are fitted on the first pages with an ``article`` or ``main`` element: on
+    ``most_counts`` counts, of which a page gives 5 to 20. They are held within
+    bounds: words of the text keep a weight from 1 to 2 and tags one between half
+    and all of that in :data:`START`.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,9 +142,11 @@ def learn_weights(pages: DataFrame, most_pages: int = 2000) -> dict[str, float]:
                 names=["kind", "inside", "n"])
 
     labelled = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sums = {(r["kind"], r["inside"]): r["n"] for r in
-            labelled.limit(most_pages).mapInArrow(count, "kind string, inside boolean, n long")
-            .groupBy("kind", "inside").agg(F.sum("n").alias("n")).collect()}  # 20 rows at most
+    # Only counts leave the executors, and no more partitions are read than it takes.
+    sums: Counter[tuple[str, bool]] = Counter()
+    for r in (labelled.mapInArrow(count, "kind string, inside boolean, n long")
+              .take(most_counts)):
+        sums[r["kind"], r["inside"]] += r["n"]
     if not sums:
         return dict(START)
     odds = {k: math.log((sums.get((k, True), 0) + 0.5) / (sums.get((k, False), 0) + 0.5))
