@@ -294,8 +294,9 @@ def seed_checkpoints(spark: SparkSession, tables_dir: str, run_id: int = 13) ->
 
 
 def resume_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = rc.current_records(_records(spark, tables_dir))
-    return pg.resume_records(current, _checkpoints(spark, tables_dir), _catalog(spark, tables_dir))
+    # Both fetches of a record are still to do or neither is, so only those are deduplicated.
+    return rc.current_records(pg.resume_records(
+        _records(spark, tables_dir), _checkpoints(spark, tables_dir), _catalog(spark, tables_dir)))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,6 +213,9 @@ def sample_per_source(records: DataFrame, n: int = 3,
     if sources is not None:
         records = records.filter(F.col("source_key").isin(list(sources)))
     w = Window.partitionBy("source_key").orderBy("record_offset")
-    return (records.withColumn("__rank", F.dense_rank().over(w))
-            .filter(F.col("__rank") <= n)
-            .drop("__rank"))
+    first = (records.select("source_key", "record_offset")
+             .withColumn("__rank", F.dense_rank().over(w))
+             .filter(F.col("__rank") <= n)
+             .select("source_key", "record_offset").distinct())
+    # The offsets are found without the attributes, which only the sampled rows bring along.
+    return records.join(broadcast_if_small(first), ["source_key", "record_offset"], "left_semi")

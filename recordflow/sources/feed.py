@@ -10,7 +10,7 @@ conversion are Spark's own variant functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.jsontext import (count_objects_udf, json_type, object_text_map,
@@ -25,9 +25,10 @@ def latest_pages(pages: DataFrame, successful_only: bool = False) -> DataFrame:
     if successful_only:
         p = p.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
     cols = [c for c in p.columns if c not in PAGE_KEY]
-    return (p.groupBy(*PAGE_KEY)
-            .agg(F.max_by(F.struct(*cols), "fetched_at").alias("r"))
-            .select(*PAGE_KEY, "r.*"))
+    # A ranked window moves and sorts each body once; an aggregate would sort them twice.
+    newest = Window.partitionBy(*PAGE_KEY).orderBy(F.col("fetched_at").desc())
+    return (p.withColumn("__rank", F.row_number().over(newest)).filter(F.col("__rank") == 1)
+            .select(*PAGE_KEY, *cols))
 
 
 def split_pages(pages: DataFrame) -> DataFrame:
