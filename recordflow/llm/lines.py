@@ -3,7 +3,9 @@
 A line is boilerplate on the sites that repeat it: menus, notices and mottos
 stand on a large share of a host's pages, whereas a sentence that many hosts
 quote once is text. So lines are counted by host, as pages that contain them,
-and compared with the host's number of pages. All of it is Spark SQL.
+and compared with the host's number of pages. Copies of a page, near ones
+included, count as one: an article is no boilerplate for being copied. All of
+it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from recordflow.sources.tables import store
 
 #: Boilerplate lists of up to this size are broadcast; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
+#: Runs of words by which near copies of a page are known.
+SAMPLE = 64
 
 
 def _lines(text: str) -> Column:
@@ -28,20 +32,60 @@ def _key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
+def _sample(text: str) -> Column:
+    """The smallest hashes of a text's runs of three words: much the same for near copies."""
+    # An array of one hands the words to a lambda, so that they are split once.
+    return F.transform(F.array(F.split(F.lower(text), r"\s+")), lambda w: F.slice(F.array_sort(
+        F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 2, F.lit(1))),
+                                     lambda k: F.xxhash64(F.slice(w, k, 3))))), 1, SAMPLE))[0]
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """A stored table of hosts and hashes, to be broadcast if its size allows."""
+    return F.broadcast(table) if 50 * table.count() <= BROADCAST_BYTES else table
+
+
 def boilerplate_lines(docs: DataFrame, host: str, most_ratio: float, least_pages: int) -> DataFrame:
     """Each host's boilerplate as one row: the host and ``lines``, an array of line hashes.
 
-    A host can't have many: lines on over ``most_ratio`` of its pages number
-    at most its mean page's lines divided by ``most_ratio``.
+    Pages with the same text are one page. A page of which seven eighths also
+    stand on other pages of the host is a near copy, and counts as one page
+    divided by the number of those.
     """
-    pages = docs.where(F.col(host).isNotNull())
-    totals = pages.groupBy(host).agg(F.count("*").alias("pages"))
-    counted = (pages.select(host, F.explode(F.array_distinct(F.transform(_lines("text"), _key)))
-                            .alias("line"))
-               .where("line is not null").groupBy(host, "line").agg(F.count("*").alias("found"))
-               .where(F.col("found") >= least_pages))
-    return (counted.join(totals, host).where(F.col("found") > most_ratio * F.col("pages"))
-            .groupBy(host).agg(F.collect_list("line").alias("lines")))
+    spark = docs.sparkSession
+    pages = docs.where(F.col(host).isNotNull()).select(
+        F.col(host).alias("host"), F.xxhash64("text").alias("page"), "text")
+    lines = (pages.select("host", "page", F.explode(F.array_distinct(F.transform(
+        _lines("text"), _key))).alias("line")).where("line is not null"))
+    often = store(lines.distinct().groupBy("host", "line").agg(F.count("*").alias("found"))
+                  .where(F.col("found") >= least_pages).select("host", "line"),
+                  fresh_path(spark, "repeated-lines"))
+    # Only pages with such lines can change what follows; on most hosts they are few.
+    shared = store(lines.join(_small(often), ["host", "line"]).distinct(),
+                   fresh_path(spark, "pages-of-repeated-lines"))
+    some = store(shared.select("host", "page").distinct(), fresh_path(spark, "pages-with-repeats"))
+    runs = store(pages.join(_small(some), ["host", "page"], "left_semi")
+                 .select("host", "page", _sample("text").alias("runs"))
+                 .dropDuplicates(["host", "page"])
+                 .select("host", "page", F.explode("runs").alias("run")),
+                 fresh_path(spark, "page-samples"))
+    copied = store(runs.groupBy("host", "run").agg(F.count("*").alias("copies")).where("copies > 1"),
+                   fresh_path(spark, "copied-runs"))
+    counts = F.array_sort(F.collect_list(F.coalesce("copies", F.lit(1))))
+    weights = store(runs.join(_small(copied), ["host", "run"], "left").groupBy("host", "page")
+                    .agg(counts.alias("copies"))
+                    .select("host", "page", (1 / F.get("copies", F.floor(F.size("copies") / 8)
+                                                       .cast("int"))).alias("weight")),
+                    fresh_path(spark, "page-weights"))
+    totals = (pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+              .join(weights.groupBy("host").agg(F.sum(1 - F.col("weight")).alias("copies")), "host")
+              .select("host", (F.col("pages") - F.col("copies")).alias("pages")))
+    # Rounded, so that the order of summing decides nothing.
+    return (shared.join(_small(weights), ["host", "page"]).groupBy("host", "line")
+            .agg(F.round(F.sum("weight"), 6).alias("found"))
+            .where(F.col("found") >= least_pages).join(totals, "host")
+            .where(F.col("found") > F.round(most_ratio * F.col("pages"), 6))
+            .groupBy(F.col("host").alias(host)).agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", most_ratio: float = 0.02,
@@ -51,8 +95,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", most_ratio: float =
     A line must stand on ``least_pages`` pages at least to count as boilerplate;
     white space around it doesn't matter, and blank lines stay. Adds
     ``lines_dropped`` (long). Texts may end up empty. Null texts stay null, rows
-    without a host stay as they are, and repeated rows count as pages of their
-    own. All other columns stay.
+    without a host stay as they are, and copies and near copies of a page count
+    as one page. All other columns stay.
     """
     found = store(boilerplate_lines(docs, host, most_ratio, least_pages)
                   .withColumnsRenamed({host: "__host", "lines": "__drop"}),

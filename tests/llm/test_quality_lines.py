@@ -1,8 +1,10 @@
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from recordflow.llm.lines import drop_boilerplate
 from recordflow.llm.quality import judge_quality, text_measures
@@ -56,15 +58,52 @@ def test_lines_are_dropped_by_their_share_of_the_hosts_pages(spark, docs):
     assert got[90] == ("Home  | About", 0) and got[91] == (None, 0) and got[92] == ("Home  | About", 0)
 
 
+def sampled_runs(text):
+    """A text's smallest hashes of three words, by the hash function that Spark has."""
+    words = re.split(r"\s+", text.lower(), flags=re.A)
+    hashes = set()
+    for k in range(max(len(words) - 3, 0) + 1):
+        value = 42
+        for word in words[k:k + 3]:
+            value = xxh64_intdigest(word.encode(), value)
+        hashes.add(value - (value >> 63 << 64))
+    return sorted(hashes)[:64]
+
+
 def test_line_shares_equal_counts_in_python(spark, odd_docs):
     rows = odd_docs.select("source", "text").collect()
-    pages, found = Counter(r.source for r in rows), defaultdict(int)
-    for r in rows:
-        for line in {x.strip(" \t\n\x0b\f\r") for x in (r.text or "").split("\n")} - {""}:
-            found[r.source, line] += 1
-    want = sum(found[r.source, x.strip(" \t\n\x0b\f\r")] >= 3
+    lines_of = {(r.source, r.text): {x.strip(" \t\n\x0b\f\r") for x in (r.text or "").split("\n")} - {""}
+                for r in rows}
+    plain = Counter((source, x) for (source, _), lines in lines_of.items() for x in lines)
+    runs = {page: sampled_runs(page[1]) for page, lines in lines_of.items()
+            if any(plain[page[0], x] >= 3 for x in lines)}
+    copies = Counter((source, run) for (source, _), found in runs.items() for run in found)
+    pages, found = defaultdict(float), defaultdict(float)
+    for page, lines in lines_of.items():
+        source, shared = page[0], runs.get(page)
+        weight = 1 / sorted(copies[source, x] for x in shared)[len(shared) // 8] if shared else 1
+        pages[source] += weight
+        for line in lines:
+            found[source, line] += weight
+    want = sum(round(found[r.source, x.strip(" \t\n\x0b\f\r")], 6) >= 3
                and found[r.source, x.strip(" \t\n\x0b\f\r")] > 0.05 * pages[r.source]
                for r in rows if r.source is not None for x in (r.text or "").split("\n"))
     got = drop_boilerplate(odd_docs, most_ratio=0.05, least_pages=3)
     assert got.columns == [*odd_docs.columns, "lines_dropped"]
     assert got.groupBy().sum("lines_dropped").first()[0] == want
+
+
+def test_copied_articles_are_no_boilerplate(spark, docs):
+    rng = random.Random(5)
+    some = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    copied, edited = ([some(40) for _ in range(6)] for _ in range(2))
+    near = []
+    for k in range(60):
+        lines = [line.split() for line in edited]
+        for at in (k % 6, (k // 6) % 6):
+            lines[at][k % 40] = f"edit{k}"
+        near.append("\n".join(map(" ".join, lines)))
+    own = [some(60) for _ in range(60)]
+    texts = ["Menu\n" + t for t in ["\n".join(copied)] * 60 + near + own]
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs(texts)).collect()}
+    assert [got[k] for k in range(180)] == [t.removeprefix("Menu\n") for t in texts]
