@@ -116,12 +116,12 @@ def counted_pieces(html: str) -> dict[tuple[str, bool], int]:
     return found if any(inside for _, inside in found) else {}
 
 
-#: Where no page labels its content: a word counts for the text and a tag against it. Words that
-#: stand aside weigh nothing, so that an advert amid an article doesn't cut it in two, and so do
-#: linked words, of which menus consist.
+#: Where no page labels its content: a word counts for the text and a tag against it. Words and
+#: tags that stand aside weigh nothing, so that a box amid an article doesn't cut it in two, however
+#: long it is, and so do linked words, of which menus consist.
 START = {"text": 1.0, "link": 0.0, "aside": 0.0, "hidden": 0.0, "text:inline": -0.05,
-         "text:block": -0.4, "aside:inline": -0.4, "aside:block": -0.8, "hidden:inline": -0.4,
-         "hidden:block": -0.8}
+         "text:block": -0.4, "aside:inline": 0.0, "aside:block": 0.0, "hidden:inline": 0.0,
+         "hidden:block": 0.0}
 
 
 def learn_weights(pages: DataFrame, most_counts: int = 20_000) -> dict[str, float]:

@@ -24,6 +24,14 @@ def test_what_stands_around_and_amid_the_text_is_left_out():
                                      "Nine ten eleven twelve."
 
 
+def test_a_long_box_does_not_cut_the_text():
+    lead, ending = "lead " * 30, "end " * 12
+    links = "".join(f"<li><a href=/{k}>Story {k}</a></li>" for k in range(60))
+    html = f"<p>{lead}</p><div class=related><ul>{links}</ul></div><p>{ending}</p>"
+    for weights in (START, {k: 2 * w if ":" in k else w for k, w in START.items()}):
+        assert main_text(html, weights) == f"{lead.strip()}\n\n{ending.strip()}"
+
+
 def test_odd_pages(spark):
     broken = ["<b>x" * 20_000, '<a href="' * 20_000, "<" * 50_000, "<!-" * 20_000, "</p></p>", "plain"]
     pages = spark.createDataFrame([(i, None, h) for i, h in enumerate([None, "", *broken])],
