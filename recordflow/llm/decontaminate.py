@@ -3,8 +3,9 @@
 Both sides are hashed with spaced seeds: a mask picks some of the words under
 it and ignores the others, so a passage still gives equal hashes where its
 changed words fall into a mask's gaps. Equal hashes only say where to look.
-There the document and the benchmark item are laid side by side, and the
-longest stretch in which at least four words in five agree decides.
+There the document and the benchmark item are laid side by side. The item is
+found if at least four in five of all its words agree, and a part of it by the
+longest stretch in which as many do.
 
 All of it is Spark SQL. The benchmark's hashes are broadcast, in blocks of
 bounded size however many there are, so documents are never shuffled.
@@ -48,24 +49,25 @@ def _positions(words: str) -> Column:
 
 
 def _overlap(words: str, start: Column, item: str) -> Column:
-    """Matching words in the best stretch of an item laid on a text at ``start``."""
+    """Matching words of an item laid on a text at ``start``: ``best`` stretch and ``all``."""
     def step(seen: Column, k: Column) -> Column:
         match = F.get(words, start + k).eqNullSafe(F.get(item, k))
         score = seen["score"] + F.when(match, 1).otherwise(MISMATCH)
         matches = F.when(score < 0, 0).otherwise(seen["matches"] + match.cast("int"))
         return F.struct(F.greatest(score, F.lit(0)).alias("score"), matches.alias("matches"),
-                        F.greatest(seen["best"], matches).alias("best"))
+                        F.greatest(seen["best"], matches).alias("best"),
+                        (seen["all"] + match.cast("int")).alias("all"))
 
-    zero = F.struct(F.lit(0).alias("score"), F.lit(0).alias("matches"), F.lit(0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), zero, step)["best"]
+    zero = F.struct(*[F.lit(0).alias(name) for name in ("score", "matches", "best", "all")])
+    return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), zero, step)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 12) -> DataFrame:
     """Documents that hold a benchmark item, or a long enough part of one.
 
     Returns ``doc_id``, ``item_id``, ``matched_words`` and ``item_words`` for each
-    document and item that agree in a stretch of at least ``least_words``
-    matching words, or in all of a shorter item. Items of under ten words and
+    document and item that agree in at least four in five of the item's words, or
+    in a stretch of at least ``least_words`` matching words. Items of under ten words and
     null texts match nothing. Of repeated rows, each pair comes once; rows
     without ``doc_id`` or ``item_id`` count as one document or item. Other
     columns are left out.
@@ -95,9 +97,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
         keyed = items.withColumn("item_key", F.xxhash64("item_id", "item")).where(mine)
         found.append(hits.join(F.broadcast(keyed), "item_key").select(
             "doc_id", "item_id", F.size("item").alias("item_words"),
-            _overlap("words", at - F.col("item_at"), "item").alias("matched_words")))
+            _overlap("words", at - F.col("item_at"), "item").alias("overlap")))
+    whole = 5 * F.col("overlap.all") >= 4 * F.col("item_words")
     return (reduce(DataFrame.union, found)
-            .where(F.col("matched_words") >= F.least(F.lit(least_words), "item_words"))
+            .where(whole | (F.col("overlap.best") >= least_words))
+            .withColumn("matched_words", F.when(whole, F.col("overlap.all"))
+                        .otherwise(F.col("overlap.best")))
             .groupBy("doc_id", "item_id")
             .agg(F.max("matched_words").alias("matched_words"),
                  F.max("item_words").alias("item_words")))

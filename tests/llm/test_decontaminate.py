@@ -31,6 +31,13 @@ def test_passages_are_found_with_words_replaced_and_clean_texts_are_not(spark, d
         assert r.item_words - changed - 3 <= r.matched_words <= r.item_words - changed
 
 
+def test_short_items_are_found_with_any_word_changed(spark, docs):
+    item = some(15)
+    texts = [" ".join(some(20) + item[:k] + ["changed"] + item[k + 1:] + some(20)) for k in range(15)]
+    got = benchmark_overlaps(docs(texts), benchmark(spark, [item])).collect()
+    assert {(r.doc_id, r.matched_words) for r in got} == {(k, 14) for k in range(15)}
+
+
 def test_short_parts_and_odd_rows_match_nothing(spark, docs):
     item = some(40)
     items = benchmark(spark, [item, None, [], ["a"] * 3])
