@@ -1,8 +1,8 @@
 """Personal data in texts, disguised spellings included, with its exact place.
 
 Plain e-mail addresses, IP addresses, card and phone numbers are found as they
-stand. Around words that betray a disguise, such as "(at)", "dot" or spelled
-digits, a transducer rewrites the text to its plain form: look-alike letters
+stand. Wherever it would change something that matters to them, such as "(at)",
+"dot" or spelled digits, a transducer rewrites the text to its plain form: look-alike letters
 become Latin, number words digits, and "at" and "dot" their signs. Every
 character it writes remembers which source characters it came from, so what is
 found in the plain form maps back to a span of the text as it was.
@@ -85,12 +85,6 @@ DIGITS = {word: str(n) for n, words in enumerate((
     "four vier quatre cuatro", "five fünf cinq cinco", "six sechs seis", "seven sieben sept siete",
     "eight acht huit ocho", "nine neun neuf nueve")) for word in words.split()}
 _DIGIT = "|".join(sorted(DIGITS, key=len, reverse=True))
-#: A row of spelled digits long enough for a phone number, or signs of a hidden address.
-_HINT = re.compile(
-    r"[\(\[\{<]\s{0,3}(?:at|dot|ät|arroba|punkt|point|punto)\s{0,3}[\)\]\}>]"
-    r"|\w\s{1,3}(?:at|arroba)\s{1,3}(?!(?:a|an|the|this|that|my|our)\b)[\w.-]{1,63}\s{1,3}(?:dot|punkt|point|punto)\s{1,3}\w"
-    rf"|(?:\b(?:{_DIGIT})\b[\s,.-]{{1,3}}){{6}}"
-    r"|[@＠﹫][^\s]{0,63}[^\x00-\x7f]|[^\x00-\x7f][^\s@]{0,63}@|[＠﹫]|[０-９]{2}", re.I)
 _REWRITE = re.compile(
     r"\s{0,3}[\(\[\{<]\s{0,3}(?P<at>at|ät|arroba)\s{0,3}[\)\]\}>]\s{0,3}"
     r"|\s{0,3}[\(\[\{<]\s{0,3}(?P<dot>dot|punkt|point|punto)\s{0,3}[\)\]\}>]\s{0,3}"
@@ -99,12 +93,38 @@ _REWRITE = re.compile(
     r"|(?<=\w)\s{1,3}(?P<dot2>dot|punkt|point|punto)\s{1,3}(?=\w)"
     rf"|\b(?P<digit>{_DIGIT})\b(?P<gap>[\s,]{{1,3}}(?=(?:{_DIGIT}|[0-9])\b))?"
     r"|\b(?P<plus>plus)\s{1,3}(?=[0-9]|(?:" + _DIGIT + r")\b)", re.I)
-#: Characters around a hint that the transducer reads.
-CONTEXT = 160
+#: Every match of the above holds one of these words.
+_KEYWORDS = frozenset([*DIGITS, *"at ät arroba dot punkt point punto plus".split()])
+_WORD = re.compile(r"\w+")
+#: Signs of an address, and characters whose plain form has digits or signs.
+_SIGN = re.compile("[@" + "".join(
+    re.escape(c) for c in map(chr, range(128, 0x110000)) if unicodedata.decomposition(c)
+    and re.search(r"[\x200-9@.+()_%-]", unicodedata.normalize("NFKC", c))) + "]")
+#: How far a find can reach: over spaces only where digits or their punctuation follow.
+_REACH = re.compile(r"\x20*+(?:\S++|\x20++(?=[().0-9+-]))*+")
+
+
+def rewrites(text: str) -> list[re.Match[str]]:
+    """What ``_REWRITE`` finds in a text, tried only around its keywords."""
+    found: list[re.Match[str]] = []
+    done = 0
+    for word in _WORD.finditer(text):
+        if word[0].lower() in _KEYWORDS:
+            # Up to three spaces, a bracket and three more spaces stand before the word.
+            for at in range(max(done, word.start() - 7), word.start() + 1):
+                if (m := _REWRITE.match(text, at)) and m.end() >= word.end():
+                    found.append(m)
+                    done = m.end()
+                    break
+    return found
+
 
+def reveal(text: str, changes: list[re.Match[str]], first: int,
+           last: int) -> tuple[str, list[int], list[int]]:
+    """The plain form of ``text[first:last]``, and each character's start and end in ``text``.
 
-def reveal(text: str) -> tuple[str, list[int], list[int]]:
-    """The plain form of a text, and for each of its characters the source's start and end."""
+    ``changes`` are the :func:`rewrites` within.
+    """
     out: list[str] = []
     starts: list[int] = []
     ends: list[int] = []
@@ -115,39 +135,61 @@ def reveal(text: str) -> tuple[str, list[int], list[int]]:
         ends.extend([end] * len(plain))
 
     def letters(start: int, end: int) -> None:
+        if (part := text[start:end]).isascii():
+            out.append(part)
+            starts.extend(range(start, end))
+            ends.extend(range(start + 1, end + 1))
+            return
         for k in range(start, end):
             c = text[k]
             write(HOMOGLYPHS.get(c) or (unicodedata.normalize("NFKC", c) if c > " " else c),
                   k, k + 1)
 
-    at = 0
-    for m in _REWRITE.finditer(text):
+    at = first
+    for m in changes:
         letters(at, m.start())
         kind = m.lastgroup if m.lastgroup != "gap" else "digit"
         plain = ("@" if kind.startswith("at") else "." if kind.startswith("dot") else
                  "+" if kind == "plus" else DIGITS[m["digit"].lower()])
         write(plain, *(m.span("digit") if kind == "digit" else m.span()))
         at = m.end()
-    letters(at, len(text))
+    letters(at, last)
     return "".join(out), starts, ends
 
 
+def windows(text: str, changes: list[re.Match[str]]) -> list[list[int]]:
+    """The parts of a text that hold all finds its plain form can add; no find crosses their ends."""
+    found: list[list[int]] = []
+    backwards, n = text[::-1], len(text)
+    for start, end in sorted(m.span() for m in [*changes, *_SIGN.finditer(text)]):
+        done = found[-1][1] if found else 0
+        if found and end <= done:
+            continue
+        if start > done:
+            start = n - _REACH.match(backwards, n - start, n - done).end()
+        end = _REACH.match(text, end).end()
+        if found and start <= done:
+            found[-1][1] = end
+        else:
+            found.append([start, end])
+    return found
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that only the plain form of the text shows, apart from ``plain``."""
-    windows: list[list[int]] = []
-    for hint in _HINT.finditer(text):
-        start, end = max(0, hint.start() - CONTEXT), min(len(text), hint.end() + CONTEXT)
-        if windows and start <= windows[-1][1]:
-            windows[-1][1] = end
-        else:
-            windows.append([start, end])
-    taken = sorted(plain)
+    changes = rewrites(text)
+    known, taken = set(plain), sorted(plain)
     found: list[Span] = []
-    for start, end in windows:
-        shown, starts, ends = reveal(text[start:end])
+    k = 0
+    for start, end in windows(text, changes):
+        first = k
+        while k < len(changes) and changes[k].end() <= end:
+            k += 1
+        shown, starts, ends = reveal(text, changes[first:k], start, end)
         for s in plain_spans(shown):
-            span = Span(start + starts[s.start], start + ends[s.end - 1], s.kind)
-            if not any(t.start < span.end and span.start < t.end for t in taken + found):
+            span = Span(starts[s.start], ends[s.end - 1], s.kind)
+            if span not in known and not any(t.start < span.end and span.start < t.end
+                                             for t in taken + found):
                 found.append(span)
     return found
 

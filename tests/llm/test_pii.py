@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from recordflow.llm import pii
 from recordflow.llm.pii import disguised_spans, personal_data, plain_spans
 
 
@@ -38,12 +39,27 @@ def test_plain_finds_equal_the_patterns():
     ("to jоhn@exаmple.com today", "email", "jоhn@exаmple.com"),
     ("plus one two three four five five five zero one two three, ok", "phone",
      "plus one two three four five five five zero one two three"),
+    ("mail jane@example dot com now", "email", "jane@example dot com"),
+    ("host 192 dot 168 dot 0 dot 1 is up", "ip", "192 dot 168 dot 0 dot 1"),
+    ("call +1 five five five 867 5309 now", "phone", "+1 five five five 867 5309"),
 ])
 def test_disguises_map_back_to_the_source(text, kind, shown):
     [span] = disguised_spans(text, plain_spans(text))
     assert (span.kind, text[span.start:span.end]) == (kind, shown)
 
 
+def test_windows_show_what_the_whole_text_shows(monkeypatch):
+    rng = random.Random(4)
+    parts = ["jane", "@", "exаmple", " dot ", " (at) ", " at ", "com", "five", "plus ", "+1", " ", "  ",
+             "\n", "867", "-", ".", "192", "one", "[dot]", "５", "\xa0", "(", ")", "the", "é", "…", ", "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(20000)]
+    texts += [" ".join(rng.choices(["five", "+1", "555", "0", "one", "(2)", "x"], k=14)) for _ in range(5000)]
+    got = [disguised_spans(t, plain_spans(t)) for t in texts]
+    monkeypatch.setattr(pii, "windows", lambda text, changes: [[0, len(text)]])
+    monkeypatch.setattr(pii, "rewrites", lambda text: list(pii._REWRITE.finditer(text)))
+    assert got == [disguised_spans(t, plain_spans(t)) for t in texts] and sum(map(len, got)) > 100
+
+
 @pytest.mark.parametrize("text", ["we met at the dot com", "at last", "one two three", "a.b@c.de (at) x"])
 def test_ordinary_words_are_no_disguise(text):
     assert disguised_spans(text, plain_spans(text)) == []
