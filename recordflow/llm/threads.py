@@ -2,17 +2,18 @@
 
 Messages seldom name what they answer, but they quote it. Lines that start with
 ``>`` are split by their nesting into passages, a passage's hash finds the
-earliest message that wrote those words itself, and that message is what was
-answered. Following the answers up gives each message its conversation and its
+latest earlier message that wrote those words itself, and that message is what
+was answered. Of messages that say the same, the one that quoted what is quoted
+beneath the passage comes first. Following the answers up gives each message its conversation and its
 place; the quotes, which would repeat what stands before, are left out.
 
-All of it is Spark SQL. However often a passage was written or quoted, it has
-one original, so popular phrases cost no more than others.
+All of it is Spark SQL. Messages and quotes are sorted by passage and time and
+read in blocks of bounded size, so a popular phrase is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.session import fresh_path
@@ -49,14 +50,46 @@ def _key(scope: Column, text: Column) -> Column:
     return F.when(words != "", F.xxhash64(scope, words))
 
 
+def _at_level(level: Column | int) -> Column:
+    """All text that a message has at a quote level."""
+    return F.array_join(F.transform(F.filter("__runs", lambda r: r["level"] == level),
+                                    lambda r: r["text"]), "\n")
+
+
+def latest_originals(originals: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add to each quote ``original``, the latest of its ``passage`` from before ``sent``, or null.
+
+    Both tables have ``passage`` and ``sent``. What is sorted by the two is cut into
+    blocks wherever a task's share ends; a quote without an original in its own
+    block takes the last one of the blocks before.
+    """
+    spark = quotes.sparkSession
+    # At equal times quotes come first, so that no message answers itself.
+    rows = (quotes.withColumn("written", F.lit(False))
+            .unionByName(originals.withColumn("written", F.lit(True)), allowMissingColumns=True))
+    rows = store(rows.repartitionByRange("passage", "sent")
+                 .withColumn("block", F.spark_partition_id()), fresh_path(spark, "passages"))
+    original = F.when(F.col("written"), F.col("sent"))
+    blocks = rows.groupBy("passage", "block").agg(F.max(original).alias("last"))
+    before = F.max("last").over(Window.partitionBy("passage").orderBy("block")
+                                .rowsBetween(Window.unboundedPreceding, -1))
+    # Only passages that reach over a block's end have a row here, at most one for each block.
+    carried = store(blocks.select("passage", "block", before.alias("before"))
+                    .where("before is not null"), fresh_path(spark, "carried-originals"))
+    here = F.max(original).over(Window.partitionBy("block", "passage").orderBy("sent", "written"))
+    return (rows.withColumn("here", here).where("not written")
+            .join(F.broadcast(carried), ["passage", "block"], "left")
+            .select(*quotes.columns, F.coalesce("here", "before").alias("original")))
+
+
 def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     """Thread messages by what they quote.
 
     ``messages`` has a unique ``message_id``, ``sent_at`` (anything that sorts by
     time) and ``text``. Passages are looked up within equal values of ``scope``, a
     column such as a mailing list, if one is named. Adds ``reply_to``, the
-    ``message_id`` of the latest quoted message found (null: it opens a
-    conversation), ``conversation_id``, the ``message_id`` of the opening message,
+    ``message_id`` of the message found for the least nested quote, the latest if
+    there are several (null: it opens a conversation), ``conversation_id``, the ``message_id`` of the opening message,
     ``depth``, the number of answers between the two, and ``own_text``, the text
     without quotes. A conversation in order is its rows by ``depth`` and ``sent_at``.
 
@@ -77,17 +110,26 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
         F.lit(" \t\r\n"))), fresh_path(spark, "split-messages"))
     sent = F.struct("sent_at", "message_id")
     known = split.where("message_id is not null and sent_at is not null")
-    originals = (known.select(_key(F.col("__scope"), F.col("own_text")).alias("passage"),
-                              sent.alias("original"))
-                 .where("passage is not null").groupBy("passage")
-                 .agg(F.min("original").alias("original")))
-    quotes = (known.select(sent.alias("answer"), "__scope", F.explode("__runs").alias("run"))
-              .where("run.level > 0")
-              .select("answer", _key(F.col("__scope"), F.col("run.text")).alias("passage")))
+    key = lambda text: _key(F.col("__scope"), text)
+    # A passage alone, and together with what is quoted beneath it.
+    with_beneath = lambda passage, beneath: F.array_compact(F.array(
+        passage, F.when(passage.isNotNull() & beneath.isNotNull(), F.xxhash64(passage, beneath))))
+    originals = known.select(sent.alias("sent"), F.explode(with_beneath(
+        key(F.col("own_text")), key(_at_level(1)))).alias("passage"))
+    levels = F.array_distinct(F.transform(F.filter("__runs", lambda r: r["level"] > 0),
+                                          lambda r: r["level"]))
+    beneath = (known.select("*", F.explode(levels).alias("level"))
+               .select("__runs", "__scope", sent.alias("sent"), "level",
+                       key(_at_level(F.col("level") + 1)).alias("beneath")))
+    quotes = (beneath.select("*", F.explode(F.filter(
+                  "__runs", lambda r: r["level"] == F.col("level"))).alias("run"))
+              .select("sent", "level", F.posexplode(with_beneath(
+                  key(F.col("run.text")), F.col("beneath"))).alias("closeness", "passage")))
     # Each link points back in time, so no chain of answers closes on itself.
-    links = (quotes.join(originals, "passage").where("original < answer")
-             .groupBy(F.col("answer.message_id").alias("message_id"))
-             .agg(F.max("original")["message_id"].alias("reply_to")))
+    links = (latest_originals(originals, quotes).where("original is not null")
+             .groupBy(F.col("sent.message_id").alias("message_id"))
+             .agg(F.max(F.struct(-F.col("level"), "closeness", "original"))["original"]["message_id"]
+                  .alias("reply_to")))
     # Every round doubles how far up a message sees, until all see their opening message.
     seen = store(links.select("message_id", "reply_to", F.col("reply_to").alias("top"),
                               F.lit(1).cast("long").alias("depth")), fresh_path(spark, "replies"))
