@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm.alignment import align_tokens
 from recordflow.llm.decontaminate import benchmark_overlaps
 from recordflow.llm.html import extract_text
 from recordflow.llm.lines import drop_boilerplate
 from recordflow.llm.packing import pack_documents
+from recordflow.llm.pieces import decode_pieces, encode_pieces, piece_model
 from recordflow.llm.pii import KINDS, personal_data
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
@@ -108,3 +110,19 @@ def token_counts_after_redaction(spark: SparkSession, tables_dir: str) -> DataFr
     return recount_tokens(found.select("doc_id", "text", apart.alias("edits")),
                           tokenizer_json("word_bpe_49k.json"), WORD_BPE_PARTS).select(
         "doc_id", "tokens_before", "tokens_after", "encoded_chars")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document fit together, and how usual their links are."""
+    return align_tokens(read_table(spark, tables_dir, "documents"),
+                        tokenizer_json("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's piece ids and of the text they decode to."""
+    model = piece_model("piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, tables_dir, "documents"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return decode_pieces(encoded, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
