@@ -14,9 +14,8 @@ counts the bitmaps go back to their chunks, where each document adds up its own.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,17 +32,16 @@ from recordflow.llm.pieces import SPACE
 from recordflow.session import fresh_path
 from recordflow.sources.tables import store
 
-#: Words whose links a worker keeps before it starts over (about 100 MB).
-CACHED_WORDS = 150_000
 #: A chunk of documents ends at so many links, or at 65,536 documents.
 CHUNK_LINKS = 3_000_000
 #: Bitmaps of one chunk are made for so many bits at a time.
 BITS_AT_ONCE = 1 << 25
 
-# A text can be cut before a space between two words: neither tokenizer joins
-# what stands before it with it.
-_CUT = re.compile(r"(?<=[^ ])(?= \S)")
-_PLAIN_SPACES = re.compile(r" (?!\S)")
+#: How byte-level tokenizers of this kind cut a text before they merge bytes.
+BYTE_LEVEL_PARTS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                    r"|\s+(?!\S)|\s+")
+# The fast encoder can't take much longer stretches of white space.
+_LONG_BLANK = re.compile(r"\s{10000}")
 
 
 def byte_level_bytes() -> dict[str, int]:
@@ -57,83 +55,89 @@ def byte_level_bytes() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+class ByteLevelTokenizer:
+    """Encodes with a byte-level ``tokenizers`` file; special tokens' strings are plain text.
+
+    tiktoken does so six times as fast as the library the file is made for, if
+    the ids follow the order of the merges.
+    """
+
+    def __init__(self, definition: str):
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        self._whole = Tokenizer.from_str(definition)
+        self._whole.encode_special_tokens = True
+        byte = byte_level_bytes()
+        special = self._whole.get_added_tokens_decoder()
+        ranks = {bytes(byte[c] for c in t): i
+                 for t, i in self._whole.get_vocab(False).items() if i not in special}
+        self.widths = np.zeros(self._whole.get_vocab_size(), "int64")
+        for token, i in ranks.items():
+            self.widths[i] = len(token)
+        merged = ["".join(m if isinstance(m, list) else m.split(" "))
+                  for m in json.loads(definition)["model"]["merges"]]
+        ids = [self._whole.token_to_id(t) for t in merged]
+        self._fast = (Encoding("bytes", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks,
+                               special_tokens={}) if ids == sorted(ids) else None)
+
+    def encode(self, text: str) -> list[int]:
+        if self._fast and not _LONG_BLANK.search(text):
+            return self._fast.encode_ordinary(text)
+        return self._whole.encode(text, add_special_tokens=False).ids
+
+
 class TokenAligner:
     """Links the tokens of a byte-level tokenizer (A) and a sentencepiece model (B)."""
 
-    def __init__(self, definition: str, model: bytes, cached_words: int = CACHED_WORDS):
+    def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self._a = Tokenizer.from_str(definition)
-        self._a.encode_special_tokens = True  # their strings in a text are plain text
-        byte = byte_level_bytes()
-        self._a_bytes = {i: bytes(byte[c] for c in t) for t, i in self._a.get_vocab(False).items()}
+        self._a = ByteLevelTokenizer(definition)
         self._b = b = SentencePieceProcessor(model_proto=model)
         self._b_bytes = [bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i)
                          else b.id_to_piece(i).replace(SPACE, " ").encode()
                          for i in range(b.get_piece_size())]
-        self._known: dict[str, tuple[str, bytes, int] | None] = {}
-        self._most = cached_words
+        self._b_widths = np.array([len(piece) for piece in self._b_bytes])
+        # Each id with what may follow it in the text of a group: first A's, then B's.
+        self._written = [f"{i}{mark}" for size, marks in ((len(self._a.widths), ",|"),
+                                                          (len(self._b_bytes), ",;"))
+                         for i in range(size) for mark in marks]
 
-    def _link(self, part: str, a: list[int], b: list[int]) -> tuple[str, bytes, int] | None:
-        """The groups, links (``a << 32 | b``) and number of A tokens of one part of a text.
+    def align(self, text: str) -> tuple[str, int, np.ndarray, int]:
+        """The groups as text, their number, all links (``a << 32 | b``) and the number of A tokens.
 
-        None if the tokens don't spell the part.
+        Nothing if the text is empty or the tokens don't spell it.
         """
-        raw = part.encode()
-        if (b"".join([self._a_bytes[i] for i in a]) != raw
-                or b"".join([self._b_bytes[i] for i in b]) != raw):
-            return None
-        groups, links = [], array("q")
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(self._a_bytes[a[0]]), len(self._b_bytes[b[0]])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i + 1]))}|"
-                              f"{','.join(map(str, b[first_b:j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return ";".join(groups), links.tobytes(), len(a)
-                first_a, first_b = i, j
-                end_a += len(self._a_bytes[a[i]])
-                end_b += len(self._b_bytes[b[j]])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(self._a_bytes[a[i]])
-            else:
-                j += 1
-                end_b += len(self._b_bytes[b[j]])
-
-    def align(self, text: str) -> tuple[str, np.ndarray, int]:
-        """The groups, links and number of A tokens of a text; nothing if tokens don't spell it."""
-        if not text:
-            return "", np.empty(0, "int64"), 0
-        if text[0] == " " or _PLAIN_SPACES.search(text):
-            parts = _CUT.split(" " + text)
-        else:
-            parts = [" " + w for w in text.split(" ")]
-        known = self._known
-        if len(known) > self._most:
-            known.clear()
-        new = [p for p in dict.fromkeys(parts) if p not in known]
-        if new:
-            encoded = self._a.encode_batch_fast(new, add_special_tokens=False)
-            # The model adds the first space itself.
-            pieces = self._b.encode([p[1:] for p in new], num_threads=1)
-            for part, a, b in zip(new, encoded, pieces):
-                known[part] = self._link(part, a.ids, b)
-        found = [known[p] for p in parts]
-        if None in found:
-            return "", np.empty(0, "int64"), 0
-        return (";".join([f[0] for f in found]), np.frombuffer(b"".join([f[1] for f in found]), "int64"),
-                sum([f[2] for f in found]))
+        raw = (" " + text).encode()
+        listed = self._b.encode(text, num_threads=1) if text else []
+        if b"".join([self._b_bytes[i] for i in listed]) != raw:
+            return "", 0, np.empty(0, "int64"), 0
+        a, b = np.array(self._a.encode(" " + text)), np.array(listed)
+        a_ends, b_ends = np.cumsum(self._a.widths[a]), np.cumsum(self._b_widths[b])
+        ends = np.zeros(len(raw) + 1, "int8")  # bytes where tokens of A (1), B (2) or both (3) end
+        ends[a_ends] = 1
+        ends[b_ends] += 2
+        # Between two ends the text belongs to one token of each: they are linked there.
+        at = np.flatnonzero(ends)
+        kinds = ends[at]
+        a_link = np.cumsum(np.r_[0, kinds[:-1] & 1])
+        b_link = np.cumsum(np.r_[0, kinds[:-1] >> 1])
+        # A group lists its tokens of A before those of B.
+        a_last, b_last = ends[a_ends] == 3, ends[b_ends] == 3
+        a_before = np.r_[0, np.flatnonzero(a_last) + 1]
+        b_before = np.r_[0, np.flatnonzero(b_last) + 1]
+        written = np.empty(len(a) + len(b), "int64")
+        written[np.arange(len(a)) + np.repeat(b_before[:-1], np.diff(a_before))] = 2 * a + a_last
+        written[np.arange(len(b)) + np.repeat(a_before[1:], np.diff(b_before))] = (
+            2 * (len(self._a.widths) + b) + b_last)
+        groups = "".join([self._written[i] for i in written.tolist()])
+        return groups[:-1], len(a_before) - 1, a[a_link] << 32 | b[b_link], len(a)
 
 
 @lru_cache(maxsize=1)
 def _worker_aligner(definition: str, model: bytes) -> TokenAligner:
-    """The aligner of this Python worker, which keeps its words from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    """The aligner of this Python worker, kept from task to task."""
     return TokenAligner(definition, model)
 
 
@@ -216,8 +220,7 @@ def _index(docs: DataFrame, definition: str, model: bytes, keep_groups: bool) ->
             wanted = types.set(1, pa.field("doc_id", batch.schema.field(0).type))
             first, out = 0, []
             for row, text in enumerate(batch.column(1), 1):
-                groups, found, n_a = aligner.align(text.as_py() or "")
-                n_groups = groups.count(";") + 1 if groups else 0
+                groups, n_groups, found, n_a = aligner.align(text.as_py() or "")
                 out.append((len(sizes), n_a, groups.count(",") + 2 * n_groups - n_a, n_groups,
                             len(found), hashlib.sha256(groups.encode()).hexdigest() if groups else "",
                             groups if keep_groups else None))
@@ -267,8 +270,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes,
 
     ``definition`` is the text of a byte-level ``tokenizers`` file (A), which
     reads each text with a space before it, and ``model`` the content of a
-    sentencepiece model (B), which adds that space itself. Neither may join text
-    across a space between words. Returns one row per document:
+    sentencepiece model (B), which adds that space itself. Returns one row per document:
 
     - ``doc_id``, ``n_a``, ``n_b``: its number of tokens;
     - ``n_groups``, ``groups_sha256``: where tokens of both end at the same byte the

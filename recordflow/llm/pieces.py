@@ -11,7 +11,6 @@ which the rewritten text alone wouldn't tell.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,15 +23,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
-#: Words whose ids a worker keeps before it starts over (about 60 MB).
-CACHED_WORDS = 200_000
 #: A worker hands on its rows once they hold about so many ids.
 BATCH_IDS = 500_000
 
 # Kinds of pieces, as the model file numbers them.
 _USER_DEFINED, _BYTE = 4, 6
-# The number by which a model file says that its pieces come from merging pairs.
-_PAIR_MERGES = 2
 
 
 def piece_model(name: str, folder: str | None = None) -> bytes:
@@ -138,13 +133,9 @@ class Normalizer:
 
 
 class PieceTokenizer:
-    """Encodes texts exactly as sentencepiece does, and places the pieces in the source.
+    """Encodes texts exactly as sentencepiece does, and places the pieces in the source."""
 
-    No piece of a pair-merging model usually runs on from a word into the next
-    space; then each word is encoded by itself, once for all its occurrences.
-    """
-
-    def __init__(self, model: bytes, cached_words: int = CACHED_WORDS):
+    def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
         from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
@@ -161,35 +152,23 @@ class PieceTokenizer:
         self._unknown = self._encoder.unk_id()
         self._widths = np.array([1 if p.type == _BYTE else len(p.piece.encode())
                                  for p in proto.pieces])
-        apart = (proto.trainer_spec.model_type == _PAIR_MERGES
-                 and not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces))
-        self._words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)").findall
-        self._known: dict[str, bytes] = {}
-        self._most = cached_words if apart else 0
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self._known) > self._most:
-            self._known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self._known]
-        for word, ids in zip(new, self._encoder.encode(new, num_threads=1) if new else []):
-            self._known[word] = array("i", ids).tobytes()
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text's ids, and the source bytes where its pieces start, with the last one's end."""
         written, source = self._normalize(text)
-        words = self._words(written)
-        self._learn(words)
-        ids = np.frombuffer(b"".join([self._known[w] for w in words]), "int32")
+        ids = np.array(self._encoder.encode(written, num_threads=1), "int32")
+        bounds = np.zeros(len(ids) + 1, "int64")
         widths = self._widths[ids]
         if (ids == self._unknown).any():  # these are as wide as what they stand for
-            pieces = [p for w in words for p in self._encoder.encode(w, out_type=str)]
+            pieces = self._encoder.encode(written, out_type=str, num_threads=1)
             widths = np.where(ids == self._unknown, [len(p.encode()) for p in pieces], widths)
-        return ids, source[np.concatenate([[0], np.cumsum(widths)])]
+        np.cumsum(widths, out=bounds[1:])
+        return ids, source[bounds]
 
 
 @lru_cache(maxsize=1)
 def _worker_tokenizer(model: bytes) -> PieceTokenizer:
-    """The tokenizer of this Python worker, which keeps its words from task to task."""
+    """The tokenizer of this Python worker, kept from task to task."""
     return PieceTokenizer(model)
 
 

@@ -99,3 +99,9 @@ def test_bitmaps_hold_each_documents_number_of_links(monkeypatch):
     for pair in set(links.tolist()):
         want = np.bincount(places[links == pair], minlength=500)
         assert (times[pair] == want).all() and documents[pair] == (want > 0).sum()
+
+
+def test_very_long_white_space_is_encoded_whole():
+    tokenizer = alignment.ByteLevelTokenizer(tokenizer_json("byte_bpe_50k.json"))
+    text = "word" + " " * 1_000_000 + "\n" + "x" * 100_000
+    assert tokenizer.widths[tokenizer.encode(text)].sum() == len(text)
