@@ -25,7 +25,8 @@ from recordflow.operators import reports as rp
 from recordflow.plans import bootstrap
 from recordflow.plans import deliver as delivery
 from recordflow.plans import migrate as migration
-from recordflow.plans import replay
+from recordflow.plans import replay, retry
+from recordflow.plans.feed_migration import run_feed_migration
 from recordflow.session import fresh_path
 from recordflow.sources import catalog, feed
 from recordflow.sources.tables import read_table, spread, store
@@ -109,7 +110,21 @@ def pack_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_target_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mp.build_target_records(_records(spark, tables_dir), _mappings(spark, tables_dir))
+    """Every contactable lead in the target schema; refused mappings are stored."""
+    return mp.build_target_records(_records(spark, tables_dir), _mappings(spark, tables_dir),
+                                   refused_path=fresh_path(spark, "refused-mappings"))
+
+
+def preview_mapping_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the admin's mapping edits would change in the leads' target fields."""
+    mappings = _mappings(spark, tables_dir)
+    edited = registry.override_mappings(mappings, read_table(spark, tables_dir, "mapping_edits"))
+    return mp.preview_mappings(_records(spark, tables_dir), mappings, edited)
+
+
+def overwritten_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source column, how often its value is lost to another column of the same field."""
+    return mp.overwritten_values(_records(spark, tables_dir), _mappings(spark, tables_dir))
 
 
 def validate_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -549,6 +564,21 @@ def migrate_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.targets
 
 
+def migrate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate all catalog sources from their raw feed pages; one row per outcome."""
+    return run_feed_migration(
+        spark, _pages(spark, tables_dir), _catalog(spark, tables_dir), _mappings(spark, tables_dir),
+        _parents(spark, tables_dir), fresh_path(spark, "feed-migration"),
+        _next_run_id(spark, tables_dir)).records
+
+
+def retry_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every source again that failed or was halted, from where it stopped."""
+    return retry.retry_sources(
+        _records(spark, tables_dir), _mappings(spark, tables_dir), _checkpoints(spark, tables_dir),
+        _parents(spark, tables_dir), fresh_path(spark, "retry"), _next_run_id(spark, tables_dir))
+
+
 def deliver_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver every contactable lead to a table sink; one outcome per record.
 

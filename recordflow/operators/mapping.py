@@ -95,6 +95,12 @@ def _has_value(attrs: Column, cols: Column) -> Column:
                       F.lit(False))
 
 
+def _reachable(attrs: Column) -> Column:
+    """Whether a record joined with its rules has both a phone and an email."""
+    return (_has_value(attrs, F.col(f"cand_{PHONE_FIELD}"))
+            & _has_value(attrs, F.col(f"cand_{EMAIL_FIELD}")))
+
+
 def map_contactable(records: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Target fields of the records that carry both a phone and an email.
 
@@ -104,10 +110,22 @@ def map_contactable(records: DataFrame, rules: DataFrame, keep: tuple[str, ...]
     """
     attrs = F.col("attrs")
     joined = records.join(rules, "source_key", "inner")
-    reachable = (_has_value(attrs, F.col(f"cand_{PHONE_FIELD}"))
-                 & _has_value(attrs, F.col(f"cand_{EMAIL_FIELD}")))
-    return joined.filter(reachable).select("source_key", "record_offset",
-                                           *_target_columns(attrs), *keep)
+    return joined.filter(_reachable(attrs)).select("source_key", "record_offset",
+                                                   *_target_columns(attrs), *keep)
+
+
+def route_records(records: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Contactable records with their target fields, and the invalid ones without any.
+
+    ``records`` has a flag ``valid`` and null ``attrs`` where it is false.
+    ``outcome`` is ``saved`` or ``rejected``; valid records that can't be
+    contacted are left out.
+    """
+    attrs = F.col("attrs")
+    outcome = F.when(~F.col("valid"), "rejected").when(_reachable(attrs), "saved")
+    return (records.join(rules, "source_key", "left").withColumn("outcome", outcome)
+            .where("outcome is not null")
+            .select("source_key", "record_offset", "outcome", *_target_columns(attrs), *keep))
 
 
 def apply_mappings(records: DataFrame, mappings: DataFrame,
@@ -155,14 +173,17 @@ def usable_mappings(mappings: DataFrame, on_invalid: str = "quarantine",
 
 def build_target_records(records: DataFrame, mappings: DataFrame,
                          on_invalid: str = "quarantine",
-                         source_table: str = COMPANY_TABLE) -> DataFrame:
+                         source_table: str = COMPANY_TABLE,
+                         refused_path: str | None = None) -> DataFrame:
     """Contactable leads, cleansed and in the target schema.
 
     dedupe → sanitize → contactable filter → field mapping. Mappings to a
     destination outside the target schema either fail the job or are left
-    out (see :func:`usable_mappings`).
+    out (see :func:`usable_mappings`) and stored under ``refused_path``.
     """
-    good, _bad = usable_mappings(mappings, on_invalid)
+    good, refused = usable_mappings(mappings, on_invalid)
+    if refused_path:
+        refused.write.mode("overwrite").parquet(refused_path)
     rules = broadcast_if_small(mapping_rules(good, source_table))
     # Records of sources without mappings cannot be contactable: drop them
     # before the dedupe shuffle rather than after it.
@@ -187,3 +208,87 @@ def mapping_coverage(discovered: DataFrame, mappings: DataFrame,
         F.count_if(F.col("__in_records") & F.col("__in_reg").isNull()).alias("missing"),
         F.count_if(F.col("__in_records").isNull() & F.col("__in_reg")).alias("stale"))
     return per.join(seen_keys, "source_key", "inner")
+
+
+def preview_mappings(records: DataFrame, before: DataFrame, after: DataFrame,
+                     source_table: str = COMPANY_TABLE) -> DataFrame:
+    """Every target value that differs between two versions of the registry.
+
+    One row per record and field with the value ``before`` and ``after``; a
+    record that only one version makes contactable has nulls on the other side.
+    Sources whose rules are equal are dropped first. The others' records are
+    read and moved once, and of each only the fields whose rules differ are
+    computed, unless the record starts or stops being contactable.
+    """
+    old, new = (mapping_rules(usable_mappings(m)[0], source_table) for m in (before, after))
+    names = [c for c in old.columns if c != "source_key"]
+    rules = (old.select("source_key", F.struct(*names).alias("old"))
+             .join(new.select("source_key", F.struct(*names).alias("new")), "source_key", "full_outer")
+             .where(~F.col("old").eqNullSafe(F.col("new"))))
+    rules = broadcast_if_small(rules)
+    clean = sanitize_records(current_records(
+        records.join(rules.select("source_key"), "source_key", "left_semi")))
+    attrs = F.col("attrs")
+
+    def contactable(version: str) -> Column:
+        return (_has_value(attrs, F.col(version)[f"cand_{PHONE_FIELD}"])
+                & _has_value(attrs, F.col(version)[f"cand_{EMAIL_FIELD}"]))
+
+    def value(version: str, field: str) -> Column:
+        found = (_json_object(attrs, F.col(version)[f"json_{field}"]) if field in JSON_FIELDS
+                 else _last_non_null(attrs, F.col(version)[f"cand_{field}"]))
+        return F.when(F.col(f"{version}_sent"), found)
+
+    def change(field: str) -> Column:
+        rule = f"json_{field}" if field in JSON_FIELDS else f"cand_{field}"
+        may_differ = ((F.col("old_sent") != F.col("new_sent"))
+                      | ~F.col("old")[rule].eqNullSafe(F.col("new")[rule]))
+        return F.when(may_differ, F.struct(F.lit(field).alias("field"),
+                                           value("old", field).alias("before"),
+                                           value("new", field).alias("after")))
+
+    sent = (clean.join(rules, "source_key")
+            .withColumn("old_sent", contactable("old")).withColumn("new_sent", contactable("new"))
+            .where("old_sent or new_sent"))
+    return (sent.select("source_key", "record_offset",
+                        F.explode(F.array_compact(F.array(*map(change, TARGET_FIELDS)))).alias("c"))
+            .select("source_key", "record_offset", "c.*")
+            .where(~F.col("before").eqNullSafe(F.col("after"))))
+
+
+def overwritten_values(records: DataFrame, mappings: DataFrame,
+                       source_table: str = COMPANY_TABLE) -> DataFrame:
+    """How often columns that share a target field give it its value or lose theirs.
+
+    ``filled`` counts rows with a value in the column, ``won`` those where it
+    becomes the field's, ``lost`` those where another column's different value
+    does. Only the columns concerned are cleansed, and the counts are added up
+    in each task before they are moved.
+    """
+    used = (usable_mappings(mappings)[0]
+            .where((F.col("source_table") == source_table)
+                   & F.col("destination_field").isin(list(PLAIN_FIELDS))))
+    shared = (used.groupBy("source_key", "destination_field")
+              .agg(F.sort_array(F.collect_set("source_column"), asc=False).alias("columns"))
+              .where(F.size("columns") > 1)
+              .groupBy("source_key")
+              .agg(F.collect_list(F.struct("destination_field", "columns")).alias("shared")))
+    joined = records.join(broadcast_if_small(shared), "source_key")
+    wanted = F.flatten(F.col("shared.columns"))
+    clean = sanitize_records(joined.withColumn("attrs", F.map_filter(
+        "attrs", lambda column, value: value.isNotNull() & F.array_contains(wanted, column))))
+    # The columns with a value, the one that wins first.
+    filled = F.transform("shared", lambda s: F.struct(
+        s["destination_field"].alias("destination_field"),
+        F.filter(F.transform(s["columns"], lambda c: F.struct(
+            c.alias("source_column"), F.try_element_at("attrs", c).alias("value"))),
+            lambda v: v["value"].isNotNull()).alias("values")))
+    fields = clean.select("source_key", F.explode(filled).alias("f")).select("source_key", "f.*")
+    values = fields.select("source_key", "destination_field",
+                           F.get("values", F.lit(0))["value"].alias("winner"),
+                           F.posexplode("values").alias("place", "v"))
+    return (values.groupBy("source_key", F.col("v.source_column").alias("source_column"),
+                           "destination_field")
+            .agg(F.count("*").alias("filled"), F.count_if(F.col("place") == 0).alias("won"),
+                 F.count_if((F.col("place") > 0) & (F.col("v.value") != F.col("winner")))
+                 .alias("lost")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.jsontext import (count_objects_udf, json_type, object_text_map,
                                            split_objects_udf, variant_text)
+from recordflow.operators._util import broadcast_if_small
 
 PAGE_KEY = ["source_key", "page_offset"]
 
@@ -31,6 +32,21 @@ def latest_pages(pages: DataFrame, successful_only: bool = False) -> DataFrame:
             .select(*PAGE_KEY, *cols))
 
 
+def single_fetches(pages: DataFrame) -> DataFrame:
+    """Each page once, with its latest fetch, moving only pages that were fetched again.
+
+    Most pages are fetched once; they stay where they are, bodies and all. Of
+    several fetches at the same time the one with the lowest status counts.
+    """
+    repeated = broadcast_if_small(pages.groupBy(*PAGE_KEY).count().where("count > 1")
+                                  .select(*PAGE_KEY))
+    newest = Window.partitionBy(*PAGE_KEY).orderBy(F.desc("fetched_at"), "http_status",
+                                                   F.xxhash64("body"))
+    again = (pages.join(repeated, PAGE_KEY, "left_semi")
+             .withColumn("__rank", F.row_number().over(newest)).where("__rank = 1").drop("__rank"))
+    return pages.join(repeated, PAGE_KEY, "left_anti").unionByName(again)
+
+
 def split_pages(pages: DataFrame) -> DataFrame:
     """One row per top-level object of each page body, numbered from 0."""
     return pages.select(
@@ -92,7 +108,15 @@ def feed_page_status(pages: DataFrame) -> DataFrame:
     ``failed``, ``short_page`` or ``open``. Each source is summarised with
     aggregates (first stop, then counts up to it), never a per-source sort.
     """
-    counted = page_object_counts(pages)
+    return feed_ends(page_object_counts(pages)).drop("stop_offset")
+
+
+def feed_ends(counted: DataFrame) -> DataFrame:
+    """:func:`feed_page_status` of counted pages, with the offset of the page that ended each feed.
+
+    ``counted`` has one row per page (see :func:`page_object_counts`);
+    ``stop_offset`` is null for a feed that is still open.
+    """
     stops = F.col("failed") | (F.col("row_count") < F.col("page_limit"))
     first_stop = counted.groupBy("source_key").agg(
         F.min(F.when(stops, F.col("page_offset"))).alias("__stop"))
@@ -111,7 +135,7 @@ def feed_page_status(pages: DataFrame) -> DataFrame:
     nxt = F.when(F.col("__stop").isNull(), last["page_offset"] + last["page_limit"]) \
         .otherwise(last["page_offset"] + last["row_count"])
     return per.select("source_key", "pages_read", "records", state.alias("end_state"),
-                      nxt.cast("long").alias("next_offset"))
+                      nxt.cast("long").alias("next_offset"), F.col("__stop").alias("stop_offset"))
 
 
 def failed_at_start(pages: DataFrame) -> DataFrame:
