@@ -8,10 +8,10 @@ Two sinks are supported:
   (nothing mapped, a refused destination) fail with their reason.
 * a **send function** for an external target: ``send(pdf) -> pdf`` receives
   a few target records as pandas rows and returns, for each, ``saved``,
-  ``target_id``, ``message`` and ``cause``. It runs inside ``mapInPandas``, so
-  batches go out from every executor in parallel and a rejected record
-  never stops the others. Its outcomes are written once and read back, so
-  later steps do not send again.
+  ``target_id``, ``message`` and ``cause``. Batches go out from every executor
+  in parallel, and a rejected record never stops the others. Answers are
+  written down as they come (:mod:`recordflow.plans.sending`), so nothing that
+  was accepted is sent again.
 """
 
 from __future__ import annotations
@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 
 from recordflow.operators._util import broadcast_if_small
 from recordflow.operators.ledger import record_identifier
+from recordflow.plans.sending import send_records
 from recordflow.schema import TARGET_FIELDS
+from recordflow.session import fresh_path
 
 OUTCOME_COLUMNS = ["run_id", "source_key", "record_offset", "page_no", "saved", "target_id",
                    "record_identifier", "message", "cause", "ts"]
 
-SEND_RESULT_SCHEMA = ("source_key string, record_offset bigint, saved boolean, "
-                      "target_id bigint, message string, cause string")
-
 
 def target_id(source_key, record_offset):
     """Stable id of a record in a table sink: a hash of its key."""
@@ -77,40 +76,29 @@ def deliver_to_table(spark: SparkSession, targets: DataFrame, out_dir: str, run_
 
 
 def deliver_with_send(targets: DataFrame, send: Callable[[pd.DataFrame], pd.DataFrame],
-                      run_id: int, now=None, batch_rows: int = 1) -> DataFrame:
+                      run_id: int, now=None, batch_rows: int = 1,
+                      answers_path: str | None = None) -> DataFrame:
     """Send target records through ``send``; exactly one outcome per record.
 
     ``send`` gets ``batch_rows`` records at a time. A call that raises marks
     just these failed, with the error as cause, and a record that an answer
-    leaves out is failed too. With more than one row a call, records accepted
-    before the error count as failed with the rest.
+    leaves out is failed too. Answers are stored under ``answers_path`` (default:
+    a fresh folder) as they come; records that they show as saved, from an
+    earlier start that was stopped, say, are not sent again.
     """
     fields = ["source_key", "record_offset", *[f for f in TARGET_FIELDS if f in targets.columns]]
     if "parent_id" in targets.columns:
         fields.append("parent_id")
-    answer = ["source_key", "record_offset", "saved", "target_id", "message", "cause"]
-
-    def run(batches):
-        for pdf in batches:
-            for at in range(0, len(pdf), batch_rows):
-                part = pdf.iloc[at:at + batch_rows].reset_index(drop=True)
-                try:
-                    got = send(part)[answer]
-                    if len(got):
-                        yield got
-                except Exception as exc:  # a failed request fails its records only
-                    yield pd.DataFrame({
-                        "source_key": part["source_key"], "record_offset": part["record_offset"],
-                        "saved": False, "target_id": None,
-                        "message": "Target request failed", "cause": str(exc)})
-
-    # Of several answers to one record, a saved one counts.
+    answers = send_records(targets.select(*fields), send,
+                           answers_path or fresh_path(targets.sparkSession, "answers"), batch_rows)
+
+    # Of several answers to one record, a saved one counts, and then the latest.
     key = ["source_key", "record_offset"]
-    results = (targets.select(*fields).mapInPandas(run, SEND_RESULT_SCHEMA)
-               .withColumn("saved", F.coalesce("saved", F.lit(False))).groupBy(*key)
-               .agg(F.max_by(F.struct("saved", "target_id", "message", "cause"),
-                             F.struct("saved", "target_id")).alias("r")))
-    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    results = answers.groupBy(*key).agg(
+        F.max_by(F.struct("saved", "target_id", "message", "cause", "answered_at"),
+                 F.struct("saved", "answered_at", "target_id")).alias("r"))
+    stamp = (F.lit(now).cast("timestamp") if now is not None
+             else F.coalesce("r.answered_at", F.current_timestamp()))
     answered = F.col("r").isNotNull()
     return (targets.select(*key, "page_no", "record_identifier").join(results, key, "left")
             .select(F.lit(run_id).cast("long").alias("run_id"), *key, "page_no",

@@ -25,7 +25,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +36,6 @@ from recordflow.operators.ledger import dead_letter
 from recordflow.operators.reports import utc_day
 from recordflow.plans import deliver
 from recordflow.schema import TARGET_FIELDS
-from recordflow.session import fresh_path
 from recordflow.sources.tables import store
 
 
@@ -82,22 +80,6 @@ def _plan(records: DataFrame, mappings: DataFrame, checkpoints: DataFrame, attac
     return targets, starts, ends
 
 
-def _send_rest(staged: DataFrame, send: Callable[[pd.DataFrame], pd.DataFrame], run_id: int, now,
-               outcomes_path: str) -> DataFrame:
-    """Outcomes of all staged records, sending those the run hasn't saved yet."""
-    spark, key = staged.sparkSession, ["source_key", "record_offset"]
-    try:
-        saved = spark.read.parquet(outcomes_path).filter("saved")
-    except AnalysisException:  # the run's first start
-        return store(deliver.deliver_with_send(staged, send, run_id, now),
-                     fresh_path(spark, "sent"))
-    # Copied, as the outcomes' folder is about to be overwritten.
-    saved = store(saved.withColumn("run_id", F.lit(run_id).cast("long")), fresh_path(spark, "saved"))
-    rest = staged.join(saved, key, "left_anti")
-    return store(deliver.deliver_with_send(rest, send, run_id, now)
-                 .unionByName(saved), fresh_path(spark, "sent"))
-
-
 def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
                   checkpoints: DataFrame, parents: DataFrame, catalog: DataFrame,
                   out_dir: str, run_id: int, now=None, page_size: int = 50,
@@ -110,8 +92,8 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
     (``source_key``, ``message``) are those whose feed could not be read: each
     ends ``failed`` where it stood, with a ledger row without offset, while
     the others go on. Mappings to a field that the target lacks are left out
-    and stored in ``refused_mappings``. With ``send``, a rerun of a run sends
-    only what its stored outcomes don't show as saved.
+    and stored in ``refused_mappings``. With ``send``, a run that is started again,
+    wherever it was stopped, sends only what the target hasn't accepted.
     """
     mappings, refused = mp.usable_mappings(mappings)
     store(refused, f"{out_dir}/refused_mappings/run_id={run_id}")
@@ -142,7 +124,8 @@ def run_migration(spark: SparkSession, records: DataFrame, mappings: DataFrame,
     if send is None:
         outcomes = deliver.deliver_to_table(spark, staged, out_dir, run_id, now)
     else:
-        outcomes = _send_rest(staged, send, run_id, now, outcomes_path)
+        outcomes = deliver.deliver_with_send(staged, send, run_id, now,
+                                             answers_path=f"{out_dir}/answers/run_id={run_id}")
     if failed_sources is not None:
         stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
         outcomes = outcomes.unionByName(broken.select(

@@ -93,7 +93,8 @@ def run_replay(spark: SparkSession, errors: DataFrame, records: DataFrame, mappi
     if send is None:
         saved = deliver.deliver_to_table(spark, targets, out_dir, run_id, now)
     else:
-        saved = deliver.deliver_with_send(targets, send, run_id, now)
+        saved = deliver.deliver_with_send(targets, send, run_id, now,
+                                          answers_path=f"{out_dir}/answers/run_id={run_id}")
     refused = (flagged.filter(F.col("reason").isNotNull())
                .withColumn("page_no", F.lit(None).cast("long"))
                .select(*PAIR, "page_no", "record_identifier", "reason"))
