@@ -5,7 +5,8 @@ it and ignores the others, so a passage still gives equal hashes where its
 changed words fall into a mask's gaps. Equal hashes only say where to look.
 There the document and the benchmark item are laid side by side. The item is
 found if at least four in five of all its words agree, and a part of it by the
-longest stretch in which as many do.
+longest stretch in which as many do. Items shorter than a mask are found word
+for word.
 
 All of it is Spark SQL. The benchmark's hashes are broadcast, in blocks of
 bounded size however many there are, so documents are never shuffled.
@@ -62,19 +63,40 @@ def _overlap(words: str, start: Column, item: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), zero, step)
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 12) -> DataFrame:
+def _short_items(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Texts that hold an item too short for the masks, all its words in their order."""
+    keyed = items.select("item_id", "item", F.xxhash64("item").alias("hash"))
+    if keyed.count() <= BLOCK_SEEDS:
+        keyed = F.broadcast(keyed)
+    lengths = [n for n, in items.select(F.size("item")).distinct().collect()]  # under ten
+
+    def hashes(n: int) -> Column:
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - (n - 1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, n)))
+
+    none = F.array().cast("array<long>")
+    found = F.array_distinct(F.flatten(F.array(none, *[F.coalesce(hashes(n), none) for n in lengths])))
+    return (texts.select("doc_id", F.explode(found).alias("hash")).join(keyed, "hash")
+            .select("doc_id", "item_id", F.size("item").alias("matched_words"),
+                    F.size("item").alias("item_words")))
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 12,
+                       least_item_words: int = 4) -> DataFrame:
     """Documents that hold a benchmark item, or a long enough part of one.
 
     Returns ``doc_id``, ``item_id``, ``matched_words`` and ``item_words`` for each
     document and item that agree in at least four in five of the item's words, or
-    in a stretch of at least ``least_words`` matching words. Items of under ten words and
-    null texts match nothing. Of repeated rows, each pair comes once; rows
+    in a stretch of at least ``least_words`` matching words. Items of under ten words
+    must agree in all of them, and those of under ``least_item_words``, which any
+    text may hold by chance, and null texts match nothing. Of repeated rows, each pair comes once; rows
     without ``doc_id`` or ``item_id`` count as one document or item. Other
     columns are left out.
     """
-    items = store(benchmark.select("item_id", text_words("text").alias("item"))
-                  .where(F.size("item") >= SPAN).distinct(),
-                  fresh_path(docs.sparkSession, "benchmark-words"))
+    everything = store(benchmark.select("item_id", text_words("text").alias("item"))
+                       .where(F.size("item") >= least_item_words).distinct(),
+                       fresh_path(docs.sparkSession, "benchmark-words"))
+    items, short = (everything.where(F.size("item") >= SPAN), everything.where(F.size("item") < SPAN))
     seeds = items.select("item_id", "item", _positions("item").alias("item_at"))
     seeds = reduce(DataFrame.union, [seeds.select(
         _seed("item", F.col("item_at"), m).alias("seed"), F.lit(m).alias("mask"), "item_at",
@@ -99,10 +121,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
             "doc_id", "item_id", F.size("item").alias("item_words"),
             _overlap("words", at - F.col("item_at"), "item").alias("overlap")))
     whole = 5 * F.col("overlap.all") >= 4 * F.col("item_words")
-    return (reduce(DataFrame.union, found)
-            .where(whole | (F.col("overlap.best") >= least_words))
-            .withColumn("matched_words", F.when(whole, F.col("overlap.all"))
-                        .otherwise(F.col("overlap.best")))
+    matched = (reduce(DataFrame.union, found)
+               .where(whole | (F.col("overlap.best") >= least_words))
+               .select("doc_id", "item_id", F.when(whole, F.col("overlap.all"))
+                       .otherwise(F.col("overlap.best")).alias("matched_words"), "item_words"))
+    if not short.isEmpty():
+        matched = matched.union(_short_items(texts, short))
+    return (matched
             .groupBy("doc_id", "item_id")
             .agg(F.max("matched_words").alias("matched_words"),
                  F.max("item_words").alias("item_words")))

@@ -4,7 +4,9 @@ A line is boilerplate on the sites that repeat it: menus, notices and mottos
 stand on a large share of a host's pages, whereas a sentence that many hosts
 quote once is text. So lines are counted by host, as pages that contain them,
 and compared with the host's number of pages. Copies of a page, near ones
-included, count as one: an article is no boilerplate for being copied. All of
+included, count as one: an article is no boilerplate for being copied. Whether
+pages are near copies shows in what they have beside the lines that many pages
+repeat, so pages with a long menu and a short text of their own are none. All of
 it is Spark SQL.
 """
 
@@ -32,12 +34,17 @@ def _key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _sample(text: str) -> Column:
-    """The smallest hashes of a text's runs of three words: much the same for near copies."""
+def _runs(text: str) -> Column:
+    """The hashes of a text's runs of three words, each once."""
     # An array of one hands the words to a lambda, so that they are split once.
-    return F.transform(F.array(F.split(F.lower(text), r"\s+")), lambda w: F.slice(F.array_sort(
-        F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 2, F.lit(1))),
-                                     lambda k: F.xxhash64(F.slice(w, k, 3))))), 1, SAMPLE))[0]
+    return F.transform(F.array(F.split(F.lower(text), r"\s+")), lambda w: F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 2, F.lit(1))),
+                    lambda k: F.xxhash64(F.slice(w, k, 3)))))[0]
+
+
+def _smallest(runs: Column) -> Column:
+    """The smallest hashes: much the same for near copies."""
+    return F.slice(F.array_sort(runs), 1, SAMPLE)
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -48,9 +55,10 @@ def _small(table: DataFrame) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, host: str, most_ratio: float, least_pages: int) -> DataFrame:
     """Each host's boilerplate as one row: the host and ``lines``, an array of line hashes.
 
-    Pages with the same text are one page. A page of which seven eighths also
-    stand on other pages of the host is a near copy, and counts as one page
-    divided by the number of those.
+    Pages with the same text are one page. Lines that ``least_pages`` pages repeat
+    are set aside; if seven eighths of a page's other text also stand on other pages
+    of the host it is a near copy, and counts as one page divided by the number of
+    those. A page without any other text is judged by all of its lines.
     """
     spark = docs.sparkSession
     pages = docs.where(F.col(host).isNotNull()).select(
@@ -58,18 +66,32 @@ def boilerplate_lines(docs: DataFrame, host: str, most_ratio: float, least_pages
     lines = (pages.select("host", "page", F.explode(F.array_distinct(F.transform(
         _lines("text"), _key))).alias("line")).where("line is not null"))
     often = store(lines.distinct().groupBy("host", "line").agg(F.count("*").alias("found"))
-                  .where(F.col("found") >= least_pages).select("host", "line"),
+                  .where(F.col("found") >= least_pages),
                   fresh_path(spark, "repeated-lines"))
     # Only pages with such lines can change what follows; on most hosts they are few.
-    shared = store(lines.join(_small(often), ["host", "line"]).distinct(),
+    shared = store(lines.join(_small(often.drop("found")), ["host", "line"]).distinct(),
                    fresh_path(spark, "pages-of-repeated-lines"))
     some = store(shared.select("host", "page").distinct(), fresh_path(spark, "pages-with-repeats"))
-    runs = store(pages.join(_small(some), ["host", "page"], "left_semi")
-                 .select("host", "page", _sample("text").alias("runs"))
-                 .dropDuplicates(["host", "page"])
-                 .select("host", "page", F.explode("runs").alias("run")),
-                 fresh_path(spark, "page-samples"))
-    copied = store(runs.groupBy("host", "run").agg(F.count("*").alias("copies")).where("copies > 1"),
+    parts = (pages.join(_small(some), ["host", "page"], "left_semi")
+             .select("host", "page", F.explode(_lines("text")).alias("text"))
+             .select("host", "page", _key(F.col("text")).alias("line"), "text")
+             .where("line is not null")
+             .join(_small(often), ["host", "line"], "left"))
+    # A page's smallest hashes are among those of its lines. Copies add nothing to a set.
+    part = F.struct(F.col("found").isNotNull().alias("often"), _smallest(_runs("text")).alias("runs"))
+    own = F.filter("parts", lambda part: ~part["often"])
+    chosen = F.transform(F.when(F.size(own) > 0, own).otherwise(F.col("parts")),
+                         lambda part: part["runs"])
+    runs = store(parts.groupBy("host", "page").agg(F.collect_set(part).alias("parts"))
+                 .select("host", "page", F.explode(_smallest(F.array_distinct(F.flatten(chosen))))
+                         .alias("run")), fresh_path(spark, "page-samples"))
+    # The lines set aside tell how often their runs occur, each looked at once.
+    aside = (parts.where("found is not null").groupBy("host", "line")
+             .agg(F.first("text").alias("text"), F.first("found").alias("found"))
+             .select("host", F.explode(_runs("text")).alias("run"), "found"))
+    copied = store(runs.select("host", "run", F.lit(1).cast("long").alias("found")).unionByName(aside)
+                   .groupBy("host", "run").agg(F.sum("found").alias("copies")).where("copies > 1")
+                   .join(runs.select("host", "run").distinct(), ["host", "run"], "left_semi"),
                    fresh_path(spark, "copied-runs"))
     counts = F.array_sort(F.collect_list(F.coalesce("copies", F.lit(1))))
     weights = store(runs.join(_small(copied), ["host", "run"], "left").groupBy("host", "page")
@@ -96,7 +118,7 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", most_ratio: float =
     white space around it doesn't matter, and blank lines stay. Adds
     ``lines_dropped`` (long). Texts may end up empty. Null texts stay null, rows
     without a host stay as they are, and copies and near copies of a page count
-    as one page. All other columns stay.
+    as one page. All other columns stay, but for one named ``lines_dropped``.
     """
     found = store(boilerplate_lines(docs, host, most_ratio, least_pages)
                   .withColumnsRenamed({host: "__host", "lines": "__drop"}),
@@ -112,4 +134,4 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", most_ratio: float =
             .withColumn("lines_dropped", F.coalesce(
                 F.size(_lines("text")) - F.size(F.col("__kept")), F.lit(0)).cast("long"))
             .withColumn("text", F.coalesce(F.array_join("__kept", "\n"), "text"))
-            .select(*docs.columns, "lines_dropped"))
+            .select(*[c for c in docs.columns if c != "lines_dropped"], "lines_dropped"))

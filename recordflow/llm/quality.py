@@ -35,7 +35,7 @@ RULES = [
     ("capitals", "n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
     ("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 and n_lines > 2"),
     ("repeated_words", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
-    ("variety", "n_distinct_words < 0.3 * n_words and n_words < 5000",
+    ("variety", "n_distinct_words < least(0.3 * n_words, 3 * sqrt(n_words))",
      "n_distinct_words > 0.5 * n_words"),
     ("word_length", "word_chars > 12 * n_words or word_chars < 2 * n_words",
      "word_chars between 3 * n_words and 9 * n_words"),

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-#: Words whose ids a worker keeps before it starts over (about 120 MB).
-CACHED_WORDS = 600_000
+#: Words whose ids a worker keeps before it starts over (about 40 MB).
+CACHED_WORDS = 200_000
 #: How ``word_bpe_49k.json`` splits a word.
 WORD_BPE_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: A worker hands on its pieces in batches of about so many bytes.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
 
 # Python counts these four separators as white space; Unicode's White_Space,
 # which the tokenizers go by, doesn't.

@@ -53,3 +53,12 @@ def test_repeated_rows_and_rows_without_id(spark, docs):
     got = benchmark_overlaps(docs([text] * 4, [1, 1, None, None]), benchmark(spark, [item]))
     assert {tuple(r) for r in got.collect()} == {(1, 0, 20, 20), (None, 0, 20, 20)}
     assert got.count() == 2
+
+
+def test_items_shorter_than_a_mask_are_found_word_for_word(spark, docs):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who wrote it then"),
+                                   (3, "the capital")], "item_id long, text string")
+    texts = ["So: what is the CAPITAL of france", "what is the capital of spain", None, "",
+             "who wrote it then? Who wrote it, then?"]
+    rows = benchmark_overlaps(docs(texts), items).collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 1, 6, 6), (4, 2, 4, 4)]

@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -58,26 +59,34 @@ def test_lines_are_dropped_by_their_share_of_the_hosts_pages(spark, docs):
     assert got[90] == ("Home  | About", 0) and got[91] == (None, 0) and got[92] == ("Home  | About", 0)
 
 
-def sampled_runs(text):
-    """A text's smallest hashes of three words, by the hash function that Spark has."""
-    words = re.split(r"\s+", text.lower(), flags=re.A)
+def all_runs(line):
+    """A line's hashes of three words, by the hash function that Spark has."""
+    words = re.split(r"\s+", line.lower(), flags=re.A)
     hashes = set()
     for k in range(max(len(words) - 3, 0) + 1):
         value = 42
         for word in words[k:k + 3]:
             value = xxh64_intdigest(word.encode(), value)
         hashes.add(value - (value >> 63 << 64))
-    return sorted(hashes)[:64]
+    return sorted(hashes)
 
 
 def test_line_shares_equal_counts_in_python(spark, odd_docs):
     rows = odd_docs.select("source", "text").collect()
-    lines_of = {(r.source, r.text): {x.strip(" \t\n\x0b\f\r") for x in (r.text or "").split("\n")} - {""}
-                for r in rows}
+    trim = lambda line: line.strip(" \t\n\x0b\f\r")
+    raw = {(r.source, r.text): [x for x in (r.text or "").split("\n") if trim(x)] for r in rows}
+    lines_of = {page: set(map(trim, lines)) for page, lines in raw.items()}
     plain = Counter((source, x) for (source, _), lines in lines_of.items() for x in lines)
-    runs = {page: sampled_runs(page[1]) for page, lines in lines_of.items()
-            if any(plain[page[0], x] >= 3 for x in lines)}
+    runs = {}
+    for page, lines in raw.items():
+        often = [plain[page[0], trim(x)] >= 3 for x in lines]
+        if any(often):
+            own = [x for x, repeated in zip(lines, often) if not repeated] or lines
+            runs[page] = sorted({run for x in own for run in all_runs(x)[:64]})[:64]
     copies = Counter((source, run) for (source, _), found in runs.items() for run in found)
+    for (source, line), times in plain.items():
+        if times >= 3:
+            copies.update({(source, run): times for run in all_runs(line)})
     pages, found = defaultdict(float), defaultdict(float)
     for page, lines in lines_of.items():
         source, shared = page[0], runs.get(page)
@@ -85,14 +94,24 @@ def test_line_shares_equal_counts_in_python(spark, odd_docs):
         pages[source] += weight
         for line in lines:
             found[source, line] += weight
-    want = sum(round(found[r.source, x.strip(" \t\n\x0b\f\r")], 6) >= 3
-               and found[r.source, x.strip(" \t\n\x0b\f\r")] > 0.05 * pages[r.source]
+    want = sum(round(found[r.source, trim(x)], 6) >= 3
+               and found[r.source, trim(x)] > 0.05 * pages[r.source]
                for r in rows if r.source is not None for x in (r.text or "").split("\n"))
     got = drop_boilerplate(odd_docs, most_ratio=0.05, least_pages=3)
     assert got.columns == [*odd_docs.columns, "lines_dropped"]
     assert got.groupBy().sum("lines_dropped").first()[0] == want
 
 
+@pytest.mark.parametrize("own_words", [8, 15, 60])
+def test_long_menus_go_from_pages_with_short_texts(docs, own_words):
+    rng = random.Random(own_words)
+    menu = "\n".join(f"menu entry {k} of this site" for k in range(25))
+    own = [" ".join(f"w{rng.randrange(5000)}" for _ in range(own_words)) for _ in range(100)]
+    found = drop_boilerplate(docs([f"{menu}\n{t}" for t in own]))
+    got = {r.doc_id: r.text for r in drop_boilerplate(found).collect()}  # has lines_dropped by now
+    assert [got[k] for k in range(100)] == own
+
+
 def test_copied_articles_are_no_boilerplate(spark, docs):
     rng = random.Random(5)
     some = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
