@@ -22,7 +22,7 @@ from recordflow.sources.tables import read_table, store
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep; those without words go, repeated rows stay."""
     return judge_quality(docs).where("kept").select(docs.columns)
 
 
@@ -54,14 +54,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaks = benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark"), least_words=12)
-    leaks = store(leaks.select("doc_id").distinct(), fresh_path(spark, "leaks"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of the benchmark.
+
+    They are told apart by their texts, so one without ``doc_id`` goes as well.
+    """
+    text = F.xxhash64("text")
+    leaks = benchmark_overlaps(docs.select(text.alias("doc_id"), "text"),
+                               read_table(spark, tables_dir, "benchmark"), least_words=12)
+    leaks = store(leaks.select(F.col("doc_id").alias("__leak")).distinct(), fresh_path(spark, "leaks"))
+    return docs.join(leaks, text == F.col("__leak"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token ids, in pieces with their places in 4096-token sequences."""
+    """The documents' token ids, in pieces with their places in 4096-token sequences.
+
+    An empty or null text is its end id alone, and repeated rows are packed each.
+    """
     pieces = token_pieces(docs, tokenizer_json("word_bpe_49k.json"), capacity=4096, end_id=1,
                           parts=WORD_BPE_PARTS)
     return pack_documents(pieces, capacity=4096)
