@@ -17,6 +17,7 @@ from recordflow.llm.packing import pack_documents
 from recordflow.llm.quality import judge_quality
 from recordflow.llm.simhash import near_duplicates
 from recordflow.llm.tokens import WORD_BPE_PARTS, token_pieces, tokenizer_json
+from recordflow.operators._util import broadcast_if_small
 from recordflow.session import fresh_path
 from recordflow.sources.tables import read_table, store
 
@@ -44,7 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
                    .where("doc_id is not null").groupBy("doc_id")
                    .agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows")),
                    fresh_path(spark, "near-duplicates"))
-    rest = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    # The list of copies is much smaller than the documents, which stay where they are.
+    copies = broadcast_if_small(groups.where("doc_id <> component_id").select("doc_id"))
+    rest = docs.join(copies, "doc_id", "left_anti")
     repeated = groups.where("rows > 1").select("doc_id")
     if repeated.isEmpty():
         return rest.select(docs.columns)
@@ -62,7 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     leaks = benchmark_overlaps(docs.select(text.alias("doc_id"), "text"),
                                read_table(spark, tables_dir, "benchmark"), least_words=12)
     leaks = store(leaks.select(F.col("doc_id").alias("__leak")).distinct(), fresh_path(spark, "leaks"))
-    return docs.join(leaks, text == F.col("__leak"), "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(leaks), text == F.col("__leak"), "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
