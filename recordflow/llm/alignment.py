@@ -245,7 +245,8 @@ def _add_bitmaps(sums: np.ndarray, bitmaps: pa.Table, weights: np.ndarray) -> No
     """Add each bitmap's weight to all of its documents."""
     dense = bitmaps["dense"].to_numpy()
     for many in (False, True):
-        chosen, weight = bitmaps["bits"].filter(pa.array(dense == many)).combine_chunks(), weights[dense == many]
+        chosen = bitmaps["bits"].filter(pa.array(dense == many)).combine_chunks()
+        weight = weights[dense == many]
         if isinstance(chosen, pa.ChunkedArray):
             chosen = chosen.chunk(0) if chosen.num_chunks else pa.array([], pa.binary())
         if not len(chosen):
