@@ -1,8 +1,9 @@
 import os
+import random
 import re
 from html import unescape
 
-from recordflow.llm.html import START, extract_text, learn_weights, main_text
+from recordflow.llm.html import START, best_run, extract_text, learn_weights, main_text
 
 
 def test_articles_of_held_out_pages(spark, sf_dir):
@@ -32,6 +33,47 @@ def test_a_long_box_does_not_cut_the_text():
         assert main_text(html, weights) == f"{lead.strip()}\n\n{ending.strip()}"
 
 
+def test_wrappers_named_after_what_they_hold_are_no_boxes():
+    text = "One two three four five."
+    for page in ("<body class='has-sidebar no-comments'><p>{}</p>",
+                 "<div class='page with-sidebar'><p>{}</p></div>",
+                 "<body class=menu id=nav><p>{}</p>",
+                 "<div class='layout sidebar'><h1></h1><article class=post><p>{}</p></article></div>",
+                 "<div id=menu-wrap><form action=x><main><p>{}</p></main></form></div>"):
+        html = page.format(text) + "<div class=main-sidebar>Read this as well</div>"
+        assert main_text(html, START) == text
+
+
+def test_articles_keep_their_headlines_and_closing_links():
+    html = """<header><h1>The Site</h1></header><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>
+      <article><header class=entry-header><h1>Head line</h1></header><p>Some words of text.</p>
+      <p><a href=/more>Read the report</a></p><ul><li><a href=/1>First source</a></li>
+      <li><a href=/2>Second source</a></li></ul><div class=comments><article>Nice!</article></div></article>
+      <ul><li><a href=/a>About us</a></li><li><a href=/t>Terms</a></li></ul><footer>Address</footer>"""
+    assert main_text(html, START).split("\n\n") == [
+        "Head line", "Some words of text.", "Read the report", "First source", "Second source"]
+    plain = "<div class=entry-header><h1>Head line</h1></div><p>See <a href=/x>that page</a>"
+    assert main_text(plain, START) == "Head line\n\nSee that page"
+
+
+def test_weights_follow_the_labels(spark):
+    def learnt(around):
+        pages = [(around + f"<article><p>{'word ' * n}</p></article>" + around,) for n in range(40, 60)]
+        return learn_weights(spark.createDataFrame(pages, "html string"))
+
+    assert learnt("<p>a b c d</p>" * 3)["text:block"] < START["text:block"]
+    assert learnt("") == START
+
+
+def test_best_run_equals_a_search_over_all_runs():
+    made = random.Random(1)
+    for _ in range(500):
+        values = [made.choice([-3, -2, -1, 0, 1, 2]) for _ in range(made.randrange(12))]
+        first, last = best_run(values)
+        assert sum(values[first:last]) == max(sum(values[i:j]) for i in range(len(values) + 1)
+                                              for j in range(i, len(values) + 1))
+
+
 def test_odd_pages(spark):
     broken = ["<b>x" * 20_000, '<a href="' * 20_000, "<" * 50_000, "<!-" * 20_000, "</p></p>", "plain"]
     pages = spark.createDataFrame([(i, None, h) for i, h in enumerate([None, "", *broken])],
