@@ -5,10 +5,13 @@ in few of them. All close pairs come from a self-join of the binary trie of
 fingerprints: two nodes are traversed together, the bits in which their paths
 differ are added up, and the pair is dropped once they exceed the limit.
 
-The top levels of the trie deal the work out to tasks: one for each pair of
-subtries whose prefixes are close enough. A task returns what its pairs
-connect, never the pairs themselves, so thousands of near copies cost it a
-few rows each.
+The work is dealt out by subtries. Cut into one band more than bits may differ,
+two close fingerprints agree on all of some band. So there is one trie for each
+band, with that band's bits on top, and only nodes within the same subtrie need
+to be traversed together: a fingerprint goes to as many tasks as there are
+bands, however many fingerprints there are. A task returns what its pairs
+connect, never the pairs themselves, so thousands of near copies cost it a few
+rows each.
 """
 
 from __future__ import annotations
@@ -28,8 +31,8 @@ from recordflow.session import fresh_path
 from recordflow.sources.tables import store
 
 #: Fingerprints of one subtrie in one task; a fuller subtrie is dealt out in slices.
-SUBTRIE_ROWS = 50_000
-#: Levels of the trie that are always used to deal out the work.
+SUBTRIE_ROWS = 200_000
+#: Levels of each trie that are always used to deal out the work.
 LEAST_DEPTH = 4
 #: Node pairs a task holds at a time.
 PAIRS_AT_ONCE = 500_000
@@ -81,7 +84,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, most: int,
         if depth not in ones:
             ones[depth] = tuple(
                 np.concatenate([[0], np.cumsum((x >> np.uint64(63 - depth)) & np.uint64(1),
-                                               dtype="int64")]) for x in (a, b))
+                                               dtype="int32")], dtype="int32") for x in (a, b))
         return ones[depth]
 
     todo = [(0, np.array([[0], [len(a)], [0], [len(b)], [0]]))]
@@ -125,28 +128,40 @@ def join_roots(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
             root[:] = up
 
 
-def close_links(prints: DataFrame, count: int, most: int) -> DataFrame:
+def deal_subtries(prints: DataFrame, count: int, most: int,
+                  subtrie_rows: int = SUBTRIE_ROWS) -> DataFrame:
+    """Every fingerprint in each task that may hold one within ``most`` bits of it.
+
+    A task is a subtrie of one band's trie (``band``, ``node``), or two slices of it
+    (``low``, ``high``) if it has more than ``subtrie_rows`` fingerprints. ``side``
+    tells the slices apart. ``bits`` begin with the band.
+    """
+    bands = min(most + 1, 64)
+    width = 64 // bands
+    depth = min(width, max(LEAST_DEPTH, math.ceil(math.log2(max(1, 2 * count / subtrie_rows)))))
+    turned = F.array(*(F.col("bits") if not k else
+                       F.shiftleft("bits", k * width).bitwiseOR(
+                           F.shiftrightunsigned("bits", 64 - k * width)) for k in range(bands)))
+    nodes = (prints.select("id", F.posexplode(turned).alias("band", "bits"))
+             .withColumn("node", F.shiftrightunsigned("bits", 64 - depth)))
+    # One row per node; there are about two for every subtrie_rows fingerprints of a band.
+    slices = nodes.groupBy("band", "node").agg(
+        F.ceil(F.count("*") / subtrie_rows).cast("int").alias("slices"))
+    here, there = F.col("slice"), F.col("other")
+    return (nodes.join(slices, ["band", "node"])
+            .withColumn("slice", F.pmod(F.xxhash64("bits"), "slices").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            .select("band", "node", F.least(here, there).alias("low"),
+                    F.greatest(here, there).alias("high"),
+                    F.signum(here - there).cast("int").alias("side"), "bits", "id"))
+
+
+def close_links(prints: DataFrame, count: int, most: int,
+                subtrie_rows: int = SUBTRIE_ROWS) -> DataFrame:
     """Edges ``a, b`` between the ids of close fingerprints, enough to connect them all.
 
     ``prints`` has ``count`` different ``bits``, each with an ``id``.
     """
-    depth = max(LEAST_DEPTH, math.ceil(math.log2(max(1, 2 * count / SUBTRIE_ROWS))))
-    masks = [m for m in range(1 << depth) if m.bit_count() <= most]
-    nodes = prints.withColumn("node", F.shiftrightunsigned("bits", 64 - depth))
-    # One row per node; there are about two for every SUBTRIE_ROWS fingerprints.
-    slices = nodes.groupBy("node").agg(
-        F.ceil(F.count("*") / SUBTRIE_ROWS).cast("int").alias("slices"))
-    own = nodes.join(slices, "node").withColumn("slice", F.pmod(F.xxhash64("bits"), "slices"))
-    dealt = (own.drop("slices")
-             .withColumn("other", F.explode(F.transform(
-                 F.lit(masks).cast("array<long>"), lambda m: F.col("node").bitwiseXOR(m))))
-             .join(slices.withColumnRenamed("node", "other"), "other")
-             .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))))
-    here = F.shiftleft("node", 20) + F.col("slice")
-    there = F.shiftleft("other", 20) + F.col("other_slice")
-    tasks = dealt.select(F.least(here, there).alias("low"), F.greatest(here, there).alias("high"),
-                         F.signum(here - there).cast("int").alias("side"), "bits", "id")
-
     def traverse(rows: pd.DataFrame) -> pd.DataFrame:
         values = rows["bits"].to_numpy().view("u8")
         side, ids = rows["side"].to_numpy(), rows["id"].to_numpy()
@@ -161,7 +176,8 @@ def close_links(prints: DataFrame, count: int, most: int) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
-    return tasks.groupBy("low", "high").applyInPandas(traverse, "a long, b long")
+    return (deal_subtries(prints, count, most, subtrie_rows)
+            .groupBy("band", "node", "low", "high").applyInPandas(traverse, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from recordflow.llm.components import connected_components
-from recordflow.llm.simhash import close_pairs, fingerprint, join_roots, near_duplicates
+from recordflow.llm.simhash import (close_links, close_pairs, deal_subtries, fingerprint, join_roots,
+                                    near_duplicates)
 
 
 @pytest.mark.parametrize("n", [0, 1, 400])
@@ -41,6 +42,34 @@ def test_groups_equal_brute_force(spark, odd_docs):
     assert (rows["component_id"] == want).all()
 
 
+def many_prints(spark, n):
+    """Random fingerprints, every other one a few bits from the one before it."""
+    rng = np.random.default_rng(n)
+    x = rng.integers(0, 2**64, n, dtype="u8")
+    x[1::2] = x[::2]
+    for _ in range(4):
+        x[1::2] ^= np.uint64(1) << rng.integers(0, 64, n // 2, "u8")
+    x = np.unique(x)
+    return x, spark.createDataFrame(list(zip(range(len(x)), x.view("i8").tolist())), "id long, bits long")
+
+
+def test_copies_of_a_fingerprint_do_not_grow_with_their_number(spark):
+    x, prints = many_prints(spark, 20_000)
+    # As many subtries as a billion fingerprints have with 200,000 to each.
+    tasks = deal_subtries(prints, len(x), 3, subtrie_rows=4)
+    assert tasks.count() < 8 * len(x)
+
+
+@pytest.mark.parametrize("most, subtrie_rows", [(0, 50), (2, 7), (3, 200_000), (3, 60)])
+def test_links_across_subtries_and_slices(spark, most, subtrie_rows):
+    x, prints = many_prints(spark, 2_000)
+    root, want = np.arange(len(x)), np.arange(len(x))
+    links = close_links(prints, len(x), most, subtrie_rows).toPandas()
+    join_roots(root, links["a"].to_numpy("i8"), links["b"].to_numpy("i8"))
+    join_roots(want, *np.nonzero(np.bitwise_count(x[:, None] ^ x[None, :]) <= most))
+    assert (root == want).all() and (most == 0 or (want != np.arange(len(x))).any())
+
+
 def test_rows_without_id_and_empty_tables(spark, docs):
     rows = near_duplicates(docs(["a b c d", "a b c d", None, "", "q r s"], [None, 7, 3, 2, None]))
     got = {(r.doc_id, r.component_id) for r in rows.collect()}
