@@ -1,11 +1,13 @@
 """Conversations from messages that quote each other.
 
 Messages seldom name what they answer, but they quote it. Lines that start with
-``>`` are split by their nesting into passages, a passage's hash finds the
-latest earlier message that wrote those words itself, and that message is what
-was answered. Of messages that say the same, the one that quoted what is quoted
-beneath the passage comes first. Following the answers up gives each message its conversation and its
-place; the quotes, which would repeat what stands before, are left out.
+``>`` are split by their nesting into passages, and these into paragraphs and
+lines, as an answer often quotes only a part or stands between quoted lines. The
+hash of each finds the latest earlier message that wrote those words itself, and
+the message that wrote most of the quote is what was answered. Of messages that
+say the same, the one that quoted what is quoted beneath the passage comes first.
+Following the answers up gives each message its conversation and its place; the
+quotes, which would repeat what stands before, are left out.
 
 All of it is Spark SQL. Messages and quotes are sorted by passage and time and
 read in blocks of bounded size, so a popular phrase is spread over many tasks.
@@ -44,12 +46,29 @@ def with_passages(messages: DataFrame, text: Column) -> DataFrame:
             .withColumn("__runs", runs).drop("__lines", "__starts"))
 
 
+def _words(text: Column) -> Column:
+    """A passage's words, whatever its case, spacing and punctuation."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
 def _key(scope: Column, text: Column) -> Column:
-    """The hash of a passage's words, whatever its case, spacing and punctuation; null without any."""
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """The hash of a passage's words; null without any."""
+    words = _words(text)
     return F.when(words != "", F.xxhash64(scope, words))
 
 
+def _n_words(text: Column) -> Column:
+    words = _words(text)
+    return F.when(words == "", 0).otherwise(F.size(F.split(words, " ")))
+
+
+def _parts(level: Column | int) -> Column:
+    """The runs that a message has at a quote level, their paragraphs and their lines, each once."""
+    runs = F.transform(F.filter("__runs", lambda r: r["level"] == level), lambda r: r["text"])
+    cut = lambda between: F.flatten(F.transform(runs, lambda text: F.split(text, between)))
+    return F.array_distinct(F.concat(runs, cut(r"\n\s*\n"), cut(r"\n")))
+
+
 def _at_level(level: Column | int) -> Column:
     """All text that a message has at a quote level."""
     return F.array_join(F.transform(F.filter("__runs", lambda r: r["level"] == level),
@@ -93,7 +112,9 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     ``depth``, the number of answers between the two, and ``own_text``, the text
     without quotes. A conversation in order is its rows by ``depth`` and ``sent_at``.
 
-    A quote of a later message, or of none, links nothing. A null text is empty,
+    A quote may be a part of a message, or several with answers between them, but
+    at least half of the words quoted at its level must come from that message. A
+    quote of a later message, or of none, links nothing. A null text is empty,
     and a row without ``message_id`` or ``sent_at`` stands alone, with a null
     ``conversation_id`` where it has no id. Of rows that repeat a ``message_id``,
     all get the same place. Other columns stay, but for such as have the name
@@ -114,22 +135,32 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     # A passage alone, and together with what is quoted beneath it.
     with_beneath = lambda passage, beneath: F.array_compact(F.array(
         passage, F.when(passage.isNotNull() & beneath.isNotNull(), F.xxhash64(passage, beneath))))
-    originals = known.select(sent.alias("sent"), F.explode(with_beneath(
-        key(F.col("own_text")), key(_at_level(1)))).alias("passage"))
+    parts = lambda level: F.array_compact(F.transform(_parts(level), key))
+    originals = known.select(sent.alias("sent"), F.explode(F.array_distinct(F.concat(
+        with_beneath(key(F.col("own_text")), key(_at_level(1))), parts(0)))).alias("passage"))
     levels = F.array_distinct(F.transform(F.filter("__runs", lambda r: r["level"] > 0),
                                           lambda r: r["level"]))
-    beneath = (known.select("*", F.explode(levels).alias("level"))
-               .select("__runs", "__scope", sent.alias("sent"), "level",
-                       key(_at_level(F.col("level") + 1)).alias("beneath")))
-    quotes = (beneath.select("*", F.explode(F.filter(
-                  "__runs", lambda r: r["level"] == F.col("level"))).alias("run"))
-              .select("sent", "level", F.posexplode(with_beneath(
-                  key(F.col("run.text")), F.col("beneath"))).alias("closeness", "passage")))
+    quoted = (known.select("__runs", "__scope", sent.alias("sent"), F.explode(levels).alias("level"))
+              .withColumn("all", _at_level(F.col("level")))
+              .withColumn("quoted_words", _n_words(F.col("all"))))
+    # What is quoted as a whole, with what stands beneath it, and each of its parts.
+    whole = with_beneath(key(F.col("all")), key(_at_level(F.col("level") + 1)))
+    quotes = (quoted.select("sent", "level", "quoted_words", F.explode(F.concat(
+                  F.transform(whole, lambda k, i: F.struct(
+                      k.alias("passage"), i.alias("closeness"), F.col("quoted_words").alias("words"))),
+                  F.transform(_parts(F.col("level")), lambda text: F.struct(
+                      key(text).alias("passage"), F.lit(0).alias("closeness"),
+                      _n_words(text).alias("words"))))).alias("part"))
+              .select("sent", "level", "quoted_words", "part.*").where("passage is not null"))
     # Each link points back in time, so no chain of answers closes on itself.
     links = (latest_originals(originals, quotes).where("original is not null")
+             .groupBy("sent", "level", "original")
+             .agg(F.max("closeness").alias("closeness"), F.sum("words").alias("words"),
+                  F.max("quoted_words").alias("quoted_words"))
+             .where("2 * words >= quoted_words")
              .groupBy(F.col("sent.message_id").alias("message_id"))
-             .agg(F.max(F.struct(-F.col("level"), "closeness", "original"))["original"]["message_id"]
-                  .alias("reply_to")))
+             .agg(F.max(F.struct(-F.col("level"), "closeness", "words", "original"))["original"]
+                  ["message_id"].alias("reply_to")))
     # Every round doubles how far up a message sees, until all see their opening message.
     seen = store(links.select("message_id", "reply_to", F.col("reply_to").alias("top"),
                               F.lit(1).cast("long").alias("depth")), fresh_path(spark, "replies"))
@@ -142,7 +173,8 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
         seen = store(joined.select("message_id", "reply_to", F.coalesce("higher", "top").alias("top"),
                                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")),
                      fresh_path(spark, "replies"))
-    return (split.drop("__runs", "__scope").join(seen, "message_id", "left")
+    places = seen.withColumnRenamed("top", "__top")
+    return (split.drop("__runs", "__scope").join(places, "message_id", "left")
             .select(*kept, "own_text", "reply_to",
-                    F.coalesce("top", "message_id").alias("conversation_id"),
+                    F.coalesce("__top", "message_id").alias("conversation_id"),
                     F.coalesce("depth", F.lit(0)).cast("long").alias("depth")))
