@@ -194,7 +194,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3)
     prints = store(marked.groupBy("bits").agg(F.min(F.col("doc_id").cast("long")).alias("id")),
                    fresh_path(spark, "distinct-fingerprints"))
     known = prints.where("id is not null")
-    groups = connected_components(close_links(known, known.count(), most_bits))
+    links = store(close_links(known, known.count(), most_bits), fresh_path(spark, "close-links"))
+    groups = connected_components(links)
     named = (prints.join(groups, prints["id"] == groups["node"], "left")
              .select("bits", F.coalesce("component", "id").alias("component_id")))
     return marked.join(named, "bits", "left").select(
