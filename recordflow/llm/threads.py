@@ -51,17 +51,6 @@ def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def _key(scope: Column, text: Column) -> Column:
-    """The hash of a passage's words; null without any."""
-    words = _words(text)
-    return F.when(words != "", F.xxhash64(scope, words))
-
-
-def _n_words(text: Column) -> Column:
-    words = _words(text)
-    return F.when(words == "", 0).otherwise(F.size(F.split(words, " ")))
-
-
 def _parts(level: Column | int) -> Column:
     """The runs that a message has at a quote level, their paragraphs and their lines, each once."""
     runs = F.transform(F.filter("__runs", lambda r: r["level"] == level), lambda r: r["text"])
@@ -108,8 +97,8 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     time) and ``text``. Passages are looked up within equal values of ``scope``, a
     column such as a mailing list, if one is named. Adds ``reply_to``, the
     ``message_id`` of the message found for the least nested quote, the latest if
-    there are several (null: it opens a conversation), ``conversation_id``, the ``message_id`` of the opening message,
-    ``depth``, the number of answers between the two, and ``own_text``, the text
+    there are several (null: it opens a conversation), ``conversation_id``, the
+    ``message_id`` of the opening message, ``depth``, the number of answers between the two, and ``own_text``, the text
     without quotes. A conversation in order is its rows by ``depth`` and ``sent_at``.
 
     A quote may be a part of a message, or several with answers between them, but
@@ -131,27 +120,36 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
         F.lit(" \t\r\n"))), fresh_path(spark, "split-messages"))
     sent = F.struct("sent_at", "message_id")
     known = split.where("message_id is not null and sent_at is not null")
-    key = lambda text: _key(F.col("__scope"), text)
-    # A passage alone, and together with what is quoted beneath it.
-    with_beneath = lambda passage, beneath: F.array_compact(F.array(
-        passage, F.when(passage.isNotNull() & beneath.isNotNull(), F.xxhash64(passage, beneath))))
-    parts = lambda level: F.array_compact(F.transform(_parts(level), key))
-    originals = known.select(sent.alias("sent"), F.explode(F.array_distinct(F.concat(
-        with_beneath(key(F.col("own_text")), key(_at_level(1))), parts(0)))).alias("passage"))
-    levels = F.array_distinct(F.transform(F.filter("__runs", lambda r: r["level"] > 0),
-                                          lambda r: r["level"]))
-    quoted = (known.select("__runs", "__scope", sent.alias("sent"), F.explode(levels).alias("level"))
-              .withColumn("all", _at_level(F.col("level")))
-              .withColumn("quoted_words", _n_words(F.col("all"))))
-    # What is quoted as a whole, with what stands beneath it, and each of its parts.
-    whole = with_beneath(key(F.col("all")), key(_at_level(F.col("level") + 1)))
-    quotes = (quoted.select("sent", "level", "quoted_words", F.explode(F.concat(
-                  F.transform(whole, lambda k, i: F.struct(
-                      k.alias("passage"), i.alias("closeness"), F.col("quoted_words").alias("words"))),
-                  F.transform(_parts(F.col("level")), lambda text: F.struct(
-                      key(text).alias("passage"), F.lit(0).alias("closeness"),
-                      _n_words(text).alias("words"))))).alias("part"))
-              .select("sent", "level", "quoted_words", "part.*").where("passage is not null"))
+    key = lambda words: F.when(F.col(words) != "", F.xxhash64("__scope", words))
+    n_words = lambda words: F.when(F.col(words) == "", 0).otherwise(F.size(F.split(words, " ")))
+    level = F.col("level")
+    levels = F.array_distinct(F.transform("__runs", lambda r: r["level"]))
+    said = (known.select("__runs", "__scope", sent.alias("sent"), F.explode(levels).alias("level"))
+            .select("sent", "level", "__scope", _parts(level).alias("parts"),
+                    _words(_at_level(level)).alias("all"), _words(_at_level(level + 1)).alias("beneath"))
+            .select("sent", "level", "__scope", "parts", n_words("all").alias("quoted_words"),
+                    key("all").alias("all"), key("beneath").alias("beneath")))
+    # All that stands at a level, the same together with what is quoted beneath it, and its parts.
+    # Parts become rows of their own before they are hashed, so that each is read once.
+    whole = lambda passage, closeness: F.struct(
+        passage.alias("passage"), F.lit(closeness).alias("closeness"),
+        F.lit(None).cast("string").alias("text"))
+    part = lambda text: F.struct(F.lit(None).cast("long").alias("passage"), F.lit(0).alias("closeness"),
+                                 text.alias("text"))
+    with_beneath = F.when(F.col("all").isNotNull() & F.col("beneath").isNotNull(),
+                          F.xxhash64("all", "beneath"))
+    said = (said.select("sent", "level", "__scope", "quoted_words", F.explode(F.concat(
+                F.array(whole(F.col("all"), 0), whole(with_beneath, 1)),
+                F.transform("parts", part))).alias("part"))
+            .select("sent", "level", "__scope", "quoted_words", "part.passage", "part.closeness",
+                    _words(F.col("part.text")).alias("words"))
+            .select("sent", "level", "quoted_words", "closeness",
+                    F.coalesce("passage", key("words")).alias("passage"),
+                    F.when(F.col("words").isNull(), F.col("quoted_words")).otherwise(n_words("words"))
+                    .alias("words")))
+    said = store(said.where("passage is not null"), fresh_path(spark, "quoted-parts"))
+    originals = said.where("level = 0").select("sent", "passage").distinct()
+    quotes = said.where("level > 0")
     # Each link points back in time, so no chain of answers closes on itself.
     links = (latest_originals(originals, quotes).where("original is not null")
              .groupBy("sent", "level", "original")
