@@ -30,38 +30,46 @@ def _level(line: Column) -> Column:
     return F.length(marks) - F.length(F.translate(marks, ">", ""))
 
 
+def _words(text: Column) -> Column:
+    """A passage's words, whatever its case, spacing and punctuation."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
 def with_passages(messages: DataFrame, text: Column) -> DataFrame:
-    """Add ``__runs``: runs of lines at one quote level, as ``(level, text)`` without the marks."""
+    """Add ``__runs``: runs of lines at one quote level, as ``(level, text, words)`` without the marks.
+
+    ``words`` are those of each line.
+    """
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
-        _level(line).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("text")))
+        _level(line).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("text"),
+        _words(line).alias("words")))
     level = lambda i: F.get("__lines", i)["level"]
     n = F.size("__lines")
     starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: ~level(i).eqNullSafe(level(i - 1)))
     runs = F.transform("__starts", lambda start, k: F.struct(
         level(start).alias("level"),
-        F.array_join(F.transform(
+        *(F.array_join(F.transform(
             F.slice("__lines", start + 1, F.coalesce(F.get("__starts", k + 1), n) - start),
-            lambda line: line["text"]), "\n").alias("text")))
+            lambda line: line[field]), "\n").alias(field) for field in ("text", "words"))))
     return (messages.withColumn("__lines", lines).withColumn("__starts", starts)
             .withColumn("__runs", runs).drop("__lines", "__starts"))
 
 
-def _words(text: Column) -> Column:
-    """A passage's words, whatever its case, spacing and punctuation."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+def _at_level(level: Column | int) -> Column:
+    """The words of each line that a message has at a quote level."""
+    return F.array_join(F.transform(F.filter("__runs", lambda r: r["level"] == level),
+                                    lambda r: r["words"]), "\n")
 
 
 def _parts(level: Column | int) -> Column:
     """The runs that a message has at a quote level, their paragraphs and their lines, each once."""
-    runs = F.transform(F.filter("__runs", lambda r: r["level"] == level), lambda r: r["text"])
+    runs = F.transform(F.filter("__runs", lambda r: r["level"] == level), lambda r: r["words"])
     cut = lambda between: F.flatten(F.transform(runs, lambda text: F.split(text, between)))
-    return F.array_distinct(F.concat(runs, cut(r"\n\s*\n"), cut(r"\n")))
+    return F.array_distinct(F.concat(runs, cut("\n\n+"), cut("\n")))
 
 
-def _at_level(level: Column | int) -> Column:
-    """All text that a message has at a quote level."""
-    return F.array_join(F.transform(F.filter("__runs", lambda r: r["level"] == level),
-                                    lambda r: r["text"]), "\n")
+def _in_one_line(words: Column) -> Column:
+    return F.trim(F.regexp_replace(words, "\n+", " "))
 
 
 def latest_originals(originals: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -98,8 +106,8 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     column such as a mailing list, if one is named. Adds ``reply_to``, the
     ``message_id`` of the message found for the least nested quote, the latest if
     there are several (null: it opens a conversation), ``conversation_id``, the
-    ``message_id`` of the opening message, ``depth``, the number of answers between the two, and ``own_text``, the text
-    without quotes. A conversation in order is its rows by ``depth`` and ``sent_at``.
+    ``message_id`` of the opening message, ``depth``, the number of answers between
+    the two, and ``own_text``, the text without quotes. A conversation in order is its rows by ``depth`` and ``sent_at``.
 
     A quote may be a part of a message, or several with answers between them, but
     at least half of the words quoted at its level must come from that message. A
@@ -126,7 +134,8 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
     levels = F.array_distinct(F.transform("__runs", lambda r: r["level"]))
     said = (known.select("__runs", "__scope", sent.alias("sent"), F.explode(levels).alias("level"))
             .select("sent", "level", "__scope", _parts(level).alias("parts"),
-                    _words(_at_level(level)).alias("all"), _words(_at_level(level + 1)).alias("beneath"))
+                    _in_one_line(_at_level(level)).alias("all"),
+                    _in_one_line(_at_level(level + 1)).alias("beneath"))
             .select("sent", "level", "__scope", "parts", n_words("all").alias("quoted_words"),
                     key("all").alias("all"), key("beneath").alias("beneath")))
     # All that stands at a level, the same together with what is quoted beneath it, and its parts.
@@ -142,7 +151,7 @@ def link_quotes(messages: DataFrame, scope: str | None = None) -> DataFrame:
                 F.array(whole(F.col("all"), 0), whole(with_beneath, 1)),
                 F.transform("parts", part))).alias("part"))
             .select("sent", "level", "__scope", "quoted_words", "part.passage", "part.closeness",
-                    _words(F.col("part.text")).alias("words"))
+                    _in_one_line(F.col("part.text")).alias("words"))
             .select("sent", "level", "quoted_words", "closeness",
                     F.coalesce("passage", key("words")).alias("passage"),
                     F.when(F.col("words").isNull(), F.col("quoted_words")).otherwise(n_words("words"))
