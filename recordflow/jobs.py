@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from recordflow import vocabulary
 from recordflow.operators import acks
 from recordflow.operators import ledger as lg
+from recordflow.operators import ledger_pages as lp
 from recordflow.operators import mapping as mp
 from recordflow.operators import progress as pg
 from recordflow.operators import records as rc
@@ -422,6 +423,17 @@ def page_errors(spark: SparkSession, tables_dir: str, limit: int | None = 50,
         "total")
 
 
+def last_unresolved_errors(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
+    """The last page of unresolved errors in id order, from a ledger stored for paging."""
+    path = fresh_path(spark, "paged-ledger")
+    lp.store_ledger(_errors(spark, tables_dir), path)
+    unresolved = lp.stored_ledger(spark, path).where("not resolved").count()
+    offset = max(unresolved - 1, 0) // limit * limit
+    return lp.page_stored_errors(spark, path, limit=limit, offset=offset, resolved=False).select(
+        "position", "id", "run_id", "source_key", "record_offset", "error_reason", "created_at",
+        "total")
+
+
 def settle_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle the ledger against later outcomes and store it under a new path."""
     settled = lg.settle_errors(_errors(spark, tables_dir), _outcomes(spark, tables_dir))

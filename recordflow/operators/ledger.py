@@ -17,6 +17,9 @@ from recordflow.sources.tables import store
 
 PAIR = ["source_key", "record_offset"]
 
+#: Pages that end within so many rows are taken from the top of each partition.
+TOP_ROWS = 10_000
+
 LEDGER_COLUMNS = ["run_id", "source_key", "record_offset", "record_identifier",
                   "error_reason", "resolved", "created_at"]
 
@@ -70,21 +73,23 @@ def page_errors(errors: DataFrame, limit: int | None = None, offset: int | None
                 **filters) -> DataFrame:
     """One page of the filtered ledger in id order, with the total of all matches.
 
-    For a first page Spark keeps the top ``limit`` rows per partition before it
-    merges them. Later pages, and a remainder without limit, are numbered in a
-    distributed sort, so no task grows with the offset.
+    For a page that ends within the first :data:`TOP_ROWS` matches Spark keeps that
+    many rows per partition at most before it merges them. Later pages, and a
+    remainder without limit, are numbered in a distributed sort, so no task grows
+    with the offset. Where many deep pages are read, ``ledger_pages`` is cheaper.
     """
     matches = filter_errors(errors, **filters)
     total = matches.agg(F.count(F.lit(1)).alias("total"))
     skip = max(int(offset or 0), 0)
-    if limit is not None and not skip:
-        page = matches.orderBy("id").limit(max(int(limit), 0))
-        numbered = page.withColumn(
+    end = None if limit is None else skip + max(int(limit), 0)
+    if end is not None and end <= TOP_ROWS:
+        numbered = matches.orderBy("id").limit(end).withColumn(
             "position", F.row_number().over(Window.orderBy("id")).cast("long"))
     else:
-        numbered = _positions_by(matches, ["id"]).filter(F.col("position") > skip)
-        if limit is not None:
-            numbered = numbered.filter(F.col("position") <= skip + max(int(limit), 0))
+        numbered = _positions_by(matches, ["id"])
+        if end is not None:
+            numbered = numbered.filter(F.col("position") <= end)
+    numbered = numbered.filter(F.col("position") > skip)
     return with_scalars(numbered, total)
 
 
