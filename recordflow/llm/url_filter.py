@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from recordflow.session import fresh_path
 from recordflow.sources.tables import store
 
-#: A level's filter is sent to every executor and may have so many bytes: some 70 million hosts.
+#: A level's filter is gathered at once and may have so many bytes: some 70 million hosts.
+#: Longer lists are dealt out over several cascades.
 LEVEL_BYTES = 64 << 20
 BITS_PER_KEY = 8
 PROBES = 5
+#: At most so large a share of other keys passes a filter by chance.
+CHANCE_HITS = 0.03
 
 
 class Rule(NamedTuple):
@@ -98,19 +101,28 @@ def _hashes(key: str) -> list[Column]:
     return [F.xxhash64(F.lit(seed), key).alias(name) for seed, name in ((1, "first"), (2, "second"))]
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame) -> FilterCascade:
-    """Build the levels over all ``key`` values of ``universe`` and ``listed``.
+def build_cascades(universe: DataFrame, listed: DataFrame,
+                   level_bytes: int = LEVEL_BYTES) -> list[FilterCascade]:
+    """Build filters over all ``key`` values of ``universe`` and ``listed``.
 
-    Nulls and repeats don't matter. Each level's bits are set by Spark and
-    gathered as words; a level of over :data:`LEVEL_BYTES` is refused, and the
-    list is then best split by host into several cascades.
+    Nulls and repeats don't matter. There are as many cascades as it takes to keep
+    each level within about ``level_bytes``, and a key's hash tells which one knows it.
     """
-    spark = universe.sparkSession
     one = (universe.select("key", F.lit(0).alias("listed"))
            .unionByName(listed.select("key", F.lit(1).alias("listed"))).where("key is not null")
            .groupBy("key").agg((F.max("listed") == 1).alias("listed"))
            .select(*_hashes("key"), "listed"))
-    keys = store(one, fresh_path(spark, "filter-keys"))
+    keys = store(one, fresh_path(universe.sparkSession, "filter-keys"))
+    on_list, others = keys.agg(F.count_if("listed"), F.count_if(~F.col("listed"))).first()
+    largest = max(on_list, others * CHANCE_HITS)
+    shares = max(1, math.ceil(largest * BITS_PER_KEY / (8 * level_bytes)))
+    share = F.pmod(F.shiftrightunsigned("second", 1), F.lit(shares))
+    return [_build_cascade(keys.where(share == k)) for k in range(shares)]
+
+
+def _build_cascade(keys: DataFrame) -> FilterCascade:
+    """Each level's bits are set by Spark and gathered as words."""
+    spark = keys.sparkSession
     cascade = FilterCascade([])
     while True:
         level = len(cascade.levels)
@@ -119,9 +131,6 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> FilterCascade:
         if not count:
             return cascade
         bits = 64 * math.ceil((count * BITS_PER_KEY + 64) / 64)
-        if bits > 8 * LEVEL_BYTES:
-            raise ValueError(f"{count} keys exceed a filter of {LEVEL_BYTES} bytes; "
-                             "split the list into several cascades")
 
         @F.pandas_udf("array<long>")
         def probes(first: pd.Series, second: pd.Series) -> pd.Series:
@@ -147,17 +156,21 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> FilterCascade:
         keys = store(keys.where(passes("first", "second")), fresh_path(spark, "filter-keys"))
 
 
-def is_listed(spark: SparkSession, cascade: FilterCascade, keys: Column) -> Column:
-    """Whether any string of the array ``keys`` is in the list behind a cascade."""
-    shared = spark.sparkContext.broadcast(cascade.levels)
+def is_listed(spark: SparkSession, cascades: list[FilterCascade], keys: Column) -> Column:
+    """Whether any string of the array ``keys`` is in the list behind the cascades."""
+    shared = [spark.sparkContext.broadcast(cascade.levels) for cascade in cascades]
 
     @F.pandas_udf("boolean")
     def test(first: pd.Series, second: pd.Series) -> pd.Series:
         sizes = first.map(len).to_numpy()
         found = np.zeros(len(first), bool)
         if sizes.sum():
-            flat = [np.concatenate(x.to_numpy()).astype("i8").view("u8") for x in (first, second)]
-            hits = FilterCascade(shared.value).contains(*flat)
+            one, two = (np.concatenate(x.to_numpy()).astype("i8").view("u8") for x in (first, second))
+            share = (two >> np.uint64(1)) % np.uint64(len(shared))
+            hits = np.zeros(len(one), bool)
+            for k, levels in enumerate(shared):
+                mine = np.flatnonzero(share == k)
+                hits[mine] = FilterCascade(levels.value).contains(one[mine], two[mine])
             np.logical_or.at(found, np.repeat(np.arange(len(first)), sizes), hits)
         return pd.Series(found)
 
@@ -177,9 +190,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked_hosts: DataFrame) ->
     parts = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     hosts = parts.select("host").distinct()
     universe = hosts.select(F.explode(host_and_parents(F.col("host"))).alias("key")).distinct()
-    cascade = build_cascade(universe, blocked_hosts.select(F.col("host").alias("key")))
+    cascades = build_cascades(universe, blocked_hosts.select(F.col("host").alias("key")))
     rule, verdict = matching_rule(rules, F.col("host"), F.col("path"))
-    listed = is_listed(pages.sparkSession, cascade, host_and_parents(F.col("host")))
+    listed = is_listed(pages.sparkSession, cascades, host_and_parents(F.col("host")))
     return (parts.withColumns({"rule": rule, "verdict": verdict, "__listed": listed})
             .withColumn("verdict", F.coalesce("verdict", F.when(F.col("__listed"), "block")
                                               .otherwise("allow")))

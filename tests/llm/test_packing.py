@@ -37,16 +37,16 @@ def test_crossover_and_evolution_keep_every_piece_once():
         assert all(sum(sizes[i] for i in b) <= 100 for b in bins)
 
 
-def test_evolution_gets_better_than_best_fit_decreasing():
-    # Triples that fill a bin exactly; best fit decreasing needs more bins for them.
-    rng = random.Random(5)
-    sizes = []
-    for _ in range(12):
-        a = rng.randint(380, 490)
-        b = rng.randint(250, (1000 - a) // 2)
-        sizes += [a, b, 1000 - a - b]
-    started = len(evolve(sizes, 1000, [], 1, population=1, generations=0))
-    assert fewest(sizes, 1000) <= len(evolve(sizes, 1000, [], 1, generations=300)) <= started
+def test_evolution_gets_better_than_best_fit():
+    """Over ten sets of pieces it saves sequences that no best-fit start saves, and never adds one."""
+    saved = []
+    for seed in range(10):
+        rng = random.Random(seed)
+        sizes = [rng.randint(20, 70) for _ in range(60)]
+        started, evolved = (len(evolve(sizes, 150, [], 1, generations=g)) for g in (0, 40))
+        assert fewest(sizes, 150) <= evolved <= started
+        saved.append(started - evolved)
+    assert sum(saved) > 0
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "one"], ["word " * 50, "a b c", None] * 40])

@@ -1,18 +1,21 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from recordflow.llm.url_filter import Rule, build_cascade, is_listed, judge_urls
+from recordflow.llm.url_filter import Rule, build_cascades, is_listed, judge_urls
 
 RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "x.org", "/a")]
 
 
-def test_cascade_is_exact_over_its_universe(spark):
+@pytest.mark.parametrize("level_bytes, count", [(64 << 20, 1), (1000, 3)])
+def test_cascades_are_exact_over_their_universe(spark, level_bytes, count):
     universe = spark.range(20000).select(F.concat(F.lit("h"), "id").alias("key"))
     listed = spark.range(3000).select(F.concat(F.lit("h"), F.col("id") * 5).alias("key"))
-    cascade = build_cascade(universe, listed)
-    assert len(cascade.levels) > 1  # chance hits did occur
-    got = universe.where(is_listed(spark, cascade, F.array("key"))).select("key")
+    cascades = build_cascades(universe, listed, level_bytes)
+    assert len(cascades) == count
+    assert all(len(c.levels) > 1 for c in cascades)  # chance hits did occur
+    got = universe.where(is_listed(spark, cascades, F.array("key"))).select("key")
     assert got.exceptAll(listed).isEmpty() and listed.exceptAll(got).isEmpty()
 
 
