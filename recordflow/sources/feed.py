@@ -3,9 +3,9 @@
 A feed page is one ``limit``/``offset`` request of a source:
 ``(source_key, page_offset, page_limit, fetched_at, http_status, body, error)``.
 Only a page *shorter* than its limit ends a source; a failed page ends that
-source alone. Bodies are split into top-level objects by an Arrow-batched
-pandas UDF (the only Python in these plans); parsing, typing and text
-conversion are Spark's own variant functions.
+source alone. Bodies are split into top-level objects by a Python UDF (the
+only Python in these plans); parsing, typing and text conversion are Spark's
+own variant functions.
 """
 
 from __future__ import annotations

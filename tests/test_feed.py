@@ -174,3 +174,13 @@ def test_feed_status_matches_a_page_walk_on_odd_pages(spark, odd_dir):
     got = {r.source_key: (r.pages_read, r.records, r.end_state, r.next_offset)
            for r in jobs.feed_page_status(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_bodies_reach_python_in_small_batches(spark, capsys):
+    """An Arrow batch would put thousands of bodies into a worker's memory at once."""
+    df = pages(spark, [("S", 0, 50, 200, '{"a": 1}')])
+    for plan in (feed.ingest_feed_pages(df), feed.page_object_counts(df)):
+        capsys.readouterr()
+        plan.explain()
+        shown = capsys.readouterr().out
+        assert "BatchEvalPython" in shown and "ArrowEvalPython" not in shown
