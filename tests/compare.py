@@ -7,8 +7,11 @@ answer can be compared with Spark's regardless of row order.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
+import re
 from collections.abc import Iterable
 
 
@@ -52,3 +55,13 @@ def diff_rows(got: Iterable, want: Iterable, limit: int = 5) -> str:
     only_b = [r for r in b if r not in sa][:limit]
     return (f"{len(a)} rows vs {len(b)} expected\n only in result: {only_a}\n"
             f" only expected: {only_b}")
+
+
+def moved_columns(df) -> set[str]:
+    """Names of the columns that the plan of ``df`` sends from task to task."""
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain("formatted")
+    moved = re.findall(r"^\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+\]: \[(.*)\]", shown.getvalue(), re.M)
+    assert moved
+    return {c.split("#")[0] for columns in moved for c in columns.split(", ")}

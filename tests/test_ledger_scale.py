@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import ledger as lg
 from recordflow.sources.catalog import extract_catalog
+from tests.compare import moved_columns
 
 T = dt.datetime(2026, 1, 1)
 OUTCOME = ("run_id long, source_key string, record_offset long, page_no long, saved boolean, "
@@ -41,3 +42,17 @@ def test_catalog_bodies_may_start_with_white_space(spark):
     listings = spark.createDataFrame([(i, T, 200, b) for i, b in enumerate(bodies)],
                                      "listing_id long, listed_at timestamp, http_status int, body string")
     assert {r.source_key for r in extract_catalog(listings).collect()} == {"A", "B"}
+
+
+def test_identifier_drift_moves_no_attributes(spark):
+    """A record fetched twice; only identifiers travel, and the later fetch counts."""
+    errors = spark.createDataFrame([(1, "S", 7, "Old"), (2, "S", 8, "Gone"), (3, "S", None, "x")],
+                                   "id long, source_key string, record_offset long, "
+                                   "record_identifier string")
+    records = spark.createDataFrame(
+        [("S", 7, 1, {"name": "Old"}), ("S", 7, 2, {"name": "New"}), ("S", 9, 1, {"name": "Other"})],
+        "source_key string, record_offset long, fetched_at long, attrs map<string,string>")
+    drift = lg.identifier_drift(errors, records)
+    assert {(r.id, r.found, r.current_identifier, r.drift) for r in drift.collect()} == {
+        (1, True, "New", True), (2, False, None, True)}
+    assert "attrs" not in moved_columns(drift)
