@@ -26,7 +26,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.sources.feed import page_object_counts
+from recordflow.functions.jsontext import count_objects_udf
+from recordflow.operators._util import broadcast_if_small
+from recordflow.sources.feed import PAGE_KEY, latest_pages
 
 RESPONSE_SCHEMA = ("source_key string, page_offset bigint, page_limit int, fetched_at timestamp, "
                    "http_status int, body string, error string")
@@ -71,6 +73,19 @@ def _stored_waves(spark: SparkSession, path: str) -> list[int]:
     return sorted({int(m.group(1)) for f in files if (m := re.search(r"wave=(\d+)", f))})
 
 
+def _first_stops(pages: DataFrame) -> DataFrame:
+    """Per source, the first short or failed page (null if none) and the last page.
+
+    Only the counts stored with the pages are read, not their bodies.
+    """
+    latest = latest_pages(pages.select(*PAGE_KEY, "page_limit", "fetched_at", "http_status",
+                                       "row_count"))
+    stops = (F.col("http_status") != 200) | (F.col("row_count") < F.col("page_limit"))
+    return latest.groupBy("source_key").agg(
+        F.min(F.when(stops, F.col("page_offset"))).alias("__stop"),
+        F.max("page_offset").alias("__last"))
+
+
 def paged_scan(spark: SparkSession, starts: DataFrame, fetch: Fetch, page_size: int,
                out_dir: str, pages_per_wave: int = 4, max_waves: int | None = None,
                wave_growth: int = 2) -> DataFrame:
@@ -103,14 +118,11 @@ def paged_scan(spark: SparkSession, starts: DataFrame, fetch: Fetch, page_size:
         requests = requests.repartition(4 * spark.sparkContext.defaultParallelism,
                                         "source_key", "page_offset")
         path = f"{out_dir}/pages/wave={wave}"
+        row_count = F.when(F.col("http_status") != 200, 0).otherwise(count_objects_udf("body"))
         fetch(requests).select("source_key", "page_offset", "page_limit", "fetched_at",
-                               "http_status", "body", "error") \
+                               "http_status", "body", "error", row_count.alias("row_count")) \
             .write.mode("overwrite").parquet(path)
-        got = page_object_counts(spark.read.parquet(path))
-        ends = got.groupBy("source_key").agg(
-            F.min(F.when(F.col("failed") | (F.col("row_count") < F.col("page_limit")),
-                         F.col("page_offset"))).alias("__stop"),
-            F.max("page_offset").alias("__last"))
+        ends = _first_stops(spark.read.parquet(path))
         still_open = ends.filter(F.col("__stop").isNull()).select(
             "source_key", (F.col("__last") + F.lit(page_size)).cast("long").alias("next_offset"))
         open_path = f"{out_dir}/open/wave={wave}"
@@ -119,12 +131,10 @@ def paged_scan(spark: SparkSession, starts: DataFrame, fetch: Fetch, page_size:
         wave += 1
     if wave == 0:
         return spark.createDataFrame([], RESPONSE_SCHEMA)
-    pages = spark.read.parquet(f"{out_dir}/pages").select(
-        "source_key", "page_offset", "page_limit", "fetched_at", "http_status", "body", "error")
-    counted = page_object_counts(pages)
-    stops = counted.groupBy("source_key").agg(
-        F.min(F.when(F.col("failed") | (F.col("row_count") < F.col("page_limit")),
-                     F.col("page_offset"))).alias("__stop"))
-    return (pages.join(stops, "source_key", "inner")
+    stored_pages = spark.read.parquet(f"{out_dir}/pages")
+    stops = _first_stops(stored_pages).select("source_key", "__stop")
+    pages = stored_pages.select("source_key", "page_offset", "page_limit", "fetched_at",
+                                "http_status", "body", "error")
+    return (pages.join(broadcast_if_small(stops), "source_key", "inner")
             .filter(F.col("__stop").isNull() | (F.col("page_offset") <= F.col("__stop")))
             .drop("__stop"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from recordflow.session import fresh_path
 from recordflow.sources.paging import paged_scan
+from tests.compare import moved_columns
 
 # A made-up source: A has 7 records, B has 4 and then fails, C is empty.
 SIZES = {"A": 7, "B": 4, "C": 0}
@@ -81,3 +82,9 @@ def test_waves_grow_and_their_requests_go_out_in_parallel(spark):
         F.count_distinct("body").alias("tasks"))
     got = {r.wave: r.tasks for r in waves.collect()}
     assert len(got) <= 7 and got[4] > 8
+
+
+def test_fetched_bodies_stay_where_they_are_stored(spark):
+    got = paged_scan(spark, starts(spark), fake_fetch(spark, "one"), PAGE,
+                     fresh_path(spark, "scan-test"))
+    assert "body" not in moved_columns(got)
