@@ -179,7 +179,7 @@ def test_feed_status_matches_a_page_walk_on_odd_pages(spark, odd_dir):
 def test_bodies_reach_python_in_small_batches(spark, capsys):
     """An Arrow batch would put thousands of bodies into a worker's memory at once."""
     df = pages(spark, [("S", 0, 50, 200, '{"a": 1}')])
-    for plan in (feed.ingest_feed_pages(df), feed.page_object_counts(df)):
+    for plan in (feed.ingest_feed_pages(df), feed.stringify_values(df), feed.page_object_counts(df)):
         capsys.readouterr()
         plan.explain()
         shown = capsys.readouterr().out
