@@ -8,6 +8,7 @@ import json
 from collections import Counter, defaultdict
 
 from recordflow import jobs, vocabulary
+from recordflow.operators import records as rc
 from recordflow.schema import TARGET_FIELDS
 from recordflow.sources.tables import read_table
 from tests import pyref
@@ -313,3 +314,11 @@ def test_classify_acks_cases(spark):
                    (False, None, "rejected"), (False, None, "no_id"), (False, None, "no_id"),
                    (False, None, "no_id"), (True, 12, None), (True, 7, None),
                    (False, None, "rejected")]
+
+
+def test_current_records_keep_their_digest(spark):
+    records = spark.createDataFrame([("S", 1, 1, {"b": "2", "a": None}), ("S", 1, 2, {"b": "3"})],
+                                    "source_key string, record_offset long, fetched_at long, "
+                                    "attrs map<string,string>")
+    got = rc.current_records(records, digest="digest").withColumn("want", rc.attrs_digest("attrs"))
+    assert [(r.attrs, r.digest == r.want) for r in got.collect()] == [({"b": "3"}, True)]
