@@ -3,7 +3,8 @@
 The tokenizers here never join text across white space, so a document's ids
 are those of its words, one after another. Words repeat far more than
 documents do: each Python worker keeps the ids of the words it has seen and
-sends only new ones to the tokenizer.
+sends only new ones to the tokenizer. Texts in Latin letters are split into
+the tokenizer's own word parts at once, which repeat even more.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from recordflow.llm.alignment import byte_level_bytes
+
 #: Words whose ids a worker keeps before it starts over (about 40 MB).
 CACHED_WORDS = 200_000
 #: How ``word_bpe_49k.json`` splits a word.
-WORD_BPE_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+WORD_BPE_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: A worker hands on its pieces in batches of about so many bytes.
 BATCH_BYTES = 4 << 20
 
@@ -32,6 +34,10 @@ BATCH_BYTES = 4 << 20
 # which the tokenizers go by, doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = re.compile(r"(?:(?![\x1c-\x1f])\s)+")
+# Latin letters, dashes and quotation marks: NFC leaves them alone, and their lower case doesn't
+# depend on neighbours, as that of others may.
+_PLAIN = "\x00-\u012f\u0131-\u024f\u2010-\u2027"
+_NOT_PLAIN = re.compile(f"[^{_PLAIN}]")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -47,66 +53,95 @@ def words(text: str) -> list[str]:
     return text.split()
 
 
+def _plain_parts(parts: str) -> re.Pattern[str]:
+    """``parts`` for lower-cased plain texts and for Python's own, faster ``re``."""
+    import regex
+
+    plain = "".join(sorted(set(
+        "".join(re.findall(f"[{_PLAIN}]", "".join(map(chr, range(0x2028))))).lower())))
+    for kind in (r"\p{L}", r"\p{N}"):
+        parts = parts.replace(kind, "".join(regex.findall(kind, plain)))
+    return re.compile(parts.replace(r"\s", "\t-\r \x85\xa0"))
+
+
+class PartIds(dict):
+    """The ids of word parts, by part; those of a new part are found when it is asked for.
+
+    tiktoken merges bytes in the order of the ids, and so does a byte-level
+    tokenizer whose ids follow its merges. Its mark for the end of a word is a
+    space here, which no part holds.
+    """
+
+    def __init__(self, model: dict):
+        from tiktoken import Encoding
+
+        byte, mark = byte_level_bytes(), model["end_of_word_suffix"]
+        ranks = {bytes(byte[c] for c in t.removesuffix(mark)) + b" " * t.endswith(mark): i
+                 for t, i in model["vocab"].items()}
+        self._encode = Encoding("parts", pat_str="(?s).+", mergeable_ranks=ranks,
+                                special_tokens={}).encode_ordinary
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = array("I", self._encode(part + " ")).tobytes()
+        return ids
+
+
+def _merges_in_order(model: dict) -> bool:
+    """Whether a model marks the end of words and numbers its tokens in the order of its merges."""
+    ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))]
+           for m in model["merges"]]
+    return bool(model.get("end_of_word_suffix")) and ids == sorted(ids)
+
+
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, word by word.
 
     ``parts`` is the pattern by which a byte-level tokenizer splits lower-cased
-    words further, as ``word_bpe_49k.json`` does. Words in Latin letters are
-    then split here, so that "Word," and "word" share the ids of "word".
+    words further, as ``word_bpe_49k.json`` does, with letters, numbers and white
+    space only in brackets (``[\\p{L}]+``). Texts in Latin letters are then split
+    here, so that "Word," and "word" share the ids of "word".
     """
 
     def __init__(self, definition: str, parts: str | None = None,
                  cached_words: int = CACHED_WORDS):
-        import regex
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._split = regex.compile(parts).findall if parts else None
-        if parts:  # encodes parts that are normalised and split already
-            whole = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False,
-                     "use_regex": False}
-            self._model = Tokenizer.from_str(json.dumps(json.loads(definition) | {
-                "normalizer": None, "pre_tokenizer": whole, "added_tokens": []}))
+        self._split = None
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
+        if parts and _merges_in_order(model := json.loads(definition)["model"]):
+            self._split, self._parts = _plain_parts(parts).findall, PartIds(model)
         self._most = cached_words
 
-    def _split_plain(self, word: str) -> list[str] | None:
-        """The parts of a word in Latin letters; None if only the tokenizer may split it."""
-        if max(word) >= "\u0250" or "\u0130" in word:  # others' lower case may depend on neighbours
-            return None
-        if not word.isascii():
-            word = normalize("NFC", word)
-        if word.isalpha():
-            return [word.lower()]
-        if word[:-1].isalpha() and word[-1] in ".,":
-            return [word[:-1].lower(), word[-1]]
-        return None if any(s in word for s in self._special) else self._split(word.lower())
+    def _is_plain(self, text: str) -> bool:
+        """Whether ``text`` can be split here; if not, only the tokenizer may."""
+        return (self._split is not None and (text.isascii() or not _NOT_PLAIN.search(text))
+                and not any(s in text for s in self._special))
+
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self._parts.__getitem__, self._split(text.lower())))
 
     def encode(self, text: str) -> bytes:
+        if len(self._parts) > self._most:
+            self._parts.clear()
+        if self._is_plain(text):
+            return self._encode_plain(text)
         listed, known = words(text), self._words
         if len(known) > self._most:
             known.clear()
-        if len(self._parts) > self._most:
-            self._parts.clear()
-        new = [w for w in dict.fromkeys(listed) if w not in known]
-        if new and self._split:
-            split = [(w, self._split_plain(w)) for w in new]
-            parts = {p for _, ps in split if ps for p in ps if p not in self._parts}
-            self._learn(self._model, self._parts, list(parts))
-            for w, ps in split:
-                if ps:
-                    known[w] = b"".join([self._parts[p] for p in ps])
-            new = [w for w, ps in split if not ps]
-        self._learn(self._tokenizer, known, new)
-        return b"".join([known[w] for w in listed])
-
-    @staticmethod
-    def _learn(tokenizer, known: dict[str, bytes], new: list[str]) -> None:
+        new = []
+        for w in dict.fromkeys(listed):
+            if w not in known:
+                if self._is_plain(w):
+                    known[w] = self._encode_plain(w)
+                else:
+                    new.append(w)
         if new:
-            for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            for w, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 known[w] = array("I", e.ids).tobytes()
+        return b"".join([known[w] for w in listed])
 
 
 @lru_cache(maxsize=1)

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 from array import array
@@ -28,6 +29,30 @@ def test_word_by_word_ids_equal_the_tokenizers_own(definition):
         assert list(array("I", own.encode(text))) == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_texts_do_not_need_the_slow_tokenizer(definition):
+    """It takes most of the time, and dashes and quotation marks are in most texts."""
+    from tokenizers import Tokenizer
+
+    text = "“It’s” – she'd said… Ⱥé½² " + " ".join(map(chr, [*range(0x130), *range(0x131, 0x250)]))
+    own = WordTokenizer(definition, WORD_BPE_PARTS)
+    own._tokenizer = None
+    whole = Tokenizer.from_str(definition).encode(text, add_special_tokens=False)
+    assert list(array("I", own.encode(text))) == whole.ids
+
+
+def test_merges_spell_every_token_of_the_vocabulary(definition):
+    """Then merging bytes in the order of the ids gives the tokenizer's own ids."""
+    from tokenizers import Tokenizer
+
+    parsed = json.loads(definition) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}
+    for mark in ("</w>", None):
+        model = parsed["model"] | {"end_of_word_suffix": mark}
+        tokens = {t: i for t, i in model["vocab"].items() if t.endswith("</w>") == bool(mark)}
+        encoded = Tokenizer.from_str(json.dumps(parsed | {"model": model})).encode_batch_fast(
+            [t.removesuffix("</w>") for t in tokens])
+        assert [e.ids for e in encoded] == [[i] for i in tokens.values()]
+
+
 def test_crossover_and_evolution_keep_every_piece_once():
     rng = random.Random(2)
     sizes = [rng.randint(20, 60) for _ in range(120)]
