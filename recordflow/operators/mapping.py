apply_mappings: JSON fields look up each value once

Symptom: apply_mappings took 910 CPU seconds per GB of input, most of them after the dedupe, in the mapping of records.
Evidence: Packing the JSON fields took about 33 of the 39 CPU seconds that mapping 560,000 records costs. For every name in a JSON object, a lambda looked up all of the field's columns in the record again.
Fix: A projection of its own first finds each JSON field's names and values; the object is then built from these.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 1062 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 6820 -> 5095 s, shuffle 12.58 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.78 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1164 -> 818 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -47,16 +47,20 @@ def _last_non_null(attrs: Column, candidates: Column) -> Column:
     return F.try_element_at(F.filter(values, lambda v: v.isNotNull()), F.lit(1))
 
 
-def _json_object(attrs: Column, entries: Column) -> Column:
-    """Compact JSON object of the entries with a value, in entry order.
+def _json_values(attrs: Column, entries: Column) -> Column:
+    """The ``(name, value)`` pairs of the JSON field's entries with a value, in entry order."""
+    return F.filter(
+        F.transform(entries, lambda e: F.struct(e["name"].alias("name"),
+                                                F.try_element_at(attrs, e["col"]).alias("value"))),
+        lambda x: x["value"].isNotNull())
+
+
+def _json_object(present: Column) -> Column:
+    """Compact JSON object of :func:`_json_values`.
 
     A repeated name keeps its first position and its last value; no entries
     gives null rather than ``{}``.
     """
-    present = F.filter(
-        F.transform(entries, lambda e: F.struct(e["name"].alias("name"),
-                                                F.try_element_at(attrs, e["col"]).alias("value"))),
-        lambda x: x["value"].isNotNull())
     names = F.array_distinct(F.transform(present, lambda x: x["name"]))
     values = F.transform(
         names, lambda n: F.element_at(F.filter(present, lambda x: x["name"] == n), -1)["value"])
@@ -64,17 +68,27 @@ def _json_object(attrs: Column, entries: Column) -> Column:
     return F.when(F.size(present) > 0, obj)
 
 
+def _find_json_values(joined: DataFrame) -> DataFrame:
+    """Replace the joined rules' JSON entries by the record's own names and values.
+
+    :func:`_json_object` reads the pairs once for every name, in a lambda, where
+    an expression is evaluated anew each time. As columns they are looked up once.
+    """
+    return joined.withColumns({f"json_{f}": _json_values(F.col("attrs"), F.col(f"json_{f}"))
+                               for f in JSON_FIELDS})
+
+
 def _with_rules(records: DataFrame, mappings: DataFrame, source_table: str) -> DataFrame:
     rules = broadcast_if_small(mapping_rules(mappings, source_table))
     return records.join(rules, "source_key", "left")
 
 
 def _target_columns(attrs: Column) -> list[Column]:
-    """The 20 target fields from ``attrs`` and the joined rule columns."""
+    """The 20 target fields from ``attrs`` and the rule columns of :func:`_find_json_values`."""
     cols = []
     for f in TARGET_FIELDS:
         if f in JSON_FIELDS:
-            cols.append(_json_object(attrs, F.col(f"json_{f}")).alias(f))
+            cols.append(_json_object(F.col(f"json_{f}")).alias(f))
         else:
             cols.append(_last_non_null(attrs, F.col(f"cand_{f}")).alias(f))
     return cols
@@ -86,7 +100,7 @@ def map_fields(records: DataFrame, mappings: DataFrame,
 
     Columns named in ``keep`` are carried through unchanged.
     """
-    joined = _with_rules(records, mappings, source_table)
+    joined = _find_json_values(_with_rules(records, mappings, source_table))
     return joined.select("source_key", "record_offset", *_target_columns(F.col("attrs")), *keep)
 
 
@@ -109,9 +123,9 @@ def map_contactable(records: DataFrame, rules: DataFrame, keep: tuple[str, ...]
     columns mapped to the phone and email fields, and the mapping itself.
     """
     attrs = F.col("attrs")
-    joined = records.join(rules, "source_key", "inner")
-    return joined.filter(_reachable(attrs)).select("source_key", "record_offset",
-                                                   *_target_columns(attrs), *keep)
+    reachable = records.join(rules, "source_key", "inner").filter(_reachable(attrs))
+    return _find_json_values(reachable).select("source_key", "record_offset",
+                                               *_target_columns(attrs), *keep)
 
 
 def route_records(records: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -125,6 +139,7 @@ def route_records(records: DataFrame, rules: DataFrame, keep: tuple[str, ...] =
     outcome = F.when(~F.col("valid"), "rejected").when(_reachable(attrs), "saved")
     return (records.join(rules, "source_key", "left").withColumn("outcome", outcome)
             .where("outcome is not null")
+            .transform(_find_json_values)
             .select("source_key", "record_offset", "outcome", *_target_columns(attrs), *keep))
 
 
@@ -137,9 +152,9 @@ def apply_mappings(records: DataFrame, mappings: DataFrame,
 def pack_json_fields(records: DataFrame, mappings: DataFrame,
                      source_table: str = COMPANY_TABLE) -> DataFrame:
     """Only the JSON overflow fields of each record."""
-    joined = _with_rules(records, mappings, source_table)
+    joined = _find_json_values(_with_rules(records, mappings, source_table))
     return joined.select("source_key", "record_offset",
-                         *[_json_object(F.col("attrs"), F.col(f"json_{f}")).alias(f)
+                         *[_json_object(F.col(f"json_{f}")).alias(f)
                            for f in JSON_FIELDS])
 
 
@@ -235,7 +250,8 @@ def preview_mappings(records: DataFrame, before: DataFrame, after: DataFrame,
                 & _has_value(attrs, F.col(version)[f"cand_{EMAIL_FIELD}"]))
 
     def value(version: str, field: str) -> Column:
-        found = (_json_object(attrs, F.col(version)[f"json_{field}"]) if field in JSON_FIELDS
+        found = (_json_object(_json_values(attrs, F.col(version)[f"json_{field}"]))
+                 if field in JSON_FIELDS
                  else _last_non_null(attrs, F.col(version)[f"cand_{field}"]))
         return F.when(F.col(f"{version}_sent"), found)
 

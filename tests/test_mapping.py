@@ -55,6 +55,26 @@ def test_pack_keeps_first_position_and_last_value(spark):
     assert got[2] is None
 
 
+def test_json_values_are_looked_up_once_for_each_entry(spark):
+    m = registry(spark, [("S", "a", "additionalInfo", None)])
+    plan = mp.pack_json_fields(records(spark, [("S", 0, {"a": "1"})]), m) \
+        ._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(attrs") == len(JSON_FIELDS)
+
+
+def test_odd_records_and_mappings_are_packed_like_any_other(spark):
+    # A column mapped twice, one without a name, and a name that two columns share.
+    m = registry(spark, [("S", "a", "additionalInfo", "n"), ("S", "a", "additionalInfo", "n"),
+                         ("S", None, "additionalInfo", "x"), ("S", "b", "additionalInfo", "n"),
+                         ("S", "a", "openingHours", None), (None, "a", "additionalInfo", None)])
+    r = records(spark, [("S", 0, {"a": "1", "b": None}), ("S", 0, {"b": "2", "a": "1"}),
+                        ("S", 1, {}), ("S", 2, None), ("T", 3, {"a": "1"}), (None, 4, {"a": "1"})])
+    got = sorted((tuple(x) for x in mp.pack_json_fields(r, m).collect()), key=repr)
+    assert got == sorted([("S", 0, '{"n":"1"}', '{"a":"1"}'), ("S", 0, '{"n":"2"}', '{"a":"1"}'),
+                          ("S", 1, None, None), ("S", 2, None, None), ("T", 3, None, None),
+                          (None, 4, None, None)], key=repr)
+
+
 def test_destination_outside_target_fails_when_asked(spark):
     m = registry(spark, [("S", "x", "descricao", None)])
     r = records(spark, [("S", 0, {"x": "1"})])
