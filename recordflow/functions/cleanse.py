apply_mappings: white space is found with fewer tests per character

Symptom: After the JSON fields were made cheaper, apply_mappings still took 694 CPU seconds per GB of input, most of them in cleansing.
Evidence: Of the four cleansing steps, collapsing white space cost about half. Java's regex engine tested each ordinary character against every part of the white-space class, one after another.
Fix: The class checks once whether a character lies in the range of the rarer white space before it tests those parts. It still matches the same characters; both classes were compared on every Unicode code point.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1426 -> 1062 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 6820 -> 5095 s, shuffle 12.58 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.78 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 1164 -> 818 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -23,9 +23,11 @@ CONTROL_CHARS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]"
 # White space as JavaScript's \s defines it: tab, LF, VT, FF, CR, space,
 # no-break space, ogham space, U+2000-U+200A, line and paragraph separators,
 # narrow no-break space, medium mathematical space, ideographic space, BOM.
+# Java tests a character against each part of a class in turn. The range before
+# && spares those below U+1680, which is nearly all text, all parts but the first.
 WHITESPACE_RUN = (
-    r"[\t\n\x0B\f\r \xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
-    r"\x{202F}\x{205F}\x{3000}\x{FEFF}]+"
+    r"[\t\n\x0B\f\r \xA0[\x{1680}-\x{FEFF}&&[\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+    r"\x{202F}\x{205F}\x{3000}\x{FEFF}]]]+"
 )
 
 # Text that stands for a missing value, compared case-insensitively.
